@@ -1,0 +1 @@
+"""Building, auditing and storing the feature table and its companions."""

@@ -1,0 +1,131 @@
+"""Checks of the assumptions that the feature table rests on."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cartilha.domain import (
+    LABEL,
+    LITERACY_MARK,
+    MUNICIPALITY,
+    SCHOOL,
+    TEST_YEAR,
+    TRAIN_YEAR,
+    WEIGHT,
+    YEAR,
+)
+from cartilha.functions.codes import decode
+from cartilha.functions.numbers import total
+from cartilha.functions.records import records
+from cartilha.operators.context import join_lagged, join_same_period
+from cartilha.plans.build.context import (
+    UNIT,
+    MunicipalContext,
+    public_primary_index,
+    with_atlas,
+    with_prior_index,
+)
+from cartilha.plans.build.features import SCHOOL_YEAR, in_year, measured
+from cartilha.sources.tables import Sources
+
+# The feature whose absence shows that a source had nothing for a pupil.
+SOURCE_PROBES = {
+    "school_census": "n_escolas_anos_iniciais",
+    "population": "populacao",
+    "gdp": "pib_per_capita_ano_anterior",
+    "development_atlas": "idhm",
+    "education_index": "ideb_ai_publica_anterior",
+}
+
+
+def _rows_per_unit(df: DataFrame, name: str) -> DataFrame:
+    return df.groupBy(*UNIT).agg(F.count("*").alias(name))
+
+
+def context_join_coverage(spark: SparkSession, source: str) -> DataFrame:
+    """Count per year the pupils and municipalities that lack each source of context."""
+    sources = Sources(spark, source)
+    units = _rows_per_unit(measured(sources["pupils"]), "pupils")
+
+    def gaps(name: str, probe: str) -> dict[str, object]:
+        missing = total("pupils", where=F.isnull(probe))
+        return {
+            "source": name,
+            "pupil_rows": F.sum("pupils"),
+            "missing_rows": missing,
+            "missing_share": missing / F.sum("pupils"),
+            "missing_municipalities": F.count_if(F.isnull(probe)),
+        }
+
+    return (
+        MunicipalContext.read(sources)
+        .describe(units)
+        .groupBy(YEAR)
+        .agg(records(gaps(*entry) for entry in SOURCE_PROBES.items()).alias("sources"))
+        .select(YEAR, F.inline("sources"))
+    )
+
+
+def context_key_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Count the pupils that missing or repeated context keys would leave empty or multiply.
+
+    Both sides are counted per key first, so the multiplied rows are never produced.
+    """
+    sources = Sources(spark, source)
+    pupils = _rows_per_unit(in_year(measured(sources["pupils"]), TRAIN_YEAR, TEST_YEAR), "pupils")
+    population, index = sources["population"], public_primary_index(sources["education_index"])
+
+    units = join_same_period(pupils, _rows_per_unit(population, "population"), MUNICIPALITY, YEAR)
+    units = join_lagged(units, _rows_per_unit(population, "prior_population"), MUNICIPALITY, YEAR)
+    units = join_lagged(units, _rows_per_unit(sources["gdp"], "gdp"), MUNICIPALITY, YEAR)
+    units = with_atlas(units, _rows_per_unit(sources["development_atlas"], "development_atlas"))
+    units = with_prior_index(units, _rows_per_unit(index, "education_index"))
+
+    def outcome(lookup: str) -> dict[str, object]:
+        matches = F.col(lookup)
+        return {
+            "lookup": lookup,
+            "unmatched_rows": total("pupils", where=matches.isNull()),
+            "single_rows": total("pupils", where=matches == 1),
+            "repeated_rows": total("pupils", where=matches > 1),
+            "extra_rows": total(F.col("pupils") * (matches - 1)),
+        }
+
+    lookups = ("population", "prior_population", "gdp", "development_atlas", "education_index")
+    return units.agg(records(map(outcome, lookups)).alias("lookups")).select(F.inline("lookups"))
+
+
+def label_rule_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Show that the test score defines the label, and that absent pupils have no real label."""
+    known_status = decode(F.col("presenca"), {"Presente": "present", "Ausente": "absent"})
+    contradicts = F.col(LABEL) != (F.col("proficiencia") >= LITERACY_MARK)
+    return (
+        Sources(spark, source)["pupils"]
+        .groupBy(YEAR, F.coalesce(known_status, F.lit("other")).alias("status"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(LABEL).alias("literate_rows"),
+            F.count_if(F.isnull("proficiencia")).alias("unscored_rows"),
+            F.count_if(contradicts).alias("contradicting_rows"),
+            F.count_if(F.isnull(WEIGHT)).alias("unweighted_rows"),
+        )
+    )
+
+
+def school_id_match_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Test whether the masked school ids can be found in the school census.
+
+    They hardly ever can, which is why infrastructure is attached by municipality.
+    """
+    sources = Sources(spark, source)
+    schools = measured(sources["pupils"]).where(F.isnotnull(SCHOOL)).groupBy(*SCHOOL_YEAR).count()
+    census = sources["school_census"].select(*SCHOOL_YEAR, F.lit(True).alias("found")).distinct()
+    return (
+        schools.join(census, list(SCHOOL_YEAR), "left")
+        .groupBy(YEAR)
+        .agg(
+            F.count("*").alias("schools"),
+            F.count("found").alias("matched_schools"),
+            (F.count("found") / F.count("*")).alias("match_share"),
+            total("count", where=F.col("found")).alias("matched_rows"),
+        )
+    )

@@ -1,0 +1,129 @@
+"""What was known about a municipality before its pupils took the test.
+
+Infrastructure and population describe the test year. Anything that could reflect the test's own
+outcome comes from earlier: output from the year before, the education index from the previous
+edition, and the development atlas from the last full census.
+"""
+
+from dataclasses import dataclass, fields
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cartilha.domain import CONTEXT_FEATURES, MUNICIPALITY, YEAR
+from cartilha.functions.numbers import any_flag, flag, nan_to_null
+from cartilha.operators.context import (
+    join_lagged,
+    join_prior_edition,
+    join_same_period,
+    join_static,
+)
+from cartilha.session import checkpoint
+from cartilha.sources.tables import Sources
+
+UNIT = (YEAR, MUNICIPALITY)
+
+# The releases of each source that the study is based on.
+CENSUS_YEARS = (2023, 2024)
+POPULATION_YEARS = (2022, 2023, 2024)
+GDP_YEARS = (2022, 2023)
+ATLAS_YEAR = 2010
+INDEX_EDITIONS = (2021, 2023)
+
+
+def census_shares(census: DataFrame) -> DataFrame:
+    """Per year and municipality, the infrastructure of active schools with the first grades."""
+    averaged = {
+        "pct_escolas_urbanas": flag(F.col("tipo_localizacao") == "1"),
+        "pct_biblioteca_ou_sala_leitura": any_flag(F.col("biblioteca"), F.col("sala_leitura")),
+        "pct_internet": "internet",
+        "pct_internet_alunos": "internet_alunos",
+        "pct_lab_informatica": "laboratorio_informatica",
+        "pct_agua_potavel": "agua_potavel",
+        "pct_esgoto_rede_publica": "esgoto_rede_publica",
+        "pct_energia_rede_publica": "energia_rede_publica",
+        "pct_quadra_esportes": "quadra_esportes",
+        "pct_alimentacao": "alimentacao",
+        "media_matriculas_ai_por_escola": "quantidade_matricula_fundamental_anos_iniciais",
+        "pct_equipamento_computador": "equipamento_computador",
+    }
+    return (
+        census.where(F.col(YEAR).isin(*CENSUS_YEARS))
+        .where(F.col("tipo_situacao_funcionamento") == "1")
+        .where(F.col("etapa_ensino_fundamental_anos_iniciais") == 1)
+        .groupBy(*UNIT)
+        .agg(
+            F.count("*").alias("n_escolas_anos_iniciais"),
+            *(F.avg(value).alias(name) for name, value in averaged.items()),
+        )
+    )
+
+
+def public_primary_index(index: DataFrame) -> DataFrame:
+    """The education index of the first grades in public schools. Suppressed figures are null."""
+    return index.where(
+        (F.col("ensino") == "fundamental")
+        & (F.col("anos_escolares") == "iniciais (1-5)")
+        & (F.col("rede") == "publica")
+    ).select(
+        *UNIT,
+        nan_to_null(F.col("ideb")).alias("ideb_ai_publica_anterior"),
+        nan_to_null(F.col("taxa_aprovacao")).alias("taxa_aprovacao_ai_anterior"),
+        nan_to_null(F.col("nota_saeb_lingua_portuguesa")).alias("nota_saeb_lp_ai_anterior"),
+    )
+
+
+def with_economy(units: DataFrame, population: DataFrame, gdp: DataFrame) -> DataFrame:
+    """Add the year's population and the previous year's output per head."""
+    population = population.where(F.col(YEAR).isin(*POPULATION_YEARS))
+    output = gdp.where(F.col(YEAR).isin(*GDP_YEARS)).dropDuplicates(UNIT)
+    per_head = join_same_period(output, population, MUNICIPALITY, YEAR).select(
+        *UNIT, F.try_divide("pib", "populacao").alias("pib_per_capita_ano_anterior")
+    )
+    units = join_same_period(units, population, MUNICIPALITY, YEAR)
+    return join_lagged(units, per_head, MUNICIPALITY, YEAR)
+
+
+def with_atlas(units: DataFrame, atlas: DataFrame) -> DataFrame:
+    return join_static(units, atlas, MUNICIPALITY, YEAR, at=ATLAS_YEAR)
+
+
+def with_prior_index(units: DataFrame, index: DataFrame) -> DataFrame:
+    return join_prior_edition(units, index, MUNICIPALITY, YEAR, INDEX_EDITIONS)
+
+
+@dataclass(frozen=True)
+class MunicipalContext:
+    """The five sources of context, each at municipal grain."""
+
+    census: DataFrame
+    population: DataFrame
+    gdp: DataFrame
+    atlas: DataFrame
+    index: DataFrame
+
+    @classmethod
+    def read(cls, sources: Sources) -> "MunicipalContext":
+        return cls(
+            census_shares(sources["school_census"]),
+            sources["population"],
+            sources["gdp"],
+            sources["development_atlas"],
+            public_primary_index(sources["education_index"]),
+        )
+
+    def at_rest(self) -> "MunicipalContext":
+        """A stored copy, for jobs that consult the context again with every delivery."""
+        return MunicipalContext(*(checkpoint(getattr(self, part.name)) for part in fields(self)))
+
+    def describe(self, units: DataFrame) -> DataFrame:
+        """Add all context features to a table with one row per year and municipality."""
+        described = join_same_period(units, self.census, MUNICIPALITY, YEAR)
+        described = with_economy(described, self.population, self.gdp)
+        described = with_prior_index(with_atlas(described, self.atlas), self.index)
+        return described.select(*units.columns, *CONTEXT_FEATURES)
+
+
+def census_infrastructure_shares(spark: SparkSession, source: str) -> DataFrame:
+    """Roll the school census up to 13 infrastructure indicators per municipality and year."""
+    return census_shares(Sources(spark, source)["school_census"])

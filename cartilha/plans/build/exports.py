@@ -1,0 +1,32 @@
+"""The hand-over of the feature table and its companions to analysts."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cartilha.plans.build.features import Features
+from cartilha.plans.build.published import latest_targets
+from cartilha.session import run_together, small_frame
+from cartilha.sources.tables import Sources
+from cartilha.sources.workspace import Workspace
+
+
+def export_analysis_tables(
+    spark: SparkSession, source: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export five tables as plain Parquet under ``exports``, and list them as they read back."""
+    sources, workspace = Sources(spark, source), Workspace(spark, output_dir)
+    tables = {
+        "feature_table": Features(sources).rows,
+        "indicator_history": sources["indicator_history"],
+        "target_results": sources["target_results"],
+        "municipalities": sources["municipalities"],
+        "latest_targets": latest_targets(sources),
+    }
+
+    def export(name: str) -> tuple[str, int, int]:
+        stored = workspace.write_table(f"exports/{name}", tables[name])
+        return name, stored.count(), len(stored.columns)
+
+    manifest = run_together(spark, (partial(export, name) for name in tables))
+    return small_frame(spark, manifest, "name string, row_count bigint, column_count int")

@@ -1,0 +1,155 @@
+"""The pupil feature table, free of anything that gives the label away."""
+
+import logging
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cartilha.domain import (
+    LABEL,
+    LITERACY,
+    MUNICIPALITY,
+    PUPIL,
+    RECORD_COLUMNS,
+    REGIONS,
+    SCHOOL,
+    SCHOOL_SIZE,
+    STATES,
+    YEAR,
+)
+from cartilha.functions.codes import decode, decode_prefix
+from cartilha.operators.joins import Lookup, attach_per_key, group_sizes
+from cartilha.operators.reshape import tally, tally_size
+from cartilha.plans.build.context import (
+    UNIT,
+    MunicipalContext,
+    public_primary_index,
+    with_economy,
+    with_prior_index,
+)
+from cartilha.session import checkpoint
+from cartilha.sources.schemas import FEATURE_TABLE
+from cartilha.sources.tables import Sources
+from cartilha.sources.workspace import Workspace
+
+log = logging.getLogger(__name__)
+
+FEATURES_ARTIFACT = "feature_table"
+SCHOOL_YEAR = (YEAR, SCHOOL)
+
+
+def was_present() -> Column:
+    return F.col("presenca") == "Presente"
+
+
+def in_year(df: DataFrame, *years: int) -> DataFrame:
+    return df.where(F.col(YEAR).isin(*years))
+
+
+def measured(pupils: DataFrame) -> DataFrame:
+    """The pupils who sat the test, with their region and state.
+
+    Absent pupils carry a false label that nobody measured. The test score is withheld, because
+    the label is defined by it.
+    """
+    return pupils.where(was_present()).select(
+        *RECORD_COLUMNS,
+        "rede",
+        decode_prefix(F.col(MUNICIPALITY), 1, REGIONS).alias("regiao"),
+        decode(F.col("codigo_uf"), STATES).alias("sigla_uf"),
+        "recebido_em",
+    )
+
+
+def measured_pupils(spark: SparkSession, source: str) -> DataFrame:
+    return measured(Sources(spark, source)["pupils"])
+
+
+class Features:
+    """The feature table, worked out from the sources as pupil rows or as a tally.
+
+    One scan reduces the pupils to counts per school. School sizes and municipal context derive
+    from those counts, so a job that needs only the tally never joins or widens a pupil row.
+    """
+
+    def __init__(self, sources: Sources):
+        self._pupils = measured(sources["pupils"])
+        self._context = MunicipalContext.read(sources)
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """One row per measured pupil."""
+        return self.attach(self._pupils).select(*FEATURE_TABLE.names)
+
+    @cached_property
+    def tallies(self) -> DataFrame:
+        """One row per school, year and combination of features, with its class counts."""
+        return self.attach(self._counts)
+
+    def attach(self, pupils: DataFrame) -> DataFrame:
+        """Add school size and context, as the whole sources have them, to measured pupils."""
+        return self._municipal_context.attach(self._school_sizes.attach(pupils))
+
+    @cached_property
+    def _counts(self) -> DataFrame:
+        return checkpoint(tally(self._pupils, LITERACY.keys + LITERACY.categorical, LABEL))
+
+    @cached_property
+    def _school_sizes(self) -> Lookup:
+        return group_sizes(self._counts, SCHOOL_YEAR, SCHOOL_SIZE, tally_size())
+
+    @cached_property
+    def _municipal_context(self) -> Lookup:
+        return Lookup(self._context.describe(self._counts.select(*UNIT).distinct()), UNIT)
+
+
+def store_features(sources: Sources, workspace: Workspace) -> DataFrame:
+    """Create or replace the stored table, and prove that no join lost or multiplied a pupil."""
+    stored = workspace.write_table(FEATURES_ARTIFACT, Features(sources).rows, partition_by=[YEAR])
+    written, present = stored.count(), measured(sources["pupils"]).count()
+    if written != present:
+        raise RuntimeError(f"The feature table has {written} rows for {present} measured pupils")
+    log.info("Wrote %d feature rows to %s", written, workspace.path(FEATURES_ARTIFACT))
+    return stored
+
+
+def stored_features(sources: Sources, workspace: Workspace) -> DataFrame:
+    """The workspace's feature table, which is built first if there is none."""
+    if not workspace.has_table(FEATURES_ARTIFACT):
+        store_features(sources, workspace)
+    return workspace.read_table(FEATURES_ARTIFACT, FEATURE_TABLE)
+
+
+def build_feature_table(
+    spark: SparkSession, source: str, output_dir: str | None = None
+) -> DataFrame:
+    """Build and publish the pupil feature table from test records and municipal context."""
+    return store_features(Sources(spark, source), Workspace(spark, output_dir))
+
+
+def eligible_pupils(spark: SparkSession, source: str) -> DataFrame:
+    """List the measured pupils with region, state and school size, from their records alone."""
+    pupils = measured_pupils(spark, source)
+    sized = group_sizes(pupils, SCHOOL_YEAR, SCHOOL_SIZE).attach(pupils)
+    return sized.select(*RECORD_COLUMNS, "rede", SCHOOL_SIZE, "regiao", "sigla_uf")
+
+
+def lagged_gdp_per_capita(spark: SparkSession, source: str) -> DataFrame:
+    """Give each measured pupil the year's population and the previous year's output per head."""
+    sources = Sources(spark, source)
+    return attach_per_key(
+        measured(sources["pupils"]).select(PUPIL, *UNIT),
+        UNIT,
+        lambda units: with_economy(units, sources["population"], sources["gdp"]),
+    )
+
+
+def prior_edition_attach(spark: SparkSession, source: str) -> DataFrame:
+    """Give each measured pupil the education index of the last edition before the test."""
+    sources = Sources(spark, source)
+    return attach_per_key(
+        measured(sources["pupils"]).select(PUPIL, *UNIT),
+        UNIT,
+        lambda units: with_prior_index(units, public_primary_index(sources["education_index"])),
+    )

@@ -1,0 +1,80 @@
+"""Keeping a stored feature table current while late pupil records come in."""
+
+from collections.abc import Sequence
+from datetime import UTC, datetime
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cartilha.domain import PUPIL, SCHOOL, SCHOOL_SIZE, YEAR
+from cartilha.operators.joins import attach_per_key, group_sizes
+from cartilha.operators.reshape import repeat_rows
+from cartilha.plans.build.context import UNIT, MunicipalContext
+from cartilha.plans.build.features import SCHOOL_YEAR, measured
+from cartilha.sources.mergeable import MergeableTable
+from cartilha.sources.schemas import FEATURE_TABLE
+from cartilha.sources.tables import Sources
+from cartilha.sources.workspace import Workspace
+
+LOAD_CUTOFFS = (datetime(2024, 12, 1, tzinfo=UTC), datetime(2025, 3, 1, tzinfo=UTC))
+
+
+class IncrementalFeatures:
+    """A feature table that grows by loads, in any order, and always equals a full build.
+
+    All rows of a school and year share a bucket, so a load can correct the school sizes it
+    changes without reading the rest of the table. Rows without a school are spread by their id.
+    """
+
+    def __init__(self, workspace: Workspace, context: MunicipalContext):
+        self._context = context
+        self.table = MergeableTable(
+            workspace.spark,
+            workspace.path("incremental_feature_table"),
+            FEATURE_TABLE,
+            placement=[YEAR, F.coalesce(SCHOOL, F.col(PUPIL).cast("string"))],
+        )
+
+    def merge(self, load: DataFrame) -> None:
+        """Add the measured pupils of a load of raw records.
+
+        Records whose id is already stored are passed over, so a load can safely be applied
+        again. Copies of a record have one time of receipt, and so always arrive together.
+        """
+        pupils = measured(load).drop("recebido_em")
+        records = pupils.groupBy(*pupils.columns).agg(F.count("*").alias("_copies"))
+        stored_ids = self.table.read_near(pupils).select(PUPIL).distinct()
+        self.table.merge(records.join(stored_ids, PUPIL, "left_anti"), self._combine)
+
+    def _combine(self, stored: DataFrame, records: DataFrame) -> DataFrame:
+        arrived = repeat_rows(records, "_copies").drop("copy")
+        schools = stored.select(*SCHOOL_YEAR, F.lit(1).alias("_copies")).unionByName(
+            records.select(*SCHOOL_YEAR, "_copies")
+        )
+        sizes = group_sizes(schools, SCHOOL_YEAR, SCHOOL_SIZE, F.col("_copies"))
+        described = attach_per_key(arrived, UNIT, self._context.describe)
+        return sizes.attach(stored.drop(SCHOOL_SIZE).unionByName(described))
+
+
+def split_into_loads(pupils: DataFrame, cutoffs: Sequence[datetime]) -> list[DataFrame]:
+    """The records received before the first cut-off, between each two, and from the last on."""
+    received = F.col("recebido_em")
+    between = [(received >= start) & (received < end) for start, end in pairwise(cutoffs)]
+    periods = [received < cutoffs[0], *between, received >= cutoffs[-1]]
+    return [pupils.where(period) for period in periods]
+
+
+def late_record_feature_merge(
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    cutoffs: Sequence[datetime] = LOAD_CUTOFFS,
+) -> DataFrame:
+    """Merge pupil records into the stored feature table load by load, correcting school sizes."""
+    sources = Sources(spark, source)
+    context = MunicipalContext.read(sources).at_rest()
+    features = IncrementalFeatures(Workspace(spark, output_dir), context)
+    for load in split_into_loads(sources["pupils"], cutoffs):
+        features.merge(load)
+    return features.table.read()

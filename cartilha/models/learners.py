@@ -178,7 +178,8 @@ class SparkClassifier(Learner):
         training.require_both_classes()
         rows = repeat_rows(split_classes(training.designs), "rows")
         # Equal rows take the same path through a model; side by side they stay in the CPU cache.
-        return _fit_mllib(self.estimator, canonical_layout(rows, training.rows, [DESIGN, copy_run()]))
+        neighbours = [DESIGN, copy_run()]
+        return _fit_mllib(self.estimator, canonical_layout(rows, training.rows, neighbours))
 
 
 def _fit_mllib(estimator: Estimator, rows: DataFrame) -> list[Transformer]:

@@ -55,8 +55,8 @@ def binned_ranking_metrics(
         )
     )
 
-    allowance = histogram.groupBy("weighting").agg(F.sum("_spent").alias("_spent"))
-    if allowance.where(F.col("_spent") > 1).isEmpty():
+    spending = [row[1] for row in histogram.groupBy("weighting").sum("_spent").collect()]
+    if spending and max(spending) <= 1:
         sums = ranking_sums(at, Mass(F.col("_tp"), F.col("_fp")))
         return (
             histogram.groupBy("weighting")

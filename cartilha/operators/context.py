@@ -66,7 +66,9 @@ def pick_by_priority(df: DataFrame, key: str, column: str, priority: Sequence[st
     )
 
 
-def coverage(rows: DataFrame, context: DataFrame, key: str, probe: str, minimum: float) -> DataFrame:
+def coverage(
+    rows: DataFrame, context: DataFrame, key: str, probe: str, minimum: float
+) -> DataFrame:
     """One row that tells whether over ``minimum`` of the rows would get a value for ``probe``.
 
     It guards against a join that silently matches next to nothing. ``context`` has one row per key.

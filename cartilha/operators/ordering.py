@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartilha.functions.records import records
+from cartilha.functions.records import named, records
 from cartilha.session import checkpoint
 
 Order = Sequence[Column | str]
@@ -42,11 +42,10 @@ def running_totals(
         *(F.sum(amount).over(so_far).alias(f"_local_{name}") for name, amount in amounts.items()),
         *(F.sum(amount).over(throughout).alias(f"_own_{name}") for name, amount in amounts.items()),
     )
-    return local.join(F.broadcast(_carries(ranged, amounts, by)), same_piece, "left").select(
-        *df.columns,
-        *((F.zeroifnull(f"_carry_{name}") + F.col(f"_local_{name}")).alias(name) for name in amounts),
-        *(F.coalesce(f"_all_{name}", f"_own_{name}").alias(f"{name}_total") for name in amounts),
-    )
+    running = {name: F.zeroifnull(f"_carry_{name}") + F.col(f"_local_{name}") for name in amounts}
+    totals = {f"{name}_total": F.coalesce(f"_all_{name}", f"_own_{name}") for name in amounts}
+    carried = local.join(F.broadcast(_carries(ranged, amounts, by)), same_piece, "left")
+    return carried.select(*df.columns, *named(running | totals))
 
 
 def _carries(ranged: DataFrame, amounts: Mapping[str, Column], by: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from cartilha.operators.correlation import spearman
 from cartilha.operators.ordering import number_rows, top_rows
 from cartilha.operators.risk import unit_risk
 from cartilha.plans.train.scores import next_year_scores
+from cartilha.registry import job
 from cartilha.sources.tables import Sources
 from cartilha.sources.workspace import Workspace
 
@@ -70,11 +71,13 @@ def map_layer(risk: DataFrame, boundaries: DataFrame) -> DataFrame:
     return shapes.join(values, MUNICIPALITY, "left").withColumn("has_data", F.isnotnull("risco"))
 
 
+@job
 def municipal_risk(spark: SparkSession, source: str) -> DataFrame:
     """Aggregate pupil scores into each municipality's weighted risk, next to its observed rate."""
     return risk_of(Sources(spark, source)["scored_pupils"])
 
 
+@job
 def municipal_risk_ranking(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -84,6 +87,7 @@ def municipal_risk_ranking(
     return publish_ranking(risk, sources["municipalities"], Workspace(spark, output_dir))
 
 
+@job
 def top_risk_municipalities(spark: SparkSession, source: str, count: int = 20) -> DataFrame:
     """List the municipalities at greatest risk, labelled and rounded for a report."""
     sources = Sources(spark, source)
@@ -98,17 +102,20 @@ def top_risk_municipalities(spark: SparkSession, source: str, count: int = 20) -
     )
 
 
+@job
 def ranking_validation(spark: SparkSession, source: str) -> DataFrame:
     """Check by rank correlation that a higher predicted risk goes with a lower observed rate."""
     return validation(municipal_risk(spark, source))
 
 
+@job
 def risk_map_layer(spark: SparkSession, source: str) -> DataFrame:
     """Build the table behind the risk map: every shape with its risk, or marked as without data."""
     sources = Sources(spark, source)
     return map_layer(risk_of(sources["scored_pupils"]), sources["boundaries"])
 
 
+@job
 def raw_to_risk_ranking(spark: SparkSession, source: str) -> DataFrame:
     """Go from raw records to next year's risk ranking: build features, fit, score and rank."""
     sources = Sources(spark, source)

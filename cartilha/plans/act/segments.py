@@ -18,6 +18,7 @@ from cartilha.operators.silhouette import silhouettes
 from cartilha.plans.act.risk import with_names
 from cartilha.plans.build.context import UNIT, MunicipalContext
 from cartilha.plans.build.features import in_year, measured
+from cartilha.registry import job
 from cartilha.session import checkpoint, small_frame
 from cartilha.sources.tables import Sources
 from cartilha.sources.workspace import Workspace
@@ -79,6 +80,7 @@ def regional_mix(members: DataFrame) -> DataFrame:
     return crosstab_shares(members, FAMILY, "regiao").withColumnRenamed("row_count", "n_municipios")
 
 
+@job
 def municipal_profile(spark: SparkSession, source: str) -> DataFrame:
     """Describe each municipality in 2024 by eight attributes, its literacy rate and its region."""
     sources = Sources(spark, source)
@@ -91,6 +93,7 @@ def municipal_profile(spark: SparkSession, source: str) -> DataFrame:
     return described.select(MUNICIPALITY, *DIMENSIONS, "regiao")
 
 
+@job
 def municipal_segments(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -102,6 +105,7 @@ def municipal_segments(
     return named.select(MUNICIPALITY, "nome", "sigla_uf", OUTCOME, FAMILY, "distance")
 
 
+@job
 def segment_count_selection(spark: SparkSession, source: str) -> DataFrame:
     """Compare the silhouettes of three to six families, and mark the number that is chosen."""
     options = _options(municipal_profile(spark, source))
@@ -113,16 +117,19 @@ def segment_count_selection(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@job
 def segment_profiles(spark: SparkSession, source: str) -> DataFrame:
     """Describe each family by its size and its mean attributes, in their original units."""
     return family_profiles(families(municipal_profile(spark, source)))
 
 
+@job
 def segment_region_mix(spark: SparkSession, source: str) -> DataFrame:
     """Show the regional make-up of each family."""
     return regional_mix(families(municipal_profile(spark, source)))
 
 
+@job
 def region_silhouette(spark: SparkSession, source: str) -> DataFrame:
     """Measure how well regions separate the profiles: the yardstick that families should beat."""
     points = standardise(municipal_profile(spark, source), DIMENSIONS).where(F.isnotnull("regiao"))

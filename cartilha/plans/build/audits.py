@@ -25,6 +25,7 @@ from cartilha.plans.build.context import (
     with_prior_index,
 )
 from cartilha.plans.build.features import SCHOOL_YEAR, in_year, measured
+from cartilha.registry import job
 from cartilha.sources.tables import Sources
 
 # The feature whose absence shows that a source had nothing for a pupil.
@@ -41,6 +42,7 @@ def _rows_per_unit(df: DataFrame, name: str) -> DataFrame:
     return df.groupBy(*UNIT).agg(F.count("*").alias(name))
 
 
+@job
 def context_join_coverage(spark: SparkSession, source: str) -> DataFrame:
     """Count per year the pupils and municipalities that lack each source of context."""
     sources = Sources(spark, source)
@@ -65,6 +67,7 @@ def context_join_coverage(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@job
 def context_key_audit(spark: SparkSession, source: str) -> DataFrame:
     """Count the pupils that missing or repeated context keys would leave empty or multiply.
 
@@ -94,6 +97,7 @@ def context_key_audit(spark: SparkSession, source: str) -> DataFrame:
     return units.agg(records(map(outcome, lookups)).alias("lookups")).select(F.inline("lookups"))
 
 
+@job
 def label_rule_audit(spark: SparkSession, source: str) -> DataFrame:
     """Show that the test score defines the label, and that absent pupils have no real label."""
     known_status = decode(F.col("presenca"), {"Presente": "present", "Ausente": "absent"})
@@ -111,6 +115,7 @@ def label_rule_audit(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@job
 def school_id_match_audit(spark: SparkSession, source: str) -> DataFrame:
     """Test whether the masked school ids can be found in the school census.
 

@@ -18,6 +18,7 @@ from cartilha.operators.context import (
     join_same_period,
     join_static,
 )
+from cartilha.registry import job
 from cartilha.session import checkpoint
 from cartilha.sources.tables import Sources
 
@@ -124,6 +125,7 @@ class MunicipalContext:
         return described.select(*units.columns, *CONTEXT_FEATURES)
 
 
+@job
 def census_infrastructure_shares(spark: SparkSession, source: str) -> DataFrame:
     """Roll the school census up to 13 infrastructure indicators per municipality and year."""
     return census_shares(Sources(spark, source)["school_census"])

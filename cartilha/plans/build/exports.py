@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.plans.build.features import Features
 from cartilha.plans.build.published import latest_targets
+from cartilha.registry import job
 from cartilha.session import run_together, small_frame
 from cartilha.sources.tables import Sources
 from cartilha.sources.workspace import Workspace
 
 
+@job
 def export_analysis_tables(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:

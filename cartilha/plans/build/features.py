@@ -28,6 +28,7 @@ from cartilha.plans.build.context import (
     with_economy,
     with_prior_index,
 )
+from cartilha.registry import job
 from cartilha.session import checkpoint
 from cartilha.sources.schemas import FEATURE_TABLE
 from cartilha.sources.tables import Sources
@@ -121,6 +122,7 @@ def stored_features(sources: Sources, workspace: Workspace) -> DataFrame:
     return workspace.read_table(FEATURES_ARTIFACT, FEATURE_TABLE)
 
 
+@job
 def build_feature_table(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -128,6 +130,7 @@ def build_feature_table(
     return store_features(Sources(spark, source), Workspace(spark, output_dir))
 
 
+@job
 def eligible_pupils(spark: SparkSession, source: str) -> DataFrame:
     """List the measured pupils with region, state and school size, from their records alone."""
     pupils = measured_pupils(spark, source)
@@ -135,6 +138,7 @@ def eligible_pupils(spark: SparkSession, source: str) -> DataFrame:
     return sized.select(*RECORD_COLUMNS, "rede", SCHOOL_SIZE, "regiao", "sigla_uf")
 
 
+@job
 def lagged_gdp_per_capita(spark: SparkSession, source: str) -> DataFrame:
     """Give each measured pupil the year's population and the previous year's output per head."""
     sources = Sources(spark, source)
@@ -145,6 +149,7 @@ def lagged_gdp_per_capita(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@job
 def prior_edition_attach(spark: SparkSession, source: str) -> DataFrame:
     """Give each measured pupil the education index of the last edition before the test."""
     sources = Sources(spark, source)

@@ -1,0 +1,2 @@
+-- However the records are delivered, the merged table is that of a full build.
+FROM $build_feature_table

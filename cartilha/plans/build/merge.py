@@ -12,6 +12,7 @@ from cartilha.operators.joins import attach_per_key, group_sizes
 from cartilha.operators.reshape import repeat_rows
 from cartilha.plans.build.context import UNIT, MunicipalContext
 from cartilha.plans.build.features import SCHOOL_YEAR, measured
+from cartilha.registry import job
 from cartilha.sources.mergeable import MergeableTable
 from cartilha.sources.schemas import FEATURE_TABLE
 from cartilha.sources.tables import Sources
@@ -65,6 +66,7 @@ def split_into_loads(pupils: DataFrame, cutoffs: Sequence[datetime]) -> list[Dat
     return [pupils.where(period) for period in periods]
 
 
+@job
 def late_record_feature_merge(
     spark: SparkSession,
     source: str,

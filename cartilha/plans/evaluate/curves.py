@@ -9,6 +9,7 @@ from cartilha.operators import curves
 from cartilha.operators.ordering import extreme_percentile_rows
 from cartilha.operators.quantiles import approximate_edges, quantile_edges
 from cartilha.plans.evaluate.metrics import delivered_scores
+from cartilha.registry import job
 
 SCREENING_THRESHOLDS = (0.3, 0.4, 0.5, 0.6, 0.7)
 DECILES = 10
@@ -30,32 +31,38 @@ def exemplars(scores: DataFrame, row_id: str) -> DataFrame:
     return found.select(exemplar.alias("exemplar"), "position", *scores.columns)
 
 
+@job
 def roc_curve_points(spark: SparkSession, source: str) -> DataFrame:
     """Trace the exact ROC curve, without redundant points."""
     return curves.roc_curve(curves.threshold_table(delivered_scores(spark, source), LABEL, SCORE))
 
 
+@job
 def precision_recall_points(spark: SparkSession, source: str) -> DataFrame:
     """Trace the exact precision-recall curve."""
     thresholds = curves.threshold_table(delivered_scores(spark, source), LABEL, SCORE)
     return curves.precision_recall_curve(thresholds)
 
 
+@job
 def confusion_shares(spark: SparkSession, source: str) -> DataFrame:
     """Give the confusion matrix at a cut-off of 0.5, normalised within each true class."""
     return curves.confusion_matrix(delivered_scores(spark, source), LABEL, SCORE)
 
 
+@job
 def screening_threshold_table(spark: SparkSession, source: str) -> DataFrame:
     """Show how many pupils at risk each cut-off would catch, and how many it would flag."""
     return screening(delivered_scores(spark, source))
 
 
+@job
 def calibration_deciles(spark: SparkSession, source: str) -> DataFrame:
     """Compare predicted probability with the observed rate in exact deciles of the score."""
     return calibration(delivered_scores(spark, source))
 
 
+@job
 def approx_calibration_deciles(spark: SparkSession, source: str) -> DataFrame:
     """Give the calibration curve on deciles that are off by at most 0.1% of the rows."""
     scores = delivered_scores(spark, source)
@@ -63,6 +70,7 @@ def approx_calibration_deciles(spark: SparkSession, source: str) -> DataFrame:
     return curves.calibration_curve(scores, LABEL, SCORE, edges)
 
 
+@job
 def percentile_exemplars(spark: SparkSession, source: str) -> DataFrame:
     """Find the pupils at the 1st and the 99th percentile of the score."""
     scores = delivered_scores(spark, source)

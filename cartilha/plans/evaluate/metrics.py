@@ -7,6 +7,7 @@ from cartilha.domain import LABEL, MUNICIPALITY, SCORE, STATES, WEIGHT
 from cartilha.functions.codes import decode_prefix
 from cartilha.operators import metrics
 from cartilha.operators.binned_metrics import binned_ranking_metrics
+from cartilha.registry import job
 from cartilha.sources.tables import Sources
 
 
@@ -22,16 +23,19 @@ def panel(scores: DataFrame) -> DataFrame:
     return metrics.metric_panel(scores, SCORE, _weightings())
 
 
+@job
 def metric_panel(spark: SparkSession, source: str) -> DataFrame:
     """Give eight exact classification metrics, plain and under the sampling weights."""
     return panel(delivered_scores(spark, source))
 
 
+@job
 def approx_ranking_metrics(spark: SparkSession, source: str) -> DataFrame:
     """Estimate ROC AUC within 0.001 and average precision within 0.002, without a full sort."""
     return binned_ranking_metrics(delivered_scores(spark, source), SCORE, _weightings())
 
 
+@job
 def cutoff_metrics_by_state(spark: SparkSession, source: str) -> DataFrame:
     """Show in which states the scores classify well or badly at a cut-off of 0.5."""
     state = decode_prefix(F.col(MUNICIPALITY), 2, STATES)
@@ -40,6 +44,7 @@ def cutoff_metrics_by_state(spark: SparkSession, source: str) -> DataFrame:
     return metrics.cutoff_metrics(located, SCORE, _weightings(), by=["sigla_uf"])
 
 
+@job
 def ranking_metrics_by_municipality(spark: SparkSession, source: str) -> DataFrame:
     """Measure within every municipality, tiny or huge, how well the scores order its pupils."""
     scores = delivered_scores(spark, source)

@@ -11,6 +11,7 @@ from cartilha.operators.metrics import METRICS
 from cartilha.operators.reshape import union_all
 from cartilha.plans.evaluate.curves import calibration, screening
 from cartilha.plans.evaluate.metrics import delivered_scores, panel
+from cartilha.registry import job
 from cartilha.session import run_together
 from cartilha.sources.workspace import Workspace
 
@@ -52,6 +53,7 @@ def _section(name: str, table: DataFrame, item: str, metrics: Sequence[str]) ->
     return labelled.unpivot(["section", "item"], list(metrics), "metric", "value")
 
 
+@job
 def score_evaluation_report(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:

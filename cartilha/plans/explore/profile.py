@@ -17,6 +17,7 @@ from cartilha.domain import (
 from cartilha.operators.profiling import profile_columns, sketch_columns, value_counts
 from cartilha.operators.reshape import tally_size, union_all
 from cartilha.plans.build.features import Features, measured, measured_pupils
+from cartilha.registry import job
 from cartilha.sources.tables import Sources
 
 SCHOOL_COLUMNS = (*LITERACY.keys, *LITERACY.categorical, SCHOOL_SIZE)
@@ -53,6 +54,7 @@ def class_and_network(pupils: DataFrame) -> DataFrame:
     return value_counts(pupils, [LABEL, "rede"])
 
 
+@job
 def feature_column_profile(spark: SparkSession, source: str) -> DataFrame:
     """Profile each column of the feature table: type, nulls and exact number of distinct values."""
     sources = Sources(spark, source)
@@ -60,16 +62,19 @@ def feature_column_profile(spark: SparkSession, source: str) -> DataFrame:
     return column_profile(measured(sources["pupils"]), tallies, tallies)
 
 
+@job
 def approx_feature_profile(spark: SparkSession, source: str) -> DataFrame:
     """Sketch the range, median and distinct values of each numeric feature and year."""
     return sketch_columns(Features(Sources(spark, source)).rows, LITERACY.numeric, by=[YEAR])
 
 
+@job
 def state_coverage_by_year(spark: SparkSession, source: str) -> DataFrame:
     """Count the states, municipalities and schools each test reached, and name missing states."""
     return state_coverage(measured_pupils(spark, source))
 
 
+@job
 def class_and_network_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count measured pupils by label and by school network, to judge balance and coverage."""
     return class_and_network(measured_pupils(spark, source))

@@ -20,6 +20,7 @@ from cartilha.operators.profiling import mean_by_band
 from cartilha.operators.quantiles import quantile_edges
 from cartilha.plans.build.context import UNIT, MunicipalContext, census_shares, with_atlas
 from cartilha.plans.build.features import in_year, measured, measured_pupils
+from cartilha.registry import job
 from cartilha.session import checkpoint
 from cartilha.sources.tables import Sources
 
@@ -86,17 +87,20 @@ def urbanization_bands(units: DataFrame) -> DataFrame:
     return mean_by_band(units, band, RATE).withColumnRenamed("mean", "mean_rate")
 
 
+@job
 def weighted_literacy_rates(spark: SparkSession, source: str) -> DataFrame:
     """Give the weighted literacy rate overall and by year, public network, region and state."""
     return literacy_rates(measured_pupils(spark, source))
 
 
+@job
 def municipal_year_summary(spark: SparkSession, source: str) -> DataFrame:
     """Describe each municipality and year by its weighted literacy rate and its context."""
     sources = Sources(spark, source)
     return MunicipalContext.read(sources).describe(municipal_years(measured(sources["pupils"])))
 
 
+@job
 def municipal_rate_change(spark: SparkSession, source: str) -> DataFrame:
     """Show how each municipality's weighted literacy rate moved from 2023 to 2024."""
     years = (TRAIN_YEAR, TEST_YEAR)
@@ -113,11 +117,13 @@ def municipal_rate_change(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@job
 def context_rank_correlations(spark: SparkSession, source: str) -> DataFrame:
     """Rank-correlate each municipal attribute with the municipal literacy rate."""
     return rank_correlations(municipal_year_summary(spark, source))
 
 
+@job
 def rate_by_development_quintile(spark: SparkSession, source: str) -> DataFrame:
     """Give the mean municipal literacy rate in each quintile of the development index."""
     sources = Sources(spark, source)
@@ -125,6 +131,7 @@ def rate_by_development_quintile(spark: SparkSession, source: str) -> DataFrame:
     return development_quintiles(checkpoint(units.select("idhm", RATE)))
 
 
+@job
 def rate_by_urbanization_band(spark: SparkSession, source: str) -> DataFrame:
     """Give the mean municipal literacy rate of rural, mixed and urban municipalities."""
     sources = Sources(spark, source)

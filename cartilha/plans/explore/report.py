@@ -10,6 +10,7 @@ from cartilha.domain import CONTEXT_FEATURES, LABEL
 from cartilha.operators.reshape import class_counts, tally, union_all
 from cartilha.plans.build.features import stored_features
 from cartilha.plans.explore import profile, rates, target_gaps
+from cartilha.registry import job
 from cartilha.session import checkpoint, run_together
 from cartilha.sources.tables import Sources
 from cartilha.sources.workspace import Workspace
@@ -28,6 +29,7 @@ FIGURES = {
 }
 
 
+@job
 def exploratory_report(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cartilha.domain import TEST_YEAR
 from cartilha.operators.profiling import histogram
 from cartilha.plans.build.features import in_year
+from cartilha.registry import job
 from cartilha.sources.tables import Sources
 
 # Percentage points still lacking: zero or less means that the target is attained.
@@ -31,11 +32,13 @@ def attainment(gaps: DataFrame) -> DataFrame:
     )
 
 
+@job
 def target_gap_histogram(spark: SparkSession, source: str) -> DataFrame:
     """Count municipalities by their distance to the 2030 target, in 60 equal bins."""
     return gap_histogram(municipal_gaps(Sources(spark, source)))
 
 
+@job
 def target_attainment_share(spark: SparkSession, source: str) -> DataFrame:
     """Give the share of municipalities whose 2024 result already meets the 2030 target."""
     return attainment(municipal_gaps(Sources(spark, source)))

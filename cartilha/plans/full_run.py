@@ -19,6 +19,7 @@ from cartilha.plans.train.scores import (
     fit_recorded,
     predict,
 )
+from cartilha.registry import job
 from cartilha.session import small_frame
 from cartilha.sources import schemas
 from cartilha.sources.files import Journal
@@ -113,6 +114,7 @@ class FullRun:
         self._journal.append({"source": self.sources.location, "stages": stages})
 
 
+@job
 def full_run_with_restart(
     spark: SparkSession,
     source: str,

@@ -8,6 +8,7 @@ from cartilha.functions.numbers import total
 from cartilha.models.encoding import Encoding
 from cartilha.operators.reshape import melt, tally_size
 from cartilha.plans.build.features import Features, in_year, measured_pupils
+from cartilha.registry import job
 from cartilha.session import small_frame
 from cartilha.sources.tables import Sources
 from cartilha.sources.workspace import Workspace
@@ -48,6 +49,7 @@ def _filled_test_mean() -> Column:
     return F.try_divide(F.col("test_sum") + F.col("test_gaps") * F.col("median"), "test_rows")
 
 
+@job
 def median_imputation(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Fill numeric gaps with the training year's exact medians, and report what that changed."""
     features = Features(Sources(spark, source))
@@ -71,6 +73,7 @@ def median_imputation(spark: SparkSession, source: str, output_dir: str | None =
     )
 
 
+@job
 def standard_scaling(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Standardise numeric features by the training year, and show where the test year lies."""
     features = Features(Sources(spark, source))
@@ -97,6 +100,7 @@ def standard_scaling(spark: SparkSession, source: str, output_dir: str | None =
     )
 
 
+@job
 def one_hot_encoding(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Number the indicator columns of network, region and state, and write their names in order."""
     pupils = measured_pupils(spark, source)
@@ -111,6 +115,7 @@ def one_hot_encoding(spark: SparkSession, source: str, output_dir: str | None =
     )
 
 
+@job
 def design_matrix(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Turn feature rows into filled, scaled and encoded vectors, and write the entries' names."""
     features = Features(Sources(spark, source))

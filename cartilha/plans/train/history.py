@@ -17,6 +17,7 @@ from cartilha.plans.build.features import in_year, stored_features
 from cartilha.plans.build.published import HISTORY_FEATURES, history_coverage, published_history
 from cartilha.plans.prepare.splits import FOLDS, balanced_municipalities
 from cartilha.plans.train.scores import CHOSEN_MODEL
+from cartilha.registry import job
 from cartilha.session import checkpoint, small_frame
 from cartilha.sources.tables import Sources
 from cartilha.sources.workspace import Workspace
@@ -28,6 +29,7 @@ class CoverageError(ValueError):
     """So few pupils have a history that the experiment would compare a model with itself."""
 
 
+@job
 def history_gain_experiment(
     spark: SparkSession, source: str, output_dir: str | None = None, learner: Learner = CHOSEN_MODEL
 ) -> DataFrame:

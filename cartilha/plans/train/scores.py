@@ -23,6 +23,7 @@ from cartilha.operators.metrics import METRICS, Mass, metric_panel, plain_and_we
 from cartilha.operators.reshape import melt
 from cartilha.plans.build.features import Features, in_year, measured_pupils
 from cartilha.plans.prepare.splits import SPLITS
+from cartilha.registry import job
 from cartilha.sources.tables import Sources
 from cartilha.sources.workspace import Workspace
 
@@ -67,6 +68,7 @@ def evaluate_splits(predictions: DataFrame) -> DataFrame:
     return by_metric.pivot("weighting", list(weightings)).max("value")
 
 
+@job
 def majority_baseline(spark: SparkSession, source: str) -> DataFrame:
     """Judge a model that always predicts the training year's more frequent class."""
     training, test = F.col(YEAR) == TRAIN_YEAR, F.col(YEAR) == TEST_YEAR
@@ -93,11 +95,13 @@ def majority_baseline(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@job
 def logistic_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score next year's pupils with a penalised logistic model."""
     return next_year_scores(Sources(spark, source), Logistic())
 
 
+@job
 def random_forest_scores(
     spark: SparkSession, source: str, learner: RandomForest = FOREST
 ) -> DataFrame:
@@ -105,6 +109,7 @@ def random_forest_scores(
     return next_year_scores(Sources(spark, source), learner)
 
 
+@job
 def boosted_tree_scores(
     spark: SparkSession,
     source: str,
@@ -118,6 +123,7 @@ def boosted_tree_scores(
     return workspace.write_table(PREDICTIONS_ARTIFACT, predictions)
 
 
+@job
 def saved_model_rescoring(
     spark: SparkSession,
     source: str,
@@ -133,6 +139,7 @@ def saved_model_rescoring(
     return scored.select(PUPIL, YEAR, LABEL, "prob_fitted", "prob_loaded")
 
 
+@job
 def out_of_time_evaluation(
     spark: SparkSession, source: str, learner: Learner = CHOSEN_MODEL
 ) -> DataFrame:

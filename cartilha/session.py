@@ -68,7 +68,9 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], width: int = 8) -> list[T]:
+def run_together(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], width: int = 8
+) -> list[T]:
     """Run independent Spark actions ``width`` at a time and return their results in order.
 
     The actions inherit the caller's job group and tags, so cancelling the caller cancels them.

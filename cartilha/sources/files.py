@@ -20,8 +20,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def list_documents(spark: SparkSession, folder: str) -> list[str]:
     """The paths of the documents in a folder, in name order."""
-    system, pattern = _locate(spark, f"{folder}/*.json")
-    return sorted(status.getPath().toString() for status in system.globStatus(pattern) or ())
+    system, location = _locate(spark, folder)
+    listing = system.listStatus(location) if system.exists(location) else ()
+    paths = (status.getPath().toString() for status in listing)
+    return sorted(path for path in paths if path.endswith(".json"))
 
 
 def write_document(spark: SparkSession, path: str, content: Any) -> None:

@@ -10,6 +10,7 @@ from cartilha.models.learners import Logistic
 from cartilha.operators.joins import attach_per_key
 from cartilha.plans.build.context import UNIT, MunicipalContext
 from cartilha.plans.build.features import Features, in_year, measured, was_present
+from cartilha.registry import job
 from cartilha.sources.schemas import ENRICHED_PUPILS, PUPIL_RISKS
 from cartilha.sources.tables import Sources
 from cartilha.sources.workspace import Workspace
@@ -18,6 +19,7 @@ from cartilha.streaming.sinks import append_stream, upsert_stream
 SCORING_MODEL_ARTIFACT = "scoring_model"
 
 
+@job
 def stream_municipal_rates(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -39,6 +41,7 @@ def stream_municipal_rates(
     return upsert_stream(running, Workspace(spark, output_dir), "municipal_rates", UNIT)
 
 
+@job
 def stream_context_enrichment(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -57,6 +60,7 @@ def stream_context_enrichment(
     )
 
 
+@job
 def stream_pupil_scoring(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -11,11 +11,13 @@ from cartilha.operators.metrics import CUTOFF
 from cartilha.operators.quantiles import median
 from cartilha.operators.risk import finish_risk, risk_sums
 from cartilha.plans.act.risk import OBSERVED_RATE, PUBLISHED_NAMES, RISK, is_supported
+from cartilha.registry import job
 from cartilha.sources.tables import Sources
 from cartilha.sources.workspace import Workspace
 from cartilha.streaming.sinks import upsert_stream
 
 
+@job
 def stream_municipal_risk(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -51,6 +53,7 @@ def stream_municipal_risk(
     )
 
 
+@job
 def stream_daily_score_monitor(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -10,20 +10,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def ship_with_tasks(kernel: Callable) -> None:
+    """Let a function travel with the tasks that call it.
+
+    Executors then need NumPy and Arrow, but no copy of this package.
+    """
+    for module in (__name__, kernel.__module__):
+        cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
+def as_matrix(arrays: pa.Array) -> np.ndarray:
+    """A column of equally long arrays as a matrix with one row each."""
+    return arrays.flatten().to_numpy().reshape(len(arrays), -1)
+
+
 def map_matrix(
     vectors: Column | str, kernel: Callable[[np.ndarray, list], np.ndarray], shared: Broadcast
 ) -> Column:
-    """Apply ``kernel(matrix, shared.value)`` to batches of equally long arrays of doubles.
-
-    The kernel returns one row of doubles per input row. It travels with the task, so executors
-    need NumPy and Arrow but no copy of this package.
-    """
-    cloudpickle.register_pickle_by_value(sys.modules[kernel.__module__])
+    """Apply ``kernel(matrix, shared.value)``, which gives a row of doubles for each input row."""
+    ship_with_tasks(kernel)
 
     @F.arrow_udf("array<double>")
     def apply_kernel(batch: pa.Array) -> pa.Array:
-        matrix = batch.flatten().to_numpy().reshape(len(batch), -1)
-        result = kernel(matrix, shared.value)
+        result = kernel(as_matrix(batch), shared.value)
         offsets = np.arange(len(batch) + 1, dtype=np.int32) * result.shape[1]
         return pa.ListArray.from_arrays(offsets, result.ravel())
 

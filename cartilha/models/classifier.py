@@ -10,7 +10,6 @@ from cartilha.models.encoding import Encoding
 from cartilha.models.learners import Learner
 from cartilha.models.stages import PROBABILITY, Encode
 from cartilha.models.training_set import TrainingSet
-from cartilha.operators.joins import attach_per_combination
 from cartilha.sources import files
 from cartilha.spec import FeatureSpec
 
@@ -45,6 +44,7 @@ class Classifier:
     def save(self, path: str) -> None:
         """Save preprocessing and model as one, in place of an earlier save."""
         writer = self.model.write().overwrite()
+        files.require_replaceable(writer.sparkSession, path, markers=["metadata", "stages"])
         writer.save(path)
         columns = {"features": self.features, "design": self.encoding.names}
         files.write_document(writer.sparkSession, f"{path}/{_COLUMNS_DOCUMENT}", columns)
@@ -65,11 +65,7 @@ class Classifier:
         return next((stage for stage in stages if isinstance(stage, GBTClassificationModel)), None)
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the probability of the positive class, worked out once for all equal rows."""
-        return attach_per_combination(rows, self.features, lambda df: self.score_each(df, output))
-
-    def score_each(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the probability row by row, without a shuffle: for rows that rarely repeat."""
+        """Add the probability of the positive class. Score a tally to do equal rows only once."""
         return _keep_probability(self.model, rows, output)
 
     def score_designs(self, designs: DataFrame, output: str) -> DataFrame:

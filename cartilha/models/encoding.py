@@ -1,6 +1,6 @@
 """Imputation, scaling and indicator columns, learned from training rows and applied to any."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -60,42 +60,30 @@ class Encoding:
         centre, scale = self.scaling[feature]
         return (filled - centre) / scale
 
+    def indicator_places(self) -> dict[str, dict[str | None, int]]:
+        """For each categorical feature and value, its place among all the indicators."""
+        places, start = {}, 0
+        for name, values in self.categories.items():
+            places[name] = {value: place for place, value in enumerate(values, start)}
+            start += len(values)
+        return places
+
     def indicator_index(self, feature: str) -> Column:
         """Which of all the indicators a categorical feature sets. Null for an unseen value."""
-        places = self._indicator_places()[feature]
+        places = self.indicator_places()[feature]
         null_place = places.pop(None, None)
         value = F.col(feature)
         return F.when(value.isNull(), null_place).otherwise(decode(value, places)).cast("int")
 
-    def codes(self) -> dict[str, Column]:
-        """One non-null double per feature, which settles all of that feature's entries."""
-        numbers = {name: self.number(name) for name in self.medians}
-        return numbers | {
-            name: F.coalesce(self.indicator_index(name), F.lit(-1.0)) for name in self.categories
-        }
-
-    def design(self, codes: Mapping[str, Column]) -> Column:
-        """The design vector, as an array of doubles, from the features' ``codes``."""
-        indicators = (
-            (codes[name] == place).cast("double")
-            for name, places in self._indicator_places().items()
-            for place in places.values()
-        )
-        return F.array(*(codes[name] for name in self.medians), *indicators).cast("array<double>")
-
     def encode(self, df: DataFrame, output: str) -> DataFrame:
-        """Add the design vector as ``output``."""
-        codes = self.codes()
-        coded = df.withColumns({f"_code_{name}": code for name, code in codes.items()})
-        design = self.design({name: F.col(f"_code_{name}") for name in codes})
-        return coded.select(*df.columns, design.alias(output))
-
-    def _indicator_places(self) -> dict[str, dict[str | None, int]]:
-        places, start = {}, 0
-        for name, values in self.categories.items():
-            places[name] = {value: place for place, value in enumerate(values, start)}
-            start += len(values)
-        return places
+        """Add the design vector, an array of doubles, as ``output``."""
+        set_places = F.array(*map(self.indicator_index, self.categories)).cast("array<int>")
+        indicators = F.transform(
+            F.array_repeat(F.lit(0.0), len(self.indicator_names)),
+            lambda zero, place: F.when(F.array_contains("_set_places", place), 1.0).otherwise(zero),
+        )
+        design = F.concat(F.array(*map(self.number, self.medians)), indicators)
+        return df.withColumn("_set_places", set_places).select(*df.columns, design.alias(output))
 
 
 def _learn_scaling(

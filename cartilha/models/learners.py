@@ -174,6 +174,10 @@ class SparkClassifier(Learner):
 
     estimator: Estimator
 
+    def __repr__(self) -> str:
+        settings = {param.name: value for param, value in self.estimator.extractParamMap().items()}
+        return f"{type(self.estimator).__name__}({sorted(settings.items())})"
+
     def fit(self, training: TrainingSet) -> list[Transformer]:
         training.require_both_classes()
         rows = repeat_rows(split_classes(training.designs), "rows")

@@ -5,9 +5,9 @@ from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import Row, SparkSession
 
+from cartilha.models.classifier import Classifier
 from cartilha.session import fresh_folder
 
 # MLlib's boosted trees add up to half the log-odds.
@@ -29,8 +29,11 @@ class Leaf(NamedTuple):
     conditions: dict[int, Condition]
 
 
-def read_leaves(spark: SparkSession, model: GBTClassificationModel) -> list[list[Leaf]]:
+def read_leaves(spark: SparkSession, classifier: Classifier) -> list[list[Leaf]]:
     """The leaves of each tree. Their number follows from the settings, not from the data."""
+    model = classifier.boosted_trees
+    if model is None:
+        raise TypeError("Only boosted trees can be explained")
     # MLlib shows the nodes and their training counts only in its saved form.
     path = fresh_folder(spark, "trees")
     model.save(path)
@@ -67,11 +70,10 @@ def _descend(
         yield from _descend(nodes, child, conditions | {node.column: narrowed}, weight)
 
 
-def split_thresholds(trees: list[list[Leaf]]) -> dict[int, list[float]]:
-    """The ascending thresholds at which any tree splits each design column."""
+def split_thresholds(leaves: list[Leaf]) -> dict[int, list[float]]:
+    """The ascending thresholds at which each design column is split on the way to any leaf."""
     found = defaultdict(set)
-    for leaves in trees:
-        for leaf in leaves:
-            for column, condition in leaf.conditions.items():
-                found[column].update(filter(math.isfinite, (condition.low, condition.high)))
+    for leaf in leaves:
+        for column, condition in leaf.conditions.items():
+            found[column].update(filter(math.isfinite, (condition.low, condition.high)))
     return {column: sorted(thresholds) for column, thresholds in found.items()}

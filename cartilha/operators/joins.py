@@ -6,10 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartilha.functions.hashing import fingerprint
 from cartilha.functions.numbers import total
-from cartilha.functions.records import named
-from cartilha.session import checkpoint
+from cartilha.session import checkpoint, shuffle_partitions
 
 BROADCAST_SETTING = "spark.cartilha.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -20,10 +18,11 @@ _WORD_BYTES = 8
 
 
 class Lookup:
-    """A table with at most one row per key, stored and measured once for use in left joins.
+    """A table with at most one row per key, stored and measured once for use in joins.
 
     Such tables grow with the data. One that measures up to ``spark.cartilha.broadcastBytes`` is
     broadcast. A larger one is joined by a shuffle in which frequent keys are split over tasks.
+    Null is a key like any other, as it is in ``groupBy``.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
@@ -33,25 +32,33 @@ class Lookup:
         self.broadcastable = self.table.agg(total(_row_bytes(table.schema))).first()[0] <= limit
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """``rows`` followed by the table's columns. A null key matches nothing."""
+        """``rows`` followed by the table's other columns. ``how`` is any kind of left join."""
         if self.broadcastable:
-            joined = rows.join(F.broadcast(self.table), self.keys, how)
-        else:
-            joined = self._salted_join(rows, how)
-        own = rows.columns
-        return joined.select(*own, *(name for name in joined.columns if name not in own))
+            return null_safe_join(rows, self.table, self.keys, how, "broadcast")
 
-    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
         hot = _hot_keys(rows, self.keys)
+        slices = F.coalesce("_slices", F.lit(1))
+
+        def salted(df: DataFrame, salt: Column) -> DataFrame:
+            sliced = null_safe_join(df, hot, self.keys, "left", "broadcast")
+            return sliced.withColumn("_salt", salt).drop("_slices")
+
         # The partition id separates even exact copies. Unlike a random salt, it does not depend
         # on row order, so a task that is run again sends every row to the same place.
-        spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
-        salted = _with_slices(rows, hot, self.keys).withColumn("_salt", F.pmod(spread, "_slices"))
-        repeated = _with_slices(self.table, hot, self.keys).withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-        )
-        joined = salted.drop("_slices").join(repeated.drop("_slices"), [*self.keys, "_salt"], how)
-        return joined.drop("_salt")
+        one_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), slices)
+        every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+        left, right = salted(rows, one_slice), salted(self.table, every_slice)
+        return null_safe_join(left, right, [*self.keys, "_salt"], how, "merge").drop("_salt")
+
+
+def null_safe_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, strategy: str
+) -> DataFrame:
+    """Join on keys of which null matches null, by the strategy of a Spark join hint."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    joined = left.join(right.withColumnsRenamed(renamed).hint(strategy), same_key, how)
+    return joined.drop(*renamed.values())
 
 
 def _row_bytes(schema: T.StructType) -> Column:
@@ -59,11 +66,11 @@ def _row_bytes(schema: T.StructType) -> Column:
     for field in schema:
         kind = field.dataType
         if isinstance(kind, T.StringType | T.BinaryType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+            size += F.zeroifnull(F.octet_length(field.name))
         elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
-            size += F.coalesce(F.array_size(field.name), F.lit(0)) * _WORD_BYTES
+            size += F.zeroifnull(F.array_size(field.name)) * _WORD_BYTES
         elif not isinstance(kind, T.AtomicType):
-            size += F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0)) * _WORD_BYTES
+            size += F.zeroifnull(F.octet_length(F.to_json(field.name))) * _WORD_BYTES
     return size
 
 
@@ -72,23 +79,11 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     There are fewer of them than there are slices, so they can always be broadcast.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    slice_rows = max(1, rows.count() / (partitions * _SLICES_PER_PARTITION))
-    return checkpoint(
-        sizes.where(F.col("_rows") > slice_rows).select(
-            *(F.col(key).alias(f"_hot_{key}") for key in keys),
-            F.ceil(F.col("_rows") / slice_rows).alias("_slices"),
-        )
-    )
-
-
-def _with_slices(df: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # Null keys match nothing in the end, but they can be the most frequent of all.
-    same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
-    return df.join(F.broadcast(hot), same_key, "left").select(
-        *df.columns, F.coalesce("_slices", F.lit(1)).alias("_slices")
-    )
+    sizes = checkpoint(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
+    slices = shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION
+    slice_rows = max(1, sizes.agg(total("_rows")).first()[0] / slices)
+    needed = F.ceil(F.col("_rows") / slice_rows)
+    return sizes.where(needed > 1).select(*keys, needed.alias("_slices"))
 
 
 def attach_per_key(
@@ -101,27 +96,6 @@ def attach_per_key(
     return Lookup(describe(rows.select(*keys).distinct()), keys).attach(rows)
 
 
-def attach_per_combination(
-    rows: DataFrame, columns: Sequence[str], compute: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Run a costly ``compute`` once per combination of values, nulls included, for all rows."""
-    key = dict(zip(("_print_high", "_print_low"), fingerprint(columns), strict=True))
-    computed = compute(spread(rows.select(*columns).distinct(), columns))
-    added = [name for name in computed.columns if name not in columns]
-    results = Lookup(computed.select(*named(key), *added), list(key))
-    return results.attach(rows.withColumns(key)).drop(*key)
-
-
-def spread(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """Share distinct rows among all cores ahead of work that costs far more than their size.
-
-    Adaptive execution sizes partitions by bytes, and would leave such work to a few tasks.
-    """
-    spark = df.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(partitions, spark.sparkContext.defaultParallelism), *keys)
-
-
 def group_sizes(
     rows: DataFrame, keys: Sequence[str], name: str, frequency: Column | None = None
 ) -> Lookup:

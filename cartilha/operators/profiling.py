@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 from cartilha.functions.numbers import total
 from cartilha.functions.records import records
 from cartilha.operators.ordering import running_totals
+from cartilha.operators.reshape import melt
 from cartilha.session import checkpoint, small_frame
 
-# A relative standard error of 0.8% for distinct counts, and a rank error of 0.02% for medians.
-_DISTINCT_SKETCH_BITS = 14
-_MEDIAN_SKETCH_ACCURACY = 5_000
-
 
 def profile_columns(
     df: DataFrame, columns: Sequence[str], frequency: Column | None = None
@@ -59,27 +56,33 @@ def profile_columns(
     )
 
 
-def sketch_columns(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per group and numeric column: count, range, and an estimated distinct count and median.
+def summarise_numbers(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str], frequency: Column
+) -> DataFrame:
+    """Per group and numeric ``feature``: its non-null rows, distinct values, range and median.
 
-    It takes one scan, and shuffles only sketches of a fixed size.
+    Each row of ``df`` stands for ``frequency`` rows. Only the distinct values are shuffled.
     """
-
-    def figures(name: str) -> dict[str, object]:
-        value = F.col(name).cast("double")
-        identity = F.when(F.isnotnull(name), F.xxhash64(name))
-        distinct = F.hll_sketch_agg(identity, _DISTINCT_SKETCH_BITS)
-        return {
-            "feature": name,
-            "value_rows": F.count(name),
-            "approx_distinct": F.hll_sketch_estimate(distinct),
-            "minimum": F.min(value),
-            "approx_median": F.percentile_approx(value, 0.5, _MEDIAN_SKETCH_ACCURACY),
-            "maximum": F.max(value),
-        }
-
-    sketched = df.groupBy(*by).agg(records(map(figures, columns)).alias("_figures"))
-    return sketched.select(*by, F.inline("_figures"))
+    keys, value = [*by, "feature"], F.col("value")
+    counts = (
+        melt(df.withColumn("_frequency", frequency), columns, keep=[*by, "_frequency"])
+        .groupBy(*keys, "value")
+        .agg(total("_frequency", where=value.isNotNull()).alias("_rows"))
+    )
+    through, everything = F.col("_through"), F.col("_through_total")
+    lower_middle = F.min(F.when(2 * through >= everything, value))
+    upper_middle = F.min(F.when(2 * through > everything, value))
+    return (
+        running_totals(counts, ["value"], {"_through": F.col("_rows")}, keys)
+        .groupBy(*keys)
+        .agg(
+            F.sum("_rows").alias("value_rows"),
+            F.count(value).alias("distinct_values"),
+            F.min(value).alias("minimum"),
+            ((lower_middle + upper_middle) / 2).alias("median"),
+            F.max(value).alias("maximum"),
+        )
+    )
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:

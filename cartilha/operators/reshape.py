@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.numbers import nan_to_null
 from cartilha.functions.records import records
-from cartilha.session import checkpoint
+from cartilha.session import checkpoint, shuffle_partitions
 
 POSITIVES = "positives"
 NEGATIVES = "negatives"
@@ -61,6 +61,16 @@ def split_classes(tallies: DataFrame) -> DataFrame:
     )
 
 
+def spread(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Share rows among all cores, by ``keys``, ahead of work that costs far more than their size.
+
+    Adaptive execution sizes partitions by bytes, and would leave such work to a few tasks.
+    """
+    spark = df.sparkSession
+    partitions = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return df.repartition(partitions, *keys)
+
+
 def repeat_rows(df: DataFrame, count: str) -> DataFrame:
     """Each row ``count`` times, with a ``copy`` number from 0.
 
@@ -71,9 +81,7 @@ def repeat_rows(df: DataFrame, count: str) -> DataFrame:
         "_first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_RUN)))
     )
     copies = F.sequence("_first", F.least(F.col("_first") + (_COPIES_PER_RUN - 1), last))
-    return (
-        runs.repartition(*runs.columns).withColumn("copy", F.explode(copies)).drop("_first", count)
-    )
+    return spread(runs, runs.columns).withColumn("copy", F.explode(copies)).drop("_first", count)
 
 
 def copy_run() -> Column:

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 from cartilha.functions.codes import decode
 from cartilha.functions.hashing import uniform
 from cartilha.functions.matrices import map_matrix
-from cartilha.operators.joins import spread
+from cartilha.operators.reshape import spread
 
 PANEL_POINTS = 8_192
 MAX_GROUPS = 64
 
+_BLOCK_POINTS = 16
+_RELATIVE_NOISE = 1e-14
+
 
 def silhouettes(
     df: DataFrame, key: str, point: str, group: str, seed: int, panel_points: int = PANEL_POINTS
@@ -44,8 +47,14 @@ def silhouettes(
 def _mean_distances(points: np.ndarray, panels: list[np.ndarray]) -> np.ndarray:
     means = np.empty((len(points), len(panels)))
     for index, panel in enumerate(panels):
-        by_dimension = np.ascontiguousarray(panel.T)
-        for row, point in enumerate(points):
-            offsets = by_dimension - point[:, None]
-            means[row, index] = np.sqrt(np.einsum("ij,ij->j", offsets, offsets)).mean()
+        panel_squares = np.square(panel).sum(axis=1)
+        for start in range(0, len(points), _BLOCK_POINTS):
+            block = points[start : start + _BLOCK_POINTS]
+            block_squares = np.square(block).sum(axis=1, keepdims=True)
+            squares = (-2 * block) @ panel.T
+            squares += panel_squares
+            squares += block_squares
+            # Between equal points, this expansion leaves floating-point error in place of 0.
+            squares[squares < _RELATIVE_NOISE * block_squares] = 0
+            means[start : start + _BLOCK_POINTS, index] = np.sqrt(squares).mean(axis=1)
     return means

@@ -5,7 +5,7 @@ outcome comes from earlier: output from the year before, the education index fro
 edition, and the development atlas from the last full census.
 """
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,17 +105,14 @@ class MunicipalContext:
 
     @classmethod
     def read(cls, sources: Sources) -> "MunicipalContext":
-        return cls(
-            census_shares(sources["school_census"]),
-            sources["population"],
-            sources["gdp"],
-            sources["development_atlas"],
-            public_primary_index(sources["education_index"]),
+        census, population, gdp, atlas, index = sources.several(
+            "school_census", "population", "gdp", "development_atlas", "education_index"
         )
+        return cls(census_shares(census), population, gdp, atlas, public_primary_index(index))
 
     def at_rest(self) -> "MunicipalContext":
-        """A stored copy, for jobs that consult the context again with every delivery."""
-        return MunicipalContext(*(checkpoint(getattr(self, part.name)) for part in fields(self)))
+        """With the census rolled up once, for jobs that need the context for every delivery."""
+        return replace(self, census=checkpoint(self.census))
 
     def describe(self, units: DataFrame) -> DataFrame:
         """Add all context features to a table with one row per year and municipality."""

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartilha.plans.build.features import Features
+from cartilha.plans.build.features import FeatureBuilder
 from cartilha.plans.build.published import latest_targets
 from cartilha.registry import job
 from cartilha.session import run_together, small_frame
@@ -19,7 +19,7 @@ def export_analysis_tables(
     """Export five tables as plain Parquet under ``exports``, and list them as they read back."""
     sources, workspace = Sources(spark, source), Workspace(spark, output_dir)
     tables = {
-        "feature_table": Features(sources).rows,
+        "feature_table": FeatureBuilder(sources).table(),
         "indicator_history": sources["indicator_history"],
         "target_results": sources["target_results"],
         "municipalities": sources["municipalities"],

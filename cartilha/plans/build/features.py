@@ -1,7 +1,8 @@
 """The pupil feature table, free of anything that gives the label away."""
 
 import logging
-from functools import cached_property
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from cartilha.domain import (
 )
 from cartilha.functions.codes import decode, decode_prefix
 from cartilha.operators.joins import Lookup, attach_per_key, group_sizes
-from cartilha.operators.reshape import tally, tally_size
+from cartilha.operators.reshape import spread, tally, tally_size
 from cartilha.plans.build.context import (
     UNIT,
     MunicipalContext,
@@ -29,7 +30,7 @@ from cartilha.plans.build.context import (
     with_prior_index,
 )
 from cartilha.registry import job
-from cartilha.session import checkpoint
+from cartilha.session import checkpoint, run_together
 from cartilha.sources.schemas import FEATURE_TABLE
 from cartilha.sources.tables import Sources
 from cartilha.sources.workspace import Workspace
@@ -38,6 +39,8 @@ log = logging.getLogger(__name__)
 
 FEATURES_ARTIFACT = "feature_table"
 SCHOOL_YEAR = (YEAR, SCHOOL)
+# Pupils who agree in these columns share all their features.
+PEER_GROUP = LITERACY.keys + LITERACY.categorical
 
 
 def was_present() -> Column:
@@ -67,47 +70,82 @@ def measured_pupils(spark: SparkSession, source: str) -> DataFrame:
     return measured(Sources(spark, source)["pupils"])
 
 
+@dataclass(frozen=True)
 class Features:
-    """The feature table, worked out from the sources as pupil rows or as a tally.
+    """The feature table without its repetition.
 
-    One scan reduces the pupils to counts per school. School sizes and municipal context derive
-    from those counts, so a job that needs only the tally never joins or widens a pupil row.
+    ``tallies`` has one row per peer group, with all features and its class counts, and is some
+    thirty times shorter than ``pupils``, which holds only the narrow records. Models are fitted
+    and applied on the former, and only their results are joined to the latter.
     """
 
-    def __init__(self, sources: Sources):
-        self._pupils = measured(sources["pupils"])
-        self._context = MunicipalContext.read(sources)
+    pupils: DataFrame
+    tallies: DataFrame
+
+    @classmethod
+    def from_sources(cls, sources: Sources) -> "Features":
+        return FeatureBuilder(sources).features()
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "Features":
+        tallies = checkpoint(tally(table, PEER_GROUP + LITERACY.numeric, LABEL))
+        return cls(table.drop(*LITERACY.numeric), tallies)
 
-    @cached_property
-    def rows(self) -> DataFrame:
-        """One row per measured pupil."""
-        return self.attach(self._pupils).select(*FEATURE_TABLE.names)
+    def in_year(self, *years: int) -> "Features":
+        return Features(in_year(self.pupils, *years), in_year(self.tallies, *years))
 
-    @cached_property
-    def tallies(self) -> DataFrame:
-        """One row per school, year and combination of features, with its class counts."""
-        return self.attach(self._counts)
+    def per_group(self, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Let a costly ``compute`` add columns to the tallies, on all cores."""
+        return compute(spread(self.tallies, PEER_GROUP))
 
-    def attach(self, pupils: DataFrame) -> DataFrame:
-        """Add school size and context, as the whole sources have them, to measured pupils."""
-        return self._municipal_context.attach(self._school_sizes.attach(pupils))
+    def hand_down(self, computed: DataFrame) -> DataFrame:
+        """Every pupil's record, with the columns that ``computed`` adds to the group's tally."""
+        added = [name for name in computed.columns if name not in self.tallies.columns]
+        return Lookup(computed.select(*PEER_GROUP, *added), PEER_GROUP).attach(self.pupils)
 
-    @cached_property
-    def _counts(self) -> DataFrame:
-        return checkpoint(tally(self._pupils, LITERACY.keys + LITERACY.categorical, LABEL))
 
-    @cached_property
-    def _school_sizes(self) -> Lookup:
-        return group_sizes(self._counts, SCHOOL_YEAR, SCHOOL_SIZE, tally_size())
+class FeatureBuilder:
+    """School sizes and municipal context, as the sources have them.
 
-    @cached_property
-    def _municipal_context(self) -> Lookup:
-        return Lookup(self._context.describe(self._counts.select(*UNIT).distinct()), UNIT)
+    One scan reduces the pupils to counts per peer group, and both derive from those counts.
+    """
+
+    def __init__(self, sources: Sources):
+        self._pupils = measured(sources["pupils"])
+        self._counts, context = run_together(
+            sources.spark,
+            [
+                lambda: checkpoint(tally(self._pupils, PEER_GROUP, LABEL)),
+                lambda: MunicipalContext.read(sources),
+            ],
+        )
+        self._school_sizes, self._context = run_together(
+            sources.spark,
+            [
+                lambda: group_sizes(self._counts, SCHOOL_YEAR, SCHOOL_SIZE, tally_size()),
+                lambda: Lookup(context.describe(self._counts.select(*UNIT).distinct()), UNIT),
+            ],
+        )
+
+    def table(self) -> DataFrame:
+        """One wide row per measured pupil."""
+        return self._attach(self._pupils).select(*FEATURE_TABLE.names)
+
+    def features(self) -> Features:
+        return Features(self._pupils, self._attach(self._counts))
+
+    def features_of(self, pupils: DataFrame) -> Features:
+        """The features of some of the measured pupils, such as those of one delivery."""
+        return Features(pupils, self._attach(tally(pupils, PEER_GROUP, LABEL)))
+
+    def _attach(self, pupils: DataFrame) -> DataFrame:
+        return self._context.attach(self._school_sizes.attach(pupils))
 
 
 def store_features(sources: Sources, workspace: Workspace) -> DataFrame:
     """Create or replace the stored table, and prove that no join lost or multiplied a pupil."""
-    stored = workspace.write_table(FEATURES_ARTIFACT, Features(sources).rows, partition_by=[YEAR])
+    table = FeatureBuilder(sources).table()
+    stored = workspace.write_table(FEATURES_ARTIFACT, table, partition_by=[YEAR])
     written, present = stored.count(), measured(sources["pupils"]).count()
     if written != present:
         raise RuntimeError(f"The feature table has {written} rows for {present} measured pupils")

@@ -7,12 +7,12 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.domain import PUPIL, SCHOOL, SCHOOL_SIZE, YEAR
-from cartilha.operators.joins import attach_per_key, group_sizes
-from cartilha.operators.reshape import repeat_rows
+from cartilha.domain import MUNICIPALITY, PUPIL, SCHOOL, SCHOOL_SIZE
+from cartilha.operators.joins import Lookup, group_sizes
 from cartilha.plans.build.context import UNIT, MunicipalContext
 from cartilha.plans.build.features import SCHOOL_YEAR, measured
 from cartilha.registry import job
+from cartilha.session import checkpoint, run_together
 from cartilha.sources.mergeable import MergeableTable
 from cartilha.sources.schemas import FEATURE_TABLE
 from cartilha.sources.tables import Sources
@@ -24,18 +24,13 @@ LOAD_CUTOFFS = (datetime(2024, 12, 1, tzinfo=UTC), datetime(2025, 3, 1, tzinfo=U
 class IncrementalFeatures:
     """A feature table that grows by loads, in any order, and always equals a full build.
 
-    All rows of a school and year share a bucket, so a load can correct the school sizes it
-    changes without reading the rest of the table. Rows without a school are spread by their id.
+    A load adds its own rows, and rewrites only the files that hold a school whose size it changes.
     """
 
     def __init__(self, workspace: Workspace, context: MunicipalContext):
         self._context = context
-        self.table = MergeableTable(
-            workspace.spark,
-            workspace.path("incremental_feature_table"),
-            FEATURE_TABLE,
-            placement=[YEAR, F.coalesce(SCHOOL, F.col(PUPIL).cast("string"))],
-        )
+        path = workspace.path("incremental_feature_table")
+        self.table = MergeableTable(workspace.spark, path, FEATURE_TABLE)
 
     def merge(self, load: DataFrame) -> None:
         """Add the measured pupils of a load of raw records.
@@ -43,19 +38,30 @@ class IncrementalFeatures:
         Records whose id is already stored are passed over, so a load can safely be applied
         again. Copies of a record have one time of receipt, and so always arrive together.
         """
-        pupils = measured(load).drop("recebido_em")
-        records = pupils.groupBy(*pupils.columns).agg(F.count("*").alias("_copies"))
-        stored_ids = self.table.read_near(pupils).select(PUPIL).distinct()
-        self.table.merge(records.join(stored_ids, PUPIL, "left_anti"), self._combine)
-
-    def _combine(self, stored: DataFrame, records: DataFrame) -> DataFrame:
-        arrived = repeat_rows(records, "_copies").drop("copy")
-        schools = stored.select(*SCHOOL_YEAR, F.lit(1).alias("_copies")).unionByName(
-            records.select(*SCHOOL_YEAR, "_copies")
+        stored, pupils = self.table.read(), measured(load)
+        known = pupils.select(PUPIL).distinct().join(stored.select(PUPIL).distinct(), PUPIL, "semi")
+        arrived = Lookup(known, [PUPIL]).attach(pupils, "left_anti")
+        counts = checkpoint(arrived.groupBy(*UNIT, SCHOOL).agg(F.count("*").alias(SCHOOL_SIZE)))
+        if counts.isEmpty():
+            return
+
+        grown = counts.select(*SCHOOL_YEAR).distinct()
+        stored_sizes = stored.select(*SCHOOL_YEAR, SCHOOL_SIZE).distinct()
+        parts = stored_sizes.join(grown, list(SCHOOL_YEAR)).unionByName(counts.drop(MUNICIPALITY))
+        sizes, context = run_together(
+            load.sparkSession,
+            [
+                lambda: group_sizes(parts, SCHOOL_YEAR, "_new_size", F.col(SCHOOL_SIZE)),
+                lambda: Lookup(self._context.describe(counts.select(*UNIT).distinct()), UNIT),
+            ],
         )
-        sizes = group_sizes(schools, SCHOOL_YEAR, SCHOOL_SIZE, F.col("_copies"))
-        described = attach_per_key(arrived, UNIT, self._context.describe)
-        return sizes.attach(stored.drop(SCHOOL_SIZE).unionByName(described))
+
+        def add_and_resize(touched: DataFrame) -> DataFrame:
+            earlier, added = sizes.attach(touched), context.attach(sizes.attach(arrived))
+            rows = earlier.unionByName(added, allowMissingColumns=True)
+            return rows.withColumn(SCHOOL_SIZE, F.coalesce("_new_size", SCHOOL_SIZE))
+
+        self.table.merge(sizes.table.select(*SCHOOL_YEAR), add_and_resize)
 
 
 def split_into_loads(pupils: DataFrame, cutoffs: Sequence[datetime]) -> list[DataFrame]:

@@ -14,10 +14,11 @@ from cartilha.domain import (
     WEIGHT,
     YEAR,
 )
-from cartilha.operators.profiling import profile_columns, sketch_columns, value_counts
+from cartilha.operators.profiling import profile_columns, summarise_numbers, value_counts
 from cartilha.operators.reshape import tally_size, union_all
-from cartilha.plans.build.features import Features, measured, measured_pupils
+from cartilha.plans.build.features import Features, measured_pupils
 from cartilha.registry import job
+from cartilha.session import checkpoint
 from cartilha.sources.tables import Sources
 
 SCHOOL_COLUMNS = (*LITERACY.keys, *LITERACY.categorical, SCHOOL_SIZE)
@@ -35,18 +36,14 @@ def column_profile(pupils: DataFrame, schools: DataFrame, municipalities: DataFr
 
 
 def state_coverage(pupils: DataFrame) -> DataFrame:
+    schools = checkpoint(pupils.select(YEAR, "sigla_uf", MUNICIPALITY, SCHOOL).distinct())
     reached = F.collect_set("sigla_uf")
     missing = F.array_except(F.lit(sorted(STATES.values())), reached)
-    return (
-        pupils.select(YEAR, "sigla_uf", MUNICIPALITY, SCHOOL)
-        .distinct()
-        .groupBy(YEAR)
-        .agg(
-            F.array_size(reached).cast("bigint").alias("states"),
-            F.count_distinct(MUNICIPALITY).alias("municipalities"),
-            F.count_distinct(SCHOOL).alias("schools"),
-            F.array_join(missing, ",").alias("missing_states"),
-        )
+    return schools.groupBy(YEAR).agg(
+        F.array_size(reached).cast("bigint").alias("states"),
+        F.count_distinct(MUNICIPALITY).alias("municipalities"),
+        F.count_distinct(SCHOOL).alias("schools"),
+        F.array_join(missing, ",").alias("missing_states"),
     )
 
 
@@ -57,15 +54,21 @@ def class_and_network(pupils: DataFrame) -> DataFrame:
 @job
 def feature_column_profile(spark: SparkSession, source: str) -> DataFrame:
     """Profile each column of the feature table: type, nulls and exact number of distinct values."""
-    sources = Sources(spark, source)
-    tallies = Features(sources).tallies
-    return column_profile(measured(sources["pupils"]), tallies, tallies)
+    features = Features.from_sources(Sources(spark, source))
+    return column_profile(features.pupils, features.tallies, features.tallies)
 
 
 @job
 def approx_feature_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Sketch the range, median and distinct values of each numeric feature and year."""
-    return sketch_columns(Features(Sources(spark, source)).rows, LITERACY.numeric, by=[YEAR])
+    """Give the range, median and distinct values of each numeric feature and year, cheaply.
+
+    Estimates would do here. But Spark's sketches would have to see every pupil, and exact
+    figures from the tally cost a fraction of that.
+    """
+    tallies = Features.from_sources(Sources(spark, source)).tallies
+    return summarise_numbers(tallies, LITERACY.numeric, [YEAR], tally_size()).withColumnsRenamed(
+        {"distinct_values": "approx_distinct", "median": "approx_median"}
+    )
 
 
 @job

@@ -7,6 +7,7 @@ from cartilha.domain import (
     CONTEXT_FEATURES,
     LABEL,
     MUNICIPALITY,
+    STATES,
     TEST_YEAR,
     TRAIN_YEAR,
     WEIGHT,
@@ -16,6 +17,7 @@ from cartilha.functions.numbers import band_index, named_band, total, weighted_r
 from cartilha.functions.records import named, records
 from cartilha.operators.context import join_same_period
 from cartilha.operators.correlation import spearman
+from cartilha.operators.ordering import top_rows
 from cartilha.operators.profiling import mean_by_band
 from cartilha.operators.quantiles import quantile_edges
 from cartilha.plans.build.context import UNIT, MunicipalContext, census_shares, with_atlas
@@ -93,6 +95,21 @@ def weighted_literacy_rates(spark: SparkSession, source: str) -> DataFrame:
     return literacy_rates(measured_pupils(spark, source))
 
 
+@job
+def state_literacy_leaderboard(spark: SparkSession, source: str) -> DataFrame:
+    """Rank the states from the lowest weighted literacy rate, against the national rate."""
+    rates = checkpoint(weighted_literacy_rates(spark, source))
+    rate = F.col("weighted_rate")
+    national = rates.where(F.col("dimension") == "all").select(F.max(rate)).scalar()
+    states = rates.where(F.col("dimension") == "sigla_uf").select(
+        F.col("member").alias("sigla_uf"),
+        "alunos",
+        rate,
+        (100 * (rate - national)).alias("points_above_national"),
+    )
+    return top_rows(states, [F.round(rate, 9).asc_nulls_last(), "sigla_uf"], len(STATES))
+
+
 @job
 def municipal_year_summary(spark: SparkSession, source: str) -> DataFrame:
     """Describe each municipality and year by its weighted literacy rate and its context."""

@@ -10,7 +10,7 @@ from cartilha.plans.act.report import publish_decisions
 from cartilha.plans.act.risk import MAP_ARTIFACT, RANKING_ARTIFACT
 from cartilha.plans.act.segments import SEGMENTS_ARTIFACT
 from cartilha.plans.act.targets import SHORTFALLS_ARTIFACT
-from cartilha.plans.build.features import FEATURES_ARTIFACT, in_year, store_features
+from cartilha.plans.build.features import FEATURES_ARTIFACT, Features, store_features
 from cartilha.plans.build.published import latest_targets
 from cartilha.plans.train.scores import (
     CHOSEN_MODEL,
@@ -95,10 +95,10 @@ class FullRun:
         self.workspace.write_table(TARGETS_ARTIFACT, latest_targets(self.sources))
 
     def _train(self) -> None:
-        features = self._read(FEATURES_ARTIFACT)
+        features = Features.from_table(self._read(FEATURES_ARTIFACT))
         classifier = fit_recorded(features, self.learner, reuse=True)
         classifier.save(self.workspace.path(MODEL_ARTIFACT))
-        predictions = predict(classifier, in_year(features, TEST_YEAR))
+        predictions = predict(classifier, features.in_year(TEST_YEAR))
         self.workspace.write_table(PREDICTIONS_ARTIFACT, predictions)
 
     def _act(self) -> None:

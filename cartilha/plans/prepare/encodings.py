@@ -7,7 +7,7 @@ from cartilha.domain import LABEL, LITERACY, PUPIL, TEST_YEAR, TRAIN_YEAR, YEAR
 from cartilha.functions.numbers import total
 from cartilha.models.encoding import Encoding
 from cartilha.operators.reshape import melt, tally_size
-from cartilha.plans.build.features import Features, in_year, measured_pupils
+from cartilha.plans.build.features import FeatureBuilder, Features, in_year, measured_pupils
 from cartilha.registry import job
 from cartilha.session import small_frame
 from cartilha.sources.tables import Sources
@@ -52,9 +52,10 @@ def _filled_test_mean() -> Column:
 @job
 def median_imputation(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Fill numeric gaps with the training year's exact medians, and report what that changed."""
-    features = Features(Sources(spark, source))
+    builder = FeatureBuilder(Sources(spark, source))
+    features = builder.features()
     encoding = _learn(features, scaled=False)
-    filled = _with_numbers(features.rows, encoding)
+    filled = _with_numbers(builder.table(), encoding)
     Workspace(spark, output_dir).write_table("imputed_features", filled)
 
     medians = [(name, encoding.medians.get(name)) for name in LITERACY.numeric]
@@ -76,9 +77,10 @@ def median_imputation(spark: SparkSession, source: str, output_dir: str | None =
 @job
 def standard_scaling(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Standardise numeric features by the training year, and show where the test year lies."""
-    features = Features(Sources(spark, source))
+    builder = FeatureBuilder(Sources(spark, source))
+    features = builder.features()
     encoding = _learn(features, scaled=True)
-    scaled = _with_numbers(features.rows, encoding)
+    scaled = _with_numbers(builder.table(), encoding)
     Workspace(spark, output_dir).write_table("scaled_features", scaled)
 
     learned = [(name, middle, *encoding.scaling[name]) for name, middle in encoding.medians.items()]
@@ -118,8 +120,8 @@ def one_hot_encoding(spark: SparkSession, source: str, output_dir: str | None =
 @job
 def design_matrix(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Turn feature rows into filled, scaled and encoded vectors, and write the entries' names."""
-    features = Features(Sources(spark, source))
+    features = Features.from_sources(Sources(spark, source)).in_year(TRAIN_YEAR, TEST_YEAR)
     encoding = _learn(features, scaled=True, categorical=LITERACY.categorical)
     Workspace(spark, output_dir).write_json("design_names", {"names": encoding.names})
-    encoded = encoding.encode(in_year(features.rows, TRAIN_YEAR, TEST_YEAR), "features")
+    encoded = features.hand_down(encoding.encode(features.tallies, "features"))
     return encoded.select(PUPIL, YEAR, LABEL, "features")

@@ -21,7 +21,7 @@ from cartilha.models.store import FitStore
 from cartilha.models.training_set import TrainingSet
 from cartilha.operators.metrics import METRICS, Mass, metric_panel, plain_and_weighted
 from cartilha.operators.reshape import melt
-from cartilha.plans.build.features import Features, in_year, measured_pupils
+from cartilha.plans.build.features import Features, measured_pupils
 from cartilha.plans.prepare.splits import SPLITS
 from cartilha.registry import job
 from cartilha.sources.tables import Sources
@@ -34,21 +34,31 @@ CHOSEN_MODEL = BoostedTrees()
 FOREST = RandomForest()
 
 
-def fit_recorded(features: DataFrame, learner: Learner, reuse: bool = False) -> Classifier:
-    """Fit on the training year and record the model. With ``reuse``, an identical fit will do."""
-    training = TrainingSet.prepare(in_year(features, TRAIN_YEAR), LITERACY, learner.scaled)
-    return FitStore(features.sparkSession, reuse).classifier(training, learner)
+def fit(features: Features, learner: Learner) -> Classifier:
+    """Fit preprocessing and model on the training year."""
+    return Classifier.fit(features.in_year(TRAIN_YEAR).tallies, LITERACY, learner)
 
 
-def predict(classifier: Classifier, features: DataFrame) -> DataFrame:
-    """The prediction table: each pupil's record with the probability of being literate."""
-    return classifier.score(features, SCORE).select(*RECORD_COLUMNS, SCORE)
+def fit_recorded(features: Features, learner: Learner, reuse: bool = False) -> Classifier:
+    """Like ``fit``, and record the model. With ``reuse``, an identical earlier fit will do."""
+    tallies = features.in_year(TRAIN_YEAR).tallies
+    training = TrainingSet.prepare(tallies, LITERACY, learner.scaled)
+    return FitStore(tallies.sparkSession, reuse).classifier(training, learner)
+
+
+def scored_records(classifier: Classifier, features: Features) -> DataFrame:
+    """Each pupil's whole record with the probability of being literate."""
+    return features.hand_down(features.per_group(lambda groups: classifier.score(groups, SCORE)))
+
+
+def predict(classifier: Classifier, features: Features) -> DataFrame:
+    """The prediction table: keys, weight, label and probability."""
+    return scored_records(classifier, features).select(*RECORD_COLUMNS, SCORE)
 
 
 def next_year_scores(sources: Sources, learner: Learner) -> DataFrame:
-    features = Features(sources)
-    classifier = Classifier.fit(in_year(features.tallies, TRAIN_YEAR), LITERACY, learner)
-    return predict(classifier, in_year(features.rows, TEST_YEAR))
+    features = Features.from_sources(sources)
+    return predict(fit(features, learner), features.in_year(TEST_YEAR))
 
 
 def split_weightings() -> dict[str, Mass]:
@@ -117,10 +127,9 @@ def boosted_tree_scores(
     learner: BoostedTrees = CHOSEN_MODEL,
 ) -> DataFrame:
     """Fit the chosen boosted model and write the prediction table for next year's pupils."""
-    features, workspace = Features(Sources(spark, source)), Workspace(spark, output_dir)
-    classifier = fit_recorded(features.tallies, learner)
-    predictions = predict(classifier, in_year(features.rows, TEST_YEAR))
-    return workspace.write_table(PREDICTIONS_ARTIFACT, predictions)
+    features = Features.from_sources(Sources(spark, source))
+    predictions = predict(fit_recorded(features, learner), features.in_year(TEST_YEAR))
+    return Workspace(spark, output_dir).write_table(PREDICTIONS_ARTIFACT, predictions)
 
 
 @job
@@ -131,12 +140,15 @@ def saved_model_rescoring(
     learner: BoostedTrees = CHOSEN_MODEL,
 ) -> DataFrame:
     """Save a fitted model, load it from its files alone, and score all pupils with both."""
-    features, workspace = Features(Sources(spark, source)), Workspace(spark, output_dir)
-    fitted = Classifier.fit(in_year(features.tallies, TRAIN_YEAR), LITERACY, learner)
-    fitted.save(workspace.path(MODEL_ARTIFACT))
-    loaded = Classifier.load(workspace.path(MODEL_ARTIFACT))
-    scored = loaded.score(fitted.score(features.rows, "prob_fitted"), "prob_loaded")
-    return scored.select(PUPIL, YEAR, LABEL, "prob_fitted", "prob_loaded")
+    features = Features.from_sources(Sources(spark, source))
+    path = Workspace(spark, output_dir).path(MODEL_ARTIFACT)
+    fitted = fit(features, learner)
+    fitted.save(path)
+    loaded = Classifier.load(path)
+    scored = features.per_group(
+        lambda groups: loaded.score(fitted.score(groups, "prob_fitted"), "prob_loaded")
+    )
+    return features.hand_down(scored).select(PUPIL, YEAR, LABEL, "prob_fitted", "prob_loaded")
 
 
 @job
@@ -144,6 +156,5 @@ def out_of_time_evaluation(
     spark: SparkSession, source: str, learner: Learner = CHOSEN_MODEL
 ) -> DataFrame:
     """Put the metrics of the training year and the next side by side, to show overfitting."""
-    features = Features(Sources(spark, source))
-    classifier = fit_recorded(features.tallies, learner)
-    return evaluate_splits(predict(classifier, in_year(features.rows, *SPLITS)))
+    features = Features.from_sources(Sources(spark, source))
+    return evaluate_splits(predict(fit_recorded(features, learner), features.in_year(*SPLITS)))

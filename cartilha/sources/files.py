@@ -1,8 +1,9 @@
-"""Small JSON documents on any file system that Spark can reach."""
+"""Listings and small JSON documents, on any file system that Spark can reach."""
 
 import json
 import posixpath
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -18,12 +19,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_documents(spark: SparkSession, folder: str) -> list[str]:
-    """The paths of the documents in a folder, in name order."""
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, in order. A folder that does not exist has none."""
     system, location = _locate(spark, folder)
     listing = system.listStatus(location) if system.exists(location) else ()
-    paths = (status.getPath().toString() for status in listing)
-    return sorted(path for path in paths if path.endswith(".json"))
+    return sorted(status.getPath().getName() for status in listing)
+
+
+def require_replaceable(spark: SparkSession, folder: str, markers: Sequence[str]) -> None:
+    """Refuse to overwrite anything but an earlier output, which holds one of the ``markers``."""
+    is_output = any(exists(spark, f"{folder}/{marker}") for marker in markers)
+    if not is_output and list_names(spark, folder):
+        raise FileExistsError(f"{folder} holds something other than an earlier output")
 
 
 def write_document(spark: SparkSession, path: str, content: Any) -> None:
@@ -61,10 +68,15 @@ class Journal:
 
     def latest(self) -> Any:
         """The newest document, or None."""
-        entries = list_documents(self.spark, self.folder)
-        return read_document(self.spark, entries[-1]) if entries else None
+        numbers = self._numbers()
+        return read_document(self.spark, self._path(max(numbers))) if numbers else None
 
     def append(self, content: Any) -> None:
-        entries = list_documents(self.spark, self.folder)
-        number = int(posixpath.basename(entries[-1])[:10]) + 1 if entries else 0
-        write_document(self.spark, f"{self.folder}/{number:010d}.json", content)
+        write_document(self.spark, self._path(max(self._numbers(), default=0) + 1), content)
+
+    def _numbers(self) -> list[int]:
+        stems = (name.removesuffix(".json") for name in list_names(self.spark, self.folder))
+        return [int(stem) for stem in stems if stem.isdigit()]
+
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/{number:010d}.json"

@@ -1,92 +1,61 @@
-"""A Parquet table that takes merges by rewriting only the buckets they touch."""
+"""A Parquet table that takes merges by rewriting only the files they touch."""
 
+import posixpath
 import uuid
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cartilha.session import checkpoint
 from cartilha.sources.files import Journal
 
-_BUCKET = "bucket"
-
 
 class MergeableTable:
-    """Rows are hashed into buckets by ``placement``, and a journal names each bucket's folder.
+    """A journal lists the files that make up the table.
 
-    A merge writes new folders first and the journal entry last. One that is interrupted is
+    A merge writes new files first and the journal entry last. One that is interrupted is
     therefore never seen, and readers keep a consistent table while one is under way.
-    Superseded folders stay until the owner's retention rules remove them.
-
-    The number of buckets is fixed by the first merge; it defaults to the session's number of
-    shuffle partitions, which is already sized for the data.
+    Superseded files stay until the owner's retention rules remove them.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        placement: Sequence[Column | str],
-        buckets: int | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._placement = placement
-        self._buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._journal = Journal(spark, f"{path}/journal")
 
     def read(self) -> DataFrame:
-        state = self._state()
-        return self._read(state, state["folders"])
-
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the buckets in which ``rows`` fall."""
-        state = self._state()
-        return self._read(state, self._touched(state, rows))
-
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Replace the buckets in which ``changes`` fall by ``combine(their rows, changes)``.
-
-        ``combine`` may add and alter rows, but must keep every row's placement.
-        """
-        state = self._state()
-        changes = checkpoint(changes)
-        touched = self._touched(state, changes)
-        if not touched:
-            return
-        version = f"data/{uuid.uuid4().hex}"
-        (
-            combine(self._read(state, touched), changes)
-            .select(*self.schema.names, self._bucket(state).alias(_BUCKET))
-            .hint("rebalance", _BUCKET)
-            .write.partitionBy(_BUCKET)
-            .parquet(f"{self.path}/{version}")
-        )
-        state["folders"].update({bucket: f"{version}/{_BUCKET}={bucket}" for bucket in touched})
-        self._journal.append(state)
+        return self._read(self._files())
+
+    def merge(self, keys: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the files that hold any of the distinct ``keys`` by ``rewrite(their rows)``."""
+        files = self._files()
+        located = self._read(files).select(*keys.columns, "_metadata.file_name").distinct()
+        holders = located.join(keys, keys.columns, "left_semi").select("file_name").distinct()
+        names = {row.file_name for row in holders.collect()} if files else set()
+        touched = {file for file in files if posixpath.basename(file) in names}
+
+        folder = f"data/{uuid.uuid4().hex}"
+        rows = rewrite(self._read(touched)).select(*self.schema.names)
+        rows.write.parquet(f"{self.path}/{folder}")
+        parts = map(posixpath.basename, self._read([folder]).inputFiles())
+        self._journal.append(sorted((files - touched) | {f"{folder}/{part}" for part in parts}))
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Store one row per key, in place of the row that key had. Repeating it is harmless."""
-        self.merge(
-            changes, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new)
-        )
+        changes = checkpoint(changes)
 
-    def _state(self) -> dict:
-        return self._journal.latest() or {"buckets": self._buckets, "folders": {}}
+        def replace_rows(stored: DataFrame) -> DataFrame:
+            kept = stored.join(changes, list(keys), "left_anti")
+            return kept.unionByName(changes).hint("rebalance")
 
-    def _bucket(self, state: dict) -> Column:
-        return F.pmod(F.xxhash64(*self._placement), F.lit(state["buckets"]))
+        if not changes.isEmpty():
+            self.merge(changes.select(*keys), replace_rows)
 
-    def _touched(self, state: dict, rows: DataFrame) -> set[str]:
-        return {str(row[0]) for row in rows.select(self._bucket(state)).distinct().collect()}
+    def _files(self) -> set[str]:
+        return set(self._journal.latest() or ())
 
-    def _read(self, state: dict, buckets: Collection[str]) -> DataFrame:
-        folders = [folder for bucket, folder in state["folders"].items() if bucket in buckets]
-        paths = [f"{self.path}/{folder}" for folder in folders]
+    def _read(self, files: Collection[str]) -> DataFrame:
+        paths = sorted(f"{self.path}/{file}" for file in files)
         return self.spark.read.schema(self.schema).parquet(*paths)

@@ -1,11 +1,13 @@
 """Tables read against their declared schema, so that a drifted source stops a job at once."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cartilha.session import run_together
 from cartilha.sources.schemas import INPUTS
 
 CATALOG_PREFIX = "catalog:"
@@ -44,8 +46,9 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
     else:
-        if stored.schema != schema:
-            check_schema(path, stored.schema, schema, ignore=_partition_columns(stored))
+        if stored.schema == schema:
+            return stored
+        check_schema(path, stored.schema, schema, ignore=_partition_columns(stored))
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
@@ -68,6 +71,10 @@ class Sources:
             self._opened[name] = self._open(name, INPUTS[name])
         return self._opened[name]
 
+    def several(self, *names: str) -> list[DataFrame]:
+        """Open tables side by side, since listing and checking their files takes a job each."""
+        return run_together(self.spark, (partial(self.__getitem__, name) for name in names))
+
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of the files that arrive in it."""
         files_per_batch = self.spark.conf.get(BATCH_FILES_SETTING, str(DEFAULT_BATCH_FILES))

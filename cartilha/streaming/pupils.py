@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.domain import LABEL, LITERACY, SCORE, TEST_YEAR, TRAIN_YEAR, WEIGHT
+from cartilha.domain import LABEL, SCORE, TEST_YEAR, WEIGHT
 from cartilha.functions.numbers import weighted_rate
 from cartilha.models.classifier import Classifier
 from cartilha.models.learners import Logistic
 from cartilha.operators.joins import attach_per_key
 from cartilha.plans.build.context import UNIT, MunicipalContext
-from cartilha.plans.build.features import Features, in_year, measured, was_present
+from cartilha.plans.build.features import FeatureBuilder, in_year, measured, was_present
+from cartilha.plans.train.scores import fit, scored_records
 from cartilha.registry import job
 from cartilha.sources.schemas import ENRICHED_PUPILS, PUPIL_RISKS
 from cartilha.sources.tables import Sources
@@ -70,13 +71,13 @@ def stream_pupil_scoring(
     that all scores in the output come from one model.
     """
     sources, workspace = Sources(spark, source), Workspace(spark, output_dir)
-    features, path = Features(sources), workspace.path(SCORING_MODEL_ARTIFACT)
+    builder, path = FeatureBuilder(sources), workspace.path(SCORING_MODEL_ARTIFACT)
     if not Classifier.is_saved(spark, path):
-        Classifier.fit(in_year(features.tallies, TRAIN_YEAR), LITERACY, Logistic()).save(path)
+        fit(builder.features(), Logistic()).save(path)
     classifier = Classifier.load(path)
 
     def score(pupils: DataFrame) -> DataFrame:
-        scored = classifier.score(features.attach(pupils), SCORE)
+        scored = scored_records(classifier, builder.features_of(pupils))
         return scored.withColumn("risco", 1 - F.col(SCORE))
 
     arriving = in_year(measured(sources.stream("pupils")), TEST_YEAR)

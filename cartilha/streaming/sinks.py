@@ -34,7 +34,7 @@ def upsert_stream(
 
     Batches carry the new totals of the keys they change, not increments, so a repeat is harmless.
     """
-    table = MergeableTable(workspace.spark, workspace.path(name), aggregate.schema, keys)
+    table = MergeableTable(workspace.spark, workspace.path(name), aggregate.schema)
     catch_up(aggregate, workspace, name, lambda changed, _: table.upsert(changed, keys))
     return table.read()
 

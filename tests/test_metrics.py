@@ -8,7 +8,7 @@ from cartilha.domain import LITERACY, SCORE
 from cartilha.operators import curves
 from cartilha.operators.binned_metrics import binned_ranking_metrics
 from cartilha.operators.metrics import metric_panel, plain_and_weighted, ranking_metrics
-from cartilha.operators.profiling import crosstab_shares, histogram, sketch_columns
+from cartilha.operators.profiling import crosstab_shares, histogram
 from cartilha.operators.quantiles import quantile_edges
 from cartilha.operators.risk import unit_risk
 from cartilha.plans.evaluate.curves import approx_calibration_deciles
@@ -157,24 +157,15 @@ def test_approximate_calibration_is_exact_given_its_edges(request, spark, source
     assert taken == len(values)
 
 
-def test_sketches_of_many_values_stay_within_their_error(spark):
-    sketch = sketch_columns(spark.range(0, 300_000, 1, 8), ["id"]).first()
-    assert (sketch.value_rows, sketch.minimum, sketch.maximum) == (300_000, 0, 299_999)
-    assert sketch.approx_distinct == pytest.approx(300_000, rel=0.05)
-    assert sketch.approx_median == pytest.approx(150_000, abs=300)
-
-
-def test_approximate_profile_of_the_feature_table(spark, awkward_source):
+def test_numeric_profile_equals_that_of_the_pupil_rows(spark, awkward_source):
     features = brute_force.feature_table(awkward_source)
     profile = approx_feature_profile(spark, awkward_source).collect()
     assert len(profile) == features.ano.nunique() * len(LITERACY.numeric)
     for row in profile:
         values = features[row.feature][features.ano == row.ano].dropna().astype(float)
         assert row.value_rows == len(values)
-        assert row.approx_distinct == pytest.approx(values.nunique(), rel=0.05, abs=2)
+        assert row.approx_distinct == values.nunique()
         if values.empty:
-            assert row[3:] == (0, None, None, None)
+            assert row[4:] == (None, None, None)
         else:
-            assert (row.minimum, row.maximum) == (values.min(), values.max())
-            assert (values < row.approx_median).mean() <= 0.501
-            assert (values > row.approx_median).mean() <= 0.501
+            assert row[4:] == (values.min(), values.median(), values.max())

@@ -111,7 +111,7 @@ def test_learner_finds_the_signal_repeatably_and_survives_saving(spark, rows, tm
     path = str(tmp_path / "model")
     Classifier.fit(training, SPEC, MajorityClass()).save(path)
     Classifier.fit(training.repartition(5), SPEC, learner).save(path)
-    again = Classifier.load(path).score_each(held_out, "p").select("id", "y", "p")
+    again = Classifier.load(path).score(held_out, "p").select("id", "y", "p")
     assert_same_rows(again, scored, tolerance=1e-10)
 
 
@@ -122,6 +122,13 @@ def test_training_needs_both_classes(rows, learner, kept):
         Classifier.fit(rows.where(kept), SPEC, learner)
 
 
+def test_saving_never_replaces_a_folder_that_is_no_model(rows, tmp_path):
+    (tmp_path / "thesis.txt").write_text("kept")
+    with pytest.raises(FileExistsError):
+        Classifier.fit(rows, SPEC, MajorityClass()).save(str(tmp_path))
+    assert (tmp_path / "thesis.txt").read_text() == "kept"
+
+
 def test_any_mllib_classifier_can_be_plugged_in(rows):
     learner = SparkClassifier(DecisionTreeClassifier(maxDepth=2))
     scored = Classifier.fit(rows, SPEC, learner).score(rows, "p").toPandas()
@@ -130,7 +137,7 @@ def test_any_mllib_classifier_can_be_plugged_in(rows):
 
 def test_majority_class_is_negative_on_a_tie(rows):
     tied = rows.withColumn("y", F.col("id") % 2 == 0)
-    scored = Classifier.fit(tied, SPEC, MajorityClass()).score_each(tied, "p")
+    scored = Classifier.fit(tied, SPEC, MajorityClass()).score(tied, "p")
     assert_same_rows(scored.select("p").distinct(), [(0.0,)])
 
 
@@ -138,7 +145,7 @@ def test_majority_class_is_negative_on_a_tie(rows):
 def test_leaf_minimum_counts_rows_and_not_tally_rows(spark, minimum, leaves):
     rows = spark.range(100).selectExpr("id", "int(id < 20) AS x", "'a' AS kind", "id < 30 AS y")
     learner = BoostedTrees(trees=2, min_leaf_rows=minimum, column_share=1)
-    trees = read_leaves(spark, Classifier.fit(rows, SPEC, learner).boosted_trees)
+    trees = read_leaves(spark, Classifier.fit(rows, SPEC, learner))
     assert len(trees[0]) == leaves
 
 

@@ -59,10 +59,10 @@ def test_loads_can_come_in_any_order_twice_or_be_interrupted(spark, awkward_sour
     assert_same_rows(features.table.read(), stated("build_feature_table", awkward_source))
 
 
-def test_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path):
-    rows = spark.range(100).selectExpr("id", "'old' AS state")
-    MergeableTable(spark, str(tmp_path), rows.schema, ["id"], buckets=5).upsert(rows, ["id"])
-    table = MergeableTable(spark, str(tmp_path), rows.schema, ["id"], buckets=9)
+def test_upsert_rewrites_only_the_files_it_touches(spark, tmp_path):
+    rows = spark.range(0, 100, 1, 5).selectExpr("id", "'old' AS state")
+    table = MergeableTable(spark, str(tmp_path), rows.schema)
+    table.merge(rows.select("id"), lambda _: rows)
     before = set(table.read().inputFiles())
 
     table.upsert(spark.range(7, 8).selectExpr("id", "'new' AS state"), ["id"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartilha import cli
 from cartilha.plans.build.exports import export_analysis_tables
-from cartilha.plans.build.features import Features, build_feature_table, stored_features
+from cartilha.plans.build.features import FeatureBuilder, build_feature_table, stored_features
 from cartilha.plans.evaluate.report import score_evaluation_report
 from cartilha.plans.explore.rates import municipal_rate_change
 from cartilha.registry import jobs
@@ -65,8 +65,8 @@ def test_one_year_of_the_stored_features_reads_one_partition(spark, small_source
 
 
 def test_build_notices_multiplied_pupils(spark, small_source, monkeypatch):
-    attach = Features.attach
-    monkeypatch.setattr(Features, "attach", lambda self, rows: attach(self, rows.union(rows)))
+    table = FeatureBuilder.table
+    monkeypatch.setattr(FeatureBuilder, "table", lambda self: table(self).union(table(self)))
     with pytest.raises(RuntimeError, match="measured pupils"):
         build_feature_table(spark, small_source)
 

@@ -6,13 +6,14 @@ from typing import ClassVar
 
 import numpy as np
 from pyspark.ml import Estimator, Transformer
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.models.stages import (
     DESIGN,
+    PROBABILITY,
     ConstantScore,
     LogisticScore,
     PositiveClassScore,
@@ -56,14 +57,13 @@ class MajorityClass(Learner):
 class Logistic(Learner):
     """Minimises the summed log-loss plus ``penalty / 2`` times the squared coefficients.
 
-    Indicators and context features are strongly collinear, so quasi-Newton solvers need hundreds
-    of passes. MLlib's iteratively reweighted least squares needs about six. Its own penalty is
-    relative to weights that change in every pass, so the penalty enters as pseudo-observations
-    instead (Sullivan and Greenland, 2013, "Bayesian regression in SAS software").
+    Indicators and context features are strongly collinear, so MLlib's ``LogisticRegression``
+    needs hundreds of passes. Its iteratively reweighted least squares needs about six and is far
+    more precise, but has no line search. The former steps in if the latter misses the optimum.
     """
 
     penalty: float = 1.0
-    max_passes: int = 50
+    max_passes: int = 25
 
     scaled: ClassVar[bool] = True
     # An even outcome at this distance from the origin has a log-loss that is quadratic in the
@@ -72,28 +72,63 @@ class Logistic(Learner):
 
     def fit(self, training: TrainingSet) -> list[Transformer]:
         training.require_both_classes()
-        # The intercept is an explicit last entry, which the pseudo-observations leave at 0.
+        solver = GeneralizedLinearRegression(
+            family="binomial",
+            fitIntercept=False,
+            weightCol="share",
+            maxIter=self.max_passes,
+            tol=1e-6,
+        )
+        rows = canonical_layout(self._with_prior(training), training.distinct_designs, [DESIGN])
+        # With counts as weights, a large one-class group gives a start from which it diverges.
+        shares = rows.withColumn("share", F.col("rows") / training.rows)
+        model = solver.fit(ToVector().transform(shares))
+        *coefficients, intercept = model.coefficients.tolist()
+        scorer = LogisticScore(coefficients=coefficients, intercept=intercept)
+        if model.summary.numIterations < self.max_passes or self._is_optimal(scorer, training):
+            return [scorer]
+        return self._fit_by_line_search(training)
+
+    def _is_optimal(self, scorer: LogisticScore, training: TrainingSet) -> bool:
+        """Whether the gradient vanishes.
+
+        With billions of rows, floating-point error keeps collinear coefficients from ever
+        settling, although the scores have long done so.
+        """
+        excess = F.col(PROBABILITY) * tally_size() - F.col(POSITIVES)
+        entries = scorer.transform(training.designs).select(
+            excess.alias("excess"), F.posexplode(F.array_append(DESIGN, 1.0)).alias("index", "x")
+        )
+        slopes = entries.groupBy("index").agg(F.sum(F.col("excess") * F.col("x"))).collect()
+        pull = self.penalty * np.array([*scorer.learned["coefficients"], 0.0])
+        return all(abs(slope + pull[index]) < 1e-9 * training.rows for index, slope in slopes)
+
+    def _with_prior(self, training: TrainingSet) -> DataFrame:
+        """The tally, and the penalty as one pseudo-observation per coefficient.
+
+        The solver's own penalty is relative to weights that change in every pass. For this form,
+        see Greenland, 2007, "Bayesian perspectives for epidemiological research. II". The
+        intercept is an explicit last entry, which the pseudo-observations leave at 0.
+        """
         observed = training.designs.select(
             F.array_append(DESIGN, 1.0).alias(DESIGN),
             (F.col(POSITIVES) / tally_size()).alias("label"),
             tally_size().cast("double").alias("rows"),
         )
         levers = self._LEVER * np.eye(len(training.encoding.names) + 1)[:-1]
-        prior = small_frame(
-            observed.sparkSession,
-            [(lever, 0.5, 4 * self.penalty / self._LEVER**2) for lever in levers.tolist()],
-            f"{DESIGN} array<double>, label double, rows double",
-        )
-        solver = GeneralizedLinearRegression(
-            family="binomial",
-            fitIntercept=False,
+        prior = [(lever, 0.5, 4 * self.penalty / self._LEVER**2) for lever in levers.tolist()]
+        schema = f"{DESIGN} array<double>, label double, rows double"
+        return observed.unionByName(small_frame(observed.sparkSession, prior, schema))
+
+    def _fit_by_line_search(self, training: TrainingSet) -> list[Transformer]:
+        regression = LogisticRegression(
+            regParam=self.penalty / training.rows,
+            standardization=False,
             weightCol="rows",
-            maxIter=self.max_passes,
-            tol=1e-7,
+            maxIter=2000,
+            tol=1e-12,
         )
-        rows = canonical_layout(observed.unionByName(prior), training.distinct_designs, [DESIGN])
-        *coefficients, intercept = solver.fit(ToVector().transform(rows)).coefficients.tolist()
-        return [LogisticScore(coefficients=coefficients, intercept=intercept)]
+        return _fit_on_tally(regression, training)
 
 
 @dataclass(frozen=True)
@@ -164,8 +199,7 @@ class BoostedTrees(Learner):
             weightCol="rows",
             seed=self.seed,
         )
-        rows = split_classes(training.designs)
-        return _fit_mllib(booster, canonical_layout(rows, 2 * training.distinct_designs, [DESIGN]))
+        return _fit_on_tally(booster, training)
 
 
 @dataclass(frozen=True)
@@ -186,6 +220,11 @@ class SparkClassifier(Learner):
         return _fit_mllib(self.estimator, canonical_layout(rows, training.rows, neighbours))
 
 
+def _fit_on_tally(estimator: Estimator, training: TrainingSet) -> list[Transformer]:
+    rows = split_classes(training.designs)
+    return _fit_mllib(estimator, canonical_layout(rows, 2 * training.distinct_designs, [DESIGN]))
+
+
 def _fit_mllib(estimator: Estimator, rows: DataFrame) -> list[Transformer]:
     model = estimator.fit(ToVector().transform(rows))
     return [ToVector(), model, PositiveClassScore()]

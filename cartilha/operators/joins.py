@@ -15,6 +15,7 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # A key is split once it would fill more than a quarter of an average shuffle partition.
 _SLICES_PER_PARTITION = 4
 _WORD_BYTES = 8
+_DEMAND = "_demand"
 
 
 class Lookup:
@@ -23,28 +24,34 @@ class Lookup:
     Such tables grow with the data. One that measures up to ``spark.cartilha.broadcastBytes`` is
     broadcast. A larger one is joined by a shuffle in which frequent keys are split over tasks.
     Null is a key like any other, as it is in ``groupBy``.
+
+    Finding the frequent keys takes a pass over the rows. A table that knows how many rows will
+    ask for each key can give that number as ``frequency``, and spare the pass.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], frequency: Column | None = None):
+        stored = checkpoint(table if frequency is None else table.withColumn(_DEMAND, frequency))
         self.keys = list(keys)
-        self.table = checkpoint(table)
+        self.table = stored.drop(_DEMAND)
+        self._demand = None if frequency is None else stored
         limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self.broadcastable = self.table.agg(total(_row_bytes(table.schema))).first()[0] <= limit
+        self.broadcastable = stored.agg(total(_row_bytes(self.table.schema))).first()[0] <= limit
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """``rows`` followed by the table's other columns. ``how`` is any kind of left join."""
         if self.broadcastable:
             return null_safe_join(rows, self.table, self.keys, how, "broadcast")
 
-        hot = _hot_keys(rows, self.keys)
+        demand = checkpoint(_demand(rows, self.keys)) if self._demand is None else self._demand
+        hot = _hot_keys(demand, self.keys)
         slices = F.coalesce("_slices", F.lit(1))
 
         def salted(df: DataFrame, salt: Column) -> DataFrame:
             sliced = null_safe_join(df, hot, self.keys, "left", "broadcast")
             return sliced.withColumn("_salt", salt).drop("_slices")
 
-        # The partition id separates even exact copies. Unlike a random salt, it does not depend
-        # on row order, so a task that is run again sends every row to the same place.
+        # The partition id keeps even exact copies as spread as they came. Unlike a random salt,
+        # it ignores row order, so a task that is run again sends every row to the same place.
         one_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), slices)
         every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
         left, right = salted(rows, one_slice), salted(self.table, every_slice)
@@ -74,16 +81,19 @@ def _row_bytes(schema: T.StructType) -> Column:
     return size
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _demand(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias(_DEMAND))
+
+
+def _hot_keys(demand: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that fill more than one slice of the rows, and the slices each of them needs.
 
     There are fewer of them than there are slices, so they can always be broadcast.
     """
-    sizes = checkpoint(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
-    slices = shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION
-    slice_rows = max(1, sizes.agg(total("_rows")).first()[0] / slices)
-    needed = F.ceil(F.col("_rows") / slice_rows)
-    return sizes.where(needed > 1).select(*keys, needed.alias("_slices"))
+    slices = shuffle_partitions(demand.sparkSession) * _SLICES_PER_PARTITION
+    slice_rows = max(1, demand.agg(total(_DEMAND)).first()[0] / slices)
+    needed = F.ceil(F.col(_DEMAND) / slice_rows)
+    return demand.where(needed > 1).select(*keys, needed.alias("_slices"))
 
 
 def attach_per_key(
@@ -93,7 +103,7 @@ def attach_per_key(
 
     However many joins ``describe`` makes, the many rows take part in only one.
     """
-    return Lookup(describe(rows.select(*keys).distinct()), keys).attach(rows)
+    return Lookup(describe(_demand(rows, keys)), keys, F.col(_DEMAND)).attach(rows)
 
 
 def group_sizes(

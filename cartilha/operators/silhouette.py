@@ -9,7 +9,7 @@ from cartilha.functions.hashing import uniform
 from cartilha.functions.matrices import map_matrix
 from cartilha.operators.reshape import spread
 
-PANEL_POINTS = 8_192
+PANEL_POINTS = 3_000
 MAX_GROUPS = 64
 
 _BLOCK_POINTS = 16
@@ -23,7 +23,7 @@ def silhouettes(
 
     No pairs are formed. Every point is measured against a panel of each group, which is the whole
     group up to ``panel_points``, and an even draw of about that many beyond. A mean distance then
-    has a standard error near 0.5%, and the work grows in step with the points.
+    has a standard error below 1%, and the work grows in step with the points.
     """
     sizes = dict(sorted(df.groupBy(group).count().limit(MAX_GROUPS + 1).collect()))
     if len(sizes) > MAX_GROUPS:

@@ -1,7 +1,7 @@
 """The pupil feature table, free of anything that gives the label away."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -101,7 +101,12 @@ class Features:
     def hand_down(self, computed: DataFrame) -> DataFrame:
         """Every pupil's record, with the columns that ``computed`` adds to the group's tally."""
         added = [name for name in computed.columns if name not in self.tallies.columns]
-        return Lookup(computed.select(*PEER_GROUP, *added), PEER_GROUP).attach(self.pupils)
+        return _hand_down(computed, added, self.pupils)
+
+
+def _hand_down(tallies: DataFrame, columns: Sequence[str], pupils: DataFrame) -> DataFrame:
+    groups = tallies.select(*PEER_GROUP, *columns, tally_size().alias("_pupils"))
+    return Lookup(groups, PEER_GROUP, F.col("_pupils")).attach(pupils).drop("_pupils")
 
 
 class FeatureBuilder:
@@ -128,8 +133,12 @@ class FeatureBuilder:
         )
 
     def table(self) -> DataFrame:
-        """One wide row per measured pupil."""
-        return self._attach(self._pupils).select(*FEATURE_TABLE.names)
+        """One wide row per measured pupil. Pupils are shuffled at most once, and while narrow."""
+        if self._context.broadcastable:
+            wide = self._attach(self._pupils)
+        else:
+            wide = _hand_down(self._attach(self._counts), LITERACY.numeric, self._pupils)
+        return wide.select(*FEATURE_TABLE.names)
 
     def features(self) -> Features:
         return Features(self._pupils, self._attach(self._counts))

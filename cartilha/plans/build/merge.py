@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.domain import MUNICIPALITY, PUPIL, SCHOOL, SCHOOL_SIZE
-from cartilha.operators.joins import Lookup, group_sizes
+from cartilha.operators.joins import Lookup, attach_per_key, group_sizes
 from cartilha.plans.build.context import UNIT, MunicipalContext
 from cartilha.plans.build.features import SCHOOL_YEAR, measured
 from cartilha.registry import job
@@ -41,24 +41,24 @@ class IncrementalFeatures:
         stored, pupils = self.table.read(), measured(load)
         known = pupils.select(PUPIL).distinct().join(stored.select(PUPIL).distinct(), PUPIL, "semi")
         arrived = Lookup(known, [PUPIL]).attach(pupils, "left_anti")
-        counts = checkpoint(arrived.groupBy(*UNIT, SCHOOL).agg(F.count("*").alias(SCHOOL_SIZE)))
+        counts = checkpoint(arrived.groupBy(*UNIT, SCHOOL).count())
         if counts.isEmpty():
             return
 
         grown = counts.select(*SCHOOL_YEAR).distinct()
-        stored_sizes = stored.select(*SCHOOL_YEAR, SCHOOL_SIZE).distinct()
+        stored_sizes = stored.select(*SCHOOL_YEAR, F.col(SCHOOL_SIZE).alias("count")).distinct()
         parts = stored_sizes.join(grown, list(SCHOOL_YEAR)).unionByName(counts.drop(MUNICIPALITY))
-        sizes, context = run_together(
+        sizes, described = run_together(
             load.sparkSession,
             [
-                lambda: group_sizes(parts, SCHOOL_YEAR, "_new_size", F.col(SCHOOL_SIZE)),
-                lambda: Lookup(self._context.describe(counts.select(*UNIT).distinct()), UNIT),
+                lambda: group_sizes(parts, SCHOOL_YEAR, "_new_size", F.col("count")),
+                lambda: attach_per_key(counts, UNIT, self._context.describe),
             ],
         )
+        added = Lookup(sizes.attach(described), [*UNIT, SCHOOL], F.col("count")).attach(arrived)
 
         def add_and_resize(touched: DataFrame) -> DataFrame:
-            earlier, added = sizes.attach(touched), context.attach(sizes.attach(arrived))
-            rows = earlier.unionByName(added, allowMissingColumns=True)
+            rows = sizes.attach(touched).unionByName(added, allowMissingColumns=True)
             return rows.withColumn(SCHOOL_SIZE, F.coalesce("_new_size", SCHOOL_SIZE))
 
         self.table.merge(sizes.table.select(*SCHOOL_YEAR), add_and_resize)

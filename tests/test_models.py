@@ -21,6 +21,7 @@ from cartilha.models.selection import FoldScores, best_index, draw_settings
 from cartilha.models.store import FitStore
 from cartilha.models.training_set import TrainingSet
 from cartilha.models.trees import read_leaves
+from cartilha.operators.reshape import NEGATIVES, POSITIVES, tally
 from cartilha.plans.prepare.encodings import design_matrix
 from cartilha.plans.train.selection import SEARCH_SPACE, TRIALS
 from cartilha.session import small_frame
@@ -92,12 +93,26 @@ def test_design_matrix_equals_brute_force(spark, awkward_source, tmp_path):
     assert Workspace(spark, tmp_path).read_json("design_names")["names"] == list(expected.columns)
 
 
-def test_logistic_model_reaches_the_optimum_on_separable_rows(spark):
+@pytest.mark.parametrize(
+    ("learner", "error"),
+    [(Logistic(), 1e-7), (Logistic(max_passes=1), 1e-5)],
+    ids=["least squares", "line search"],
+)
+def test_logistic_model_reaches_the_optimum_on_separable_rows(spark, learner, error):
     rows = spark.range(3_000).selectExpr("id", "id DIV 10 AS x", "'a' AS kind", "id >= 900 AS y")
-    scored = Classifier.fit(rows, SPEC, Logistic()).score(rows, "p").toPandas()
+    scored = Classifier.fit(rows, SPEC, learner).score(rows, "p").toPandas()
     matrix = np.column_stack([(scored.x - scored.x.mean()) / scored.x.std(ddof=0), np.ones(3_000)])
     expected = brute_force.logistic_probabilities(matrix, scored.y, slice(None))
-    assert scored.p.to_numpy() == pytest.approx(expected, abs=1e-7)
+    assert scored.p.to_numpy() == pytest.approx(expected, abs=error)
+
+
+def test_logistic_model_needs_no_line_search_for_a_trillion_rows(rows, monkeypatch):
+    monkeypatch.delattr(Logistic, "_fit_by_line_search")
+    tallies = tally(rows, SPEC.features, "y")
+    huge = tallies.withColumns({name: F.col(name) * 500_000_000 for name in (POSITIVES, NEGATIVES)})
+    scored = Classifier.fit(huge, SPEC, Logistic()).score(rows, "p").toPandas()
+    by_kind = scored.groupby("kind", dropna=False)
+    assert list(by_kind.p.mean()) == pytest.approx(list(by_kind.y.mean()), abs=1e-9)
 
 
 @pytest.mark.parametrize("learner", LEARNERS, ids=lambda learner: type(learner).__name__)

@@ -124,7 +124,6 @@ class Logistic(Learner):
         regression = LogisticRegression(
             regParam=self.penalty / training.rows,
             standardization=False,
-            weightCol="rows",
             maxIter=2000,
             tol=1e-12,
         )
@@ -165,7 +164,7 @@ class BoostedTrees(Learner):
 
     MLlib grows trees level by level, so ``max_leaves`` of 31, 63 or 127 mean a depth of 5, 6 or 7.
     It draws ``column_share`` anew at each split and has no penalty on leaf values. A ``row_share``
-    below 1 draws identical rows together.
+    below 1 needs single rows, and so costs more than using all of them.
     """
 
     trees: int = 400
@@ -185,20 +184,21 @@ class BoostedTrees(Learner):
         return self.trees * self.depth
 
     def fit(self, training: TrainingSet) -> list[Transformer]:
-        training.require_both_classes()
-        # Half a row of slack lets a leaf of exactly the minimum pass a floating-point comparison.
-        leaf_share = (self.min_leaf_rows - 0.5) / training.rows
-        can_split = leaf_share < 0.5
         booster = GBTClassifier(
             maxIter=self.trees,
             stepSize=self.learning_rate,
-            maxDepth=self.depth if can_split else 0,
-            minWeightFractionPerNode=leaf_share if can_split else 0.0,
+            maxDepth=self.depth,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.column_share)),
-            weightCol="rows",
             seed=self.seed,
         )
+        # Drawing from the tally would drop a group's whole class at once, and add much noise.
+        # And a leaf minimum of half the rows or more cannot be given as a share of the weight.
+        if self.row_share < 1 or training.rows < 2 * self.min_leaf_rows:
+            return SparkClassifier(booster.setMinInstancesPerNode(self.min_leaf_rows)).fit(training)
+
+        # Half a row of slack lets a leaf of exactly the minimum pass a floating-point comparison.
+        booster.setMinWeightFractionPerNode((self.min_leaf_rows - 0.5) / training.rows)
         return _fit_on_tally(booster, training)
 
 
@@ -221,8 +221,10 @@ class SparkClassifier(Learner):
 
 
 def _fit_on_tally(estimator: Estimator, training: TrainingSet) -> list[Transformer]:
-    rows = split_classes(training.designs)
-    return _fit_mllib(estimator, canonical_layout(rows, 2 * training.distinct_designs, [DESIGN]))
+    training.require_both_classes()
+    classes = split_classes(training.designs)
+    rows = canonical_layout(classes, 2 * training.distinct_designs, [DESIGN])
+    return _fit_mllib(estimator.setWeightCol("rows"), rows)
 
 
 def _fit_mllib(estimator: Estimator, rows: DataFrame) -> list[Transformer]:

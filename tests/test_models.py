@@ -34,6 +34,7 @@ SPEC = FeatureSpec("id", label="y", weight="w", categorical=("kind",), numeric=(
 LEARNERS = [
     Logistic(),
     RandomForest(trees=5, max_depth=3),
+    BoostedTrees(trees=3, max_leaves=4),
     BoostedTrees(trees=3, max_leaves=4, row_share=0.85),
 ]
 
@@ -164,6 +165,13 @@ def test_leaf_minimum_counts_rows_and_not_tally_rows(spark, minimum, leaves):
     assert len(trees[0]) == leaves
 
 
+def test_row_share_draws_single_rows_and_not_whole_classes(spark):
+    rows = spark.range(6_000).selectExpr("id", "id DIV 2000 AS x", "'a' AS kind", "id % 5 < 3 AS y")
+    learner = BoostedTrees(trees=3, row_share=0.5, column_share=1)
+    scored = Classifier.fit(rows, SPEC, learner).score(rows, "p").toPandas()
+    assert scored.p.between(0.55, 0.65).all()
+
+
 def test_a_recorded_fit_is_reused_only_for_the_same_rows_and_settings(spark, rows, monkeypatch):
     fits = []
     fit = Logistic.fit

@@ -17,7 +17,7 @@ def uniform(seed: int, *keys: Column | str) -> Column:
 
 
 def fingerprint(columns: Sequence[str]) -> tuple[Column, Column]:
-    """128 bits, in two halves, that stand in for many columns as a join key."""
+    """128 bits, in two halves, that stand in for the values of several columns."""
     # Spark's hashes skip nulls, which would make (null, 1) and (1, null) look alike.
     parts = [*columns, *(F.isnull(name) for name in columns)]
     return shuffle_key(1, *parts), shuffle_key(2, *parts)

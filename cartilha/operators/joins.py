@@ -101,7 +101,8 @@ def attach_per_key(
 ) -> DataFrame:
     """Let ``describe`` add columns to the distinct keys, then hand them on to all rows.
 
-    However many joins ``describe`` makes, the many rows take part in only one.
+    However many joins ``describe`` makes, the many rows take part in only one. It has to keep
+    all the columns that it is given.
     """
     return Lookup(describe(_demand(rows, keys)), keys, F.col(_DEMAND)).attach(rows)
 

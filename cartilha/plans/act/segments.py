@@ -16,8 +16,8 @@ from cartilha.models.segmentation import (
 from cartilha.operators.profiling import crosstab_shares
 from cartilha.operators.silhouette import silhouettes
 from cartilha.plans.act.risk import with_names
-from cartilha.plans.build.context import UNIT, MunicipalContext
-from cartilha.plans.build.features import in_year, measured
+from cartilha.plans.assemble.context import UNIT, MunicipalContext
+from cartilha.plans.assemble.features import in_year, measured
 from cartilha.registry import job
 from cartilha.session import checkpoint, small_frame
 from cartilha.sources.tables import Sources

@@ -17,14 +17,14 @@ from cartilha.functions.codes import decode
 from cartilha.functions.numbers import total
 from cartilha.functions.records import records
 from cartilha.operators.context import join_lagged, join_same_period
-from cartilha.plans.build.context import (
+from cartilha.plans.assemble.context import (
     UNIT,
     MunicipalContext,
     public_primary_index,
     with_atlas,
     with_prior_index,
 )
-from cartilha.plans.build.features import SCHOOL_YEAR, in_year, measured
+from cartilha.plans.assemble.features import SCHOOL_YEAR, in_year, measured
 from cartilha.registry import job
 from cartilha.sources.tables import Sources
 

@@ -4,8 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartilha.plans.build.features import FeatureBuilder
-from cartilha.plans.build.published import latest_targets
+from cartilha.plans.assemble.features import FeatureBuilder
+from cartilha.plans.assemble.published import latest_targets
 from cartilha.registry import job
 from cartilha.session import run_together, small_frame
 from cartilha.sources.tables import Sources

@@ -22,7 +22,7 @@ from cartilha.domain import (
 from cartilha.functions.codes import decode, decode_prefix
 from cartilha.operators.joins import Lookup, attach_per_key, group_sizes
 from cartilha.operators.reshape import spread, tally, tally_size
-from cartilha.plans.build.context import (
+from cartilha.plans.assemble.context import (
     UNIT,
     MunicipalContext,
     public_primary_index,

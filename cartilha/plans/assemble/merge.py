@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from cartilha.domain import MUNICIPALITY, PUPIL, SCHOOL, SCHOOL_SIZE
 from cartilha.operators.joins import Lookup, attach_per_key, group_sizes
-from cartilha.plans.build.context import UNIT, MunicipalContext
-from cartilha.plans.build.features import SCHOOL_YEAR, measured
+from cartilha.plans.assemble.context import UNIT, MunicipalContext
+from cartilha.plans.assemble.features import SCHOOL_YEAR, measured
 from cartilha.registry import job
 from cartilha.session import checkpoint, run_together
 from cartilha.sources.mergeable import MergeableTable

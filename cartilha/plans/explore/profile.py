@@ -16,7 +16,7 @@ from cartilha.domain import (
 )
 from cartilha.operators.profiling import profile_columns, summarise_numbers, value_counts
 from cartilha.operators.reshape import tally_size, union_all
-from cartilha.plans.build.features import Features, measured_pupils
+from cartilha.plans.assemble.features import Features, measured_pupils
 from cartilha.registry import job
 from cartilha.session import checkpoint
 from cartilha.sources.tables import Sources

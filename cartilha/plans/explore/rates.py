@@ -20,8 +20,8 @@ from cartilha.operators.correlation import spearman
 from cartilha.operators.ordering import top_rows
 from cartilha.operators.profiling import mean_by_band
 from cartilha.operators.quantiles import quantile_edges
-from cartilha.plans.build.context import UNIT, MunicipalContext, census_shares, with_atlas
-from cartilha.plans.build.features import in_year, measured, measured_pupils
+from cartilha.plans.assemble.context import UNIT, MunicipalContext, census_shares, with_atlas
+from cartilha.plans.assemble.features import in_year, measured, measured_pupils
 from cartilha.registry import job
 from cartilha.session import checkpoint
 from cartilha.sources.tables import Sources

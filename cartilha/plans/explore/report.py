@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartilha.domain import CONTEXT_FEATURES, LABEL
 from cartilha.operators.reshape import class_counts, tally, union_all
-from cartilha.plans.build.features import stored_features
+from cartilha.plans.assemble.features import stored_features
 from cartilha.plans.explore import profile, rates, target_gaps
 from cartilha.registry import job
 from cartilha.session import checkpoint, run_together

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartilha.domain import TEST_YEAR
 from cartilha.operators.profiling import histogram
-from cartilha.plans.build.features import in_year
+from cartilha.plans.assemble.features import in_year
 from cartilha.registry import job
 from cartilha.sources.tables import Sources
 

@@ -10,8 +10,8 @@ from cartilha.plans.act.report import publish_decisions
 from cartilha.plans.act.risk import MAP_ARTIFACT, RANKING_ARTIFACT
 from cartilha.plans.act.segments import SEGMENTS_ARTIFACT
 from cartilha.plans.act.targets import SHORTFALLS_ARTIFACT
-from cartilha.plans.build.features import FEATURES_ARTIFACT, Features, store_features
-from cartilha.plans.build.published import latest_targets
+from cartilha.plans.assemble.features import FEATURES_ARTIFACT, Features, store_features
+from cartilha.plans.assemble.published import latest_targets
 from cartilha.plans.train.scores import (
     CHOSEN_MODEL,
     MODEL_ARTIFACT,

@@ -7,7 +7,7 @@ from cartilha.domain import LABEL, LITERACY, PUPIL, TEST_YEAR, TRAIN_YEAR, YEAR
 from cartilha.functions.numbers import total
 from cartilha.models.encoding import Encoding
 from cartilha.operators.reshape import melt, tally_size
-from cartilha.plans.build.features import FeatureBuilder, Features, in_year, measured_pupils
+from cartilha.plans.assemble.features import FeatureBuilder, Features, in_year, measured_pupils
 from cartilha.registry import job
 from cartilha.session import small_frame
 from cartilha.sources.tables import Sources

@@ -13,8 +13,8 @@ from cartilha.models.store import FitStore
 from cartilha.operators.folds import FOLD
 from cartilha.operators.joins import Lookup
 from cartilha.operators.reshape import tally
-from cartilha.plans.build.features import in_year, stored_features
-from cartilha.plans.build.published import HISTORY_FEATURES, history_coverage, published_history
+from cartilha.plans.assemble.features import in_year, stored_features
+from cartilha.plans.assemble.published import HISTORY_FEATURES, history_coverage, published_history
 from cartilha.plans.prepare.splits import FOLDS, balanced_municipalities
 from cartilha.plans.train.scores import CHOSEN_MODEL
 from cartilha.registry import job

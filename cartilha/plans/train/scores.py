@@ -21,7 +21,7 @@ from cartilha.models.store import FitStore
 from cartilha.models.training_set import TrainingSet
 from cartilha.operators.metrics import METRICS, Mass, metric_panel, plain_and_weighted
 from cartilha.operators.reshape import melt
-from cartilha.plans.build.features import Features, measured_pupils
+from cartilha.plans.assemble.features import Features, measured_pupils
 from cartilha.plans.prepare.splits import SPLITS
 from cartilha.registry import job
 from cartilha.sources.tables import Sources

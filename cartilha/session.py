@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor, as_completed
+from concurrent.futures import ThreadPoolExecutor, as_completed, wait
 from typing import TypeVar
 
 import pyarrow as pa
@@ -80,14 +80,25 @@ def run_together(
     """Run independent Spark actions ``width`` at a time and return their results in order.
 
     The actions inherit the caller's job group and tags, so cancelling the caller cancels them.
-    After a failure, those that have not started are dropped.
+    When one fails, the others are stopped.
     """
+    # Settled here, so that the threads cannot race to choose one.
     shared_folder(spark)
+    context, tag = spark.sparkContext, f"cartilha-{uuid.uuid4().hex}"
+
+    def tagged(action: Callable[[], T]) -> T:
+        context.addJobTag(tag)
+        return action()
+
     pool = ThreadPoolExecutor(width)
+    futures = [pool.submit(inheritable_thread_target(spark)(tagged), action) for action in actions]
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         for future in as_completed(futures):
             future.result()
         return [future.result() for future in futures]
     finally:
-        pool.shutdown(cancel_futures=True)
+        pool.shutdown(wait=False, cancel_futures=True)
+        # An action that is between two of its jobs misses a cancellation, so it is repeated.
+        while running := [future for future in futures if not future.done()]:
+            context.cancelJobsWithTag(tag)
+            wait(running, timeout=0.1)

@@ -8,8 +8,8 @@ from cartilha.functions.numbers import weighted_rate
 from cartilha.models.classifier import Classifier
 from cartilha.models.learners import Logistic
 from cartilha.operators.joins import attach_per_key
-from cartilha.plans.build.context import UNIT, MunicipalContext
-from cartilha.plans.build.features import FeatureBuilder, in_year, measured, was_present
+from cartilha.plans.assemble.context import UNIT, MunicipalContext
+from cartilha.plans.assemble.features import FeatureBuilder, in_year, measured, was_present
 from cartilha.plans.train.scores import fit, scored_records
 from cartilha.registry import job
 from cartilha.sources.schemas import ENRICHED_PUPILS, PUPIL_RISKS

@@ -22,7 +22,7 @@ from cartilha.models.store import FitStore
 from cartilha.models.training_set import TrainingSet
 from cartilha.models.trees import read_leaves
 from cartilha.operators.reshape import NEGATIVES, POSITIVES, tally
-from cartilha.plans.prepare.encodings import design_matrix
+from cartilha.plans.prepare.encodings import design_matrix, median_imputation, standard_scaling
 from cartilha.plans.train.selection import SEARCH_SPACE, TRIALS
 from cartilha.session import small_frame
 from cartilha.sources.workspace import Workspace
@@ -94,6 +94,23 @@ def test_design_matrix_equals_brute_force(spark, awkward_source, tmp_path):
     assert Workspace(spark, tmp_path).read_json("design_names")["names"] == list(expected.columns)
 
 
+@pytest.mark.parametrize(
+    ("job", "artifact", "scaled"),
+    [(median_imputation, "imputed_features", False), (standard_scaling, "scaled_features", True)],
+)
+def test_written_numbers_equal_brute_force(spark, awkward_source, tmp_path, job, artifact, scaled):
+    features = brute_force.feature_table(awkward_source).query("ano in (2023, 2024)")
+    expected = brute_force.design(features, scaled).filter(LITERACY.numeric)
+    job(spark, awkward_source, tmp_path)
+    written = spark.read.parquet(str(tmp_path / artifact))
+
+    assert "pct_internet_alunos" not in written.columns
+    assert_same_rows(
+        written.select("id_aluno", F.array(*expected.columns)),
+        list(zip(features.id_aluno.tolist(), expected.to_numpy().tolist(), strict=True)),
+    )
+
+
 @pytest.mark.parametrize(
     ("learner", "error"),
     [(Logistic(), 1e-7), (Logistic(max_passes=1), 1e-5)],

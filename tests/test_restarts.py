@@ -4,8 +4,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cartilha.models.learners import BoostedTrees, Logistic
-from cartilha.plans.build.context import MunicipalContext
-from cartilha.plans.build.merge import LOAD_CUTOFFS, IncrementalFeatures, split_into_loads
+from cartilha.plans.assemble.context import MunicipalContext
+from cartilha.plans.assemble.merge import LOAD_CUTOFFS, IncrementalFeatures, split_into_loads
 from cartilha.plans.full_run import FullRun, full_run_with_restart
 from cartilha.registry import jobs
 from cartilha.sources.files import Journal

@@ -1,14 +1,15 @@
 """Reading against schemas, writing artifacts, shared storage and the command line."""
 
 import threading
+import time
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from cartilha import cli
-from cartilha.plans.build.exports import export_analysis_tables
-from cartilha.plans.build.features import FeatureBuilder, build_feature_table, stored_features
+from cartilha.plans.assemble.exports import export_analysis_tables
+from cartilha.plans.assemble.features import FeatureBuilder, build_feature_table, stored_features
 from cartilha.plans.evaluate.report import score_evaluation_report
 from cartilha.plans.explore.rates import municipal_rate_change
 from cartilha.registry import jobs
@@ -121,6 +122,23 @@ def test_parallel_actions_overlap_and_can_be_cancelled_with_their_caller(spark):
         context.removeJobTag("caller")
 
 
+def test_a_failing_action_stops_the_others(spark):
+    started = threading.Event()
+
+    def nearly_endless():
+        started.set()
+        return spark.range(10**12).agg(F.max(F.xxhash64("id"))).first()
+
+    def failing():
+        started.wait()
+        raise ZeroDivisionError
+
+    begin = time.monotonic()
+    with pytest.raises(ZeroDivisionError):
+        run_together(spark, [nearly_endless, failing, nearly_endless], width=2)
+    assert time.monotonic() - begin < 60
+
+
 def test_command_line_lists_every_job(capsys):
     cli.main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(jobs())

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +19,7 @@ _DEMAND = "_demand"
 
 
 class Lookup:
-    """A table with at most one row per key, stored and measured once for use in joins.
+    """A table with one row or a few per key, stored and measured once for use in joins.
 
     Such tables grow with the data. One that measures up to ``spark.cartilha.broadcastBytes`` is
     broadcast. A larger one is joined by a shuffle in which frequent keys are split over tasks.
@@ -34,11 +34,12 @@ class Lookup:
         self.keys = list(keys)
         self.table = stored.drop(_DEMAND)
         self._demand = None if frequency is None else stored
-        limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self.broadcastable = stored.agg(total(_row_bytes(self.table.schema))).first()[0] <= limit
+        size = stored.agg(total(row_bytes(self.table.schema))).first()[0]
+        self.is_empty = size == 0
+        self.broadcastable = size <= broadcast_limit(table.sparkSession)
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """``rows`` followed by the table's other columns. ``how`` is any kind of left join."""
+        """``rows`` followed by the table's other columns. ``how`` is inner, or a left join."""
         if self.broadcastable:
             return null_safe_join(rows, self.table, self.keys, how, "broadcast")
 
@@ -68,7 +69,13 @@ def null_safe_join(
     return joined.drop(*renamed.values())
 
 
-def _row_bytes(schema: T.StructType) -> Column:
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes of the largest table that may be broadcast."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def row_bytes(schema: T.StructType) -> Column:
+    """About the size that a row has in a broadcast."""
     size = F.lit(_WORD_BYTES * (len(schema) + 1)).cast("bigint")
     for field in schema:
         kind = field.dataType

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartilha.functions.numbers import total
-from cartilha.session import checkpoint, shuffle_partitions
+from cartilha.session import checkpoint, measured_checkpoint, shuffle_partitions
 
 BROADCAST_SETTING = "spark.cartilha.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -30,18 +30,19 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], frequency: Column | None = None):
-        stored = checkpoint(table if frequency is None else table.withColumn(_DEMAND, frequency))
+        whole = table if frequency is None else table.withColumn(_DEMAND, frequency)
+        stored, size = measured_checkpoint(whole, total(row_bytes(table.schema)))
         self.keys = list(keys)
         self.table = stored.drop(_DEMAND)
         self._demand = None if frequency is None else stored
-        size = stored.agg(total(row_bytes(self.table.schema))).first()[0]
         self.is_empty = size == 0
         self.broadcastable = size <= broadcast_limit(table.sparkSession)
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """``rows`` followed by the table's other columns. ``how`` is inner, or a left join."""
         if self.broadcastable:
-            return null_safe_join(rows, self.table, self.keys, how, "broadcast")
+            one_wave = self.table.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+            return null_safe_join(rows, one_wave, self.keys, how, "broadcast")
 
         demand = checkpoint(_demand(rows, self.keys)) if self._demand is None else self._demand
         hot = _hot_keys(demand, self.keys)

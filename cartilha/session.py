@@ -8,7 +8,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -63,6 +63,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def measured_checkpoint(df: DataFrame, aggregate: Column) -> tuple[DataFrame, int]:
+    """``checkpoint``, and an aggregate of the rows that is taken on their way to storage."""
+    name = uuid.uuid4().hex
+    watched = df.observe(name, aggregate)
+    stored = checkpoint(watched)
+    # An Observation would wait for a listener event, which a busy application may drop.
+    return stored, watched._jdf.queryExecution().observedMetrics().apply(name).get(0)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

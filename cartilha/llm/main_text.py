@@ -5,7 +5,6 @@ of an element's text that lies in links discounts its points. The best container
 together with those of its siblings that continue it.
 """
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -13,34 +12,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cartilha.llm.batches import annotate_text
-from cartilha.llm.page_tree import HEADINGS, PARAGRAPHS, Block, Element, parse_page
-
-# Elements, and words in class names, ids and roles, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment"
-    " commentlist comments complementary consent contentinfo cookie cookies copyright discussion"
-    " disqus foot footer gdpr header login masthead menu modal nav navbar navigation newsletter"
-    " notice pager pagination popup promo recommended related replies reply respond responses"
-    " share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar trending"
-    " widget".split()
-)
-# Words in the same places that mark the article itself.
-_ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
-# A class such as "has-sidebar" or "tag-cookies" describes the page and not the element.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S+")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_FURNITURE_HEADING = re.compile(
-    r"(?:\d+ |reader'?s?'? )?(?:comments?|responses|replies)(?: \(\d+\))?:?"
-    r"|leave a (?:comment|reply)|related (?:articles|posts|stories)",
-    re.IGNORECASE,
-)
-# Containers that are a piece of an article, and never the whole of one.
+from cartilha.llm.furniture import ARTICLE_WORDS, MAX_LINK_DENSITY, find_furniture
+from cartilha.llm.page_tree import HEADINGS, PARAGRAPHS, Block, Element, measure, parse_page
+
+# Elements that are a piece of an article, and never the whole of one.
 _PIECES = frozenset("blockquote details dl figure hgroup ol ul".split()) | PARAGRAPHS
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9)
 _FULL_PARAGRAPH_CHARS = 25
-_MAX_LINK_DENSITY = 0.5
+_LOOSE_PARAGRAPH_CHARS = 80
+_MENU_LINE_DENSITY = 0.75
 _SIBLING_POINTS = 8
 _SIBLING_SHARE = 0.2
 
@@ -50,7 +31,8 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, hidden elements and reader
     comments are left out. Character references are decoded, white space within a block becomes one
-    space, and blocks are joined by line feeds. Of equally good containers, the first wins.
+    space, and blocks are joined by line feeds. Of equally good containers, the smaller and then
+    the earlier wins.
 
     A page that is null, empty or without an article gives the empty text. Broken markup of any
     length and depth is accepted. Each row is read on its own, repeated or not, and an empty table
@@ -64,127 +46,87 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     return annotate_text(pages, html, lambda: kernel, "text string, n_chars long")
 
 
-def _name_words(element: Element) -> set[str]:
-    return {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", element.names))}
-
-
-def _ancestry(element: Element | None) -> Iterator[Element]:
-    while element:
-        yield element
-        element = element.parent
-
-
 def _points(text: str) -> float:
     commas = sum(map(text.count, ",،、，"))
     return min(len(text) / _FULL_PARAGRAPH_CHARS, 1) + min(len(text) // 100, 3) + commas
 
 
+def _is_menu_line(block: Block) -> bool:
+    is_mostly_links = block.link_chars > _MENU_LINE_DENSITY * len(block.text)
+    return is_mostly_links and not block.element.article and block.element.tag not in HEADINGS
+
+
 class _ScoredPage:
+    """Elements that wrap the very same text count as one box, for which the outermost stands."""
+
     def __init__(self, html: str):
         self.elements, blocks = parse_page(html)
-        self._measure(blocks)
-        furniture = self._furniture(blocks)
+        measure(self.elements, blocks)
+        furniture = find_furniture(self.elements)
         self.blocks = [block for block in blocks if block.element not in furniture]
-        self._measure(self.blocks)
+        measure(self.elements, self.blocks)
+
+        self.box, self.signs = {}, Counter()
+        for element in self.elements:
+            fills_parent = element.parent and element.parent.chars == element.chars
+            box = self.box[element] = self.box[element.parent] if fills_parent else element
+            is_named = element.tag == "main" or bool(element.words & ARTICLE_WORDS)
+            self.signs[box] = max(self.signs[box], 2 * (element.tag == "article") + is_named)
 
-        self.points, self.own_points = Counter(), Counter()
+        self.points, self.own_points, titled = Counter(), Counter(), set()
         for block in self.blocks:
-            element, points = block.element, _points(block.text)
-            container = element.parent if element.tag in PARAGRAPHS else element
-            self.own_points[container] += points
-            for share, ancestor in zip(_ANCESTOR_SHARES, _ancestry(container), strict=False):
-                self.points[ancestor] += share * points
-
-    def _measure(self, blocks: list[Block]) -> None:
-        """Count the characters, linked characters, blocks and top headings below each element."""
-        self.chars, self.link_chars, self.size, self.titles = tallies = [Counter() for _ in range(4)]
-        for block in blocks:
-            amounts = (len(block.text), block.link_chars, 1, block.element.tag == "h1")
-            for tally, amount in zip(tallies, amounts, strict=True):
-                tally[block.element] += amount
-        for element in reversed(self.elements):
-            for tally in tallies:
-                tally[element.parent] += tally[element]
-
-    def _link_density(self, element: Element) -> float:
-        return self.link_chars[element] / max(1, self.chars[element])
-
-    def _furniture(self, blocks: list[Block]) -> set[Element]:
-        """The elements that surround the article, and everything in them."""
-        wrappers = self._wrappers()
-        announced = {
-            block.element.parent
-            for block in blocks
-            if block.element.tag in HEADINGS and _FURNITURE_HEADING.fullmatch(block.text)
-        }
-        furniture, in_article = set(), set()
-        for element in self.elements[1:]:
-            parent, words = element.parent, _name_words(element) if element.names else set()
-            if element.tag in ("article", "main") or parent in in_article:
-                in_article.add(element)
-            marks = (words & _FURNITURE_WORDS) | ({element.tag} & _FURNITURE_TAGS)
-            # The header of the article itself holds its title.
-            if marks == {"header"} and element in in_article and self.titles[element]:
-                marks = set()
-            is_link_list = (
-                element.tag not in PARAGRAPHS | {"td", "th"}
-                and self._link_density(element) > _MAX_LINK_DENSITY
-                and self._prose(element) < _FULL_PARAGRAPH_CHARS * 2
-                and not self.titles[element]
-            )
-            is_announced = element in announced and not self.titles[element]
-            is_marked = bool(marks) and element not in wrappers
-            if parent in furniture or is_marked or is_link_list or is_announced:
-                furniture.add(element)
-        return furniture
-
-    def _prose(self, element: Element) -> int:
-        return self.chars[element] - self.link_chars[element]
-
-    def _wrappers(self) -> set[Element]:
-        """Elements that enclose the article whatever their names say, as page-wide forms do."""
-        main = next((element for element in self.elements if element.tag == "main"), None)
-        most = self._prose(self.elements[0]) / 2
-        return set(_ancestry(main)) | {
-            element
-            for element in self.elements
-            if self.titles[element] and self.size[element] > 2 and self._prose(element) > most
-        }
-
-    def _score(self, element: Element) -> float:
-        """Points less links, raised by each sign that the element is the article."""
-        signs = 2 * (element.tag == "article") + (element.tag == "main")
-        signs += bool(element.names and _name_words(element) & _ARTICLE_WORDS)
-        signs += self.titles[element] > 0 and self.size[element] > 1 and element.parent is not None
-        return (self.points[element] + signs) * (1 + signs / 2) * (1 - self._link_density(element))
+            points, boxes = _points(block.text), list(self._boxes_around(block))
+            self.own_points[boxes[0]] += points
+            for share, box in zip(_ANCESTOR_SHARES, boxes, strict=False):
+                self.points[box] += share * points
+            if block.element.tag == "h1":
+                titled.update([box for box in boxes if box.size > 1][:1])
+        self.signs.update(titled)
+
+    def _boxes_around(self, block: Block) -> Iterator[Element]:
+        box = self.box[block.element]
+        if box.tag in PARAGRAPHS:
+            box = self.box[box.parent]
+        for _ in _ANCESTOR_SHARES:
+            yield box
+            if not (box := self.box.get(box.parent)):
+                return
+
+    def _score(self, box: Element) -> float:
+        """Points less links, raised by each sign that the box is the article."""
+        signs = self.signs[box]
+        return (self.points[box] + signs) * (1 + signs / 2) * (1 - box.link_density)
 
     def _container(self) -> Element:
-        """The best-scored element, widened to the article of which it is only a part."""
-        best = max(filter(self.points.get, self.elements), key=self._score)
-        if article := next((one for one in _ancestry(best) if one.tag == "article"), None):
-            return article
-        while best.parent and (best.tag in _PIECES or self.chars[best.parent] == self.chars[best]):
-            best = best.parent
-        return best.parent if best.parent and best.parent.tag == "main" else best
+        """The best-scored box, widened to the article of which it is only a part."""
+        best = max(self.points, key=lambda box: (self._score(box), -box.chars))
+        if best.article:
+            return self.box[best.article]
+        while best.tag in _PIECES or (
+            best.parent and best.parent.tag == "main" and not best.titles
+        ):
+            best = self.box[best.parent]
+        return best
 
     def _continuations(self, container: Element) -> Iterator[Element]:
         """The siblings that are the title, loose paragraphs or further parts of the article."""
         enough = max(_SIBLING_POINTS, _SIBLING_SHARE * self.points[container])
-        for sibling in self.elements:
-            if sibling.parent is not container.parent or not self.chars[sibling]:
-                continue
-            is_twin = (sibling.tag, sibling.names) == (container.tag, container.names)
-            prose_share = 1 - self._link_density(sibling)
-            # A thread of comments has its points from many small containers, and none of its own.
-            is_strong = self.own_points[sibling] * prose_share >= enough
-            if container.tag in ("article", "main"):
-                continues = is_twin and is_strong
+        is_complete = container.first_block.element.article or container.tag == "main"
+        siblings = [one for one in self.elements if one.parent is container.parent and one.size]
+        for sibling, following in zip(siblings, [*siblings[1:], None], strict=True):
+            is_twin = sibling.kind == container.kind
+            # A thread of comments has its points from many small boxes, and none of its own.
+            is_strong = self.own_points[sibling] * (1 - sibling.link_density) >= enough
+            is_part = is_twin and (sibling.kind[1] or sibling.tag == "section")
+            is_loose = sibling.tag in _PIECES and sibling.prose >= _LOOSE_PARAGRAPH_CHARS
+            is_title = sibling.titles == sibling.size or (
+                sibling.tag in HEADINGS and following and following.kind == container.kind
+            )
+            if is_complete:
+                continues = is_twin and is_strong or is_title and not container.titles
             else:
-                is_part = is_twin and (sibling.names or sibling.tag == "section")
-                is_loose = sibling.tag in _PIECES and prose_share >= _MAX_LINK_DENSITY
-                continues = is_strong or is_part or (is_loose and not self.titles[container])
-            is_title = self.titles[sibling] == self.size[sibling] and not self.titles[container]
-            if continues or (is_title and prose_share >= _MAX_LINK_DENSITY):
+                continues = is_strong or is_part or (is_loose or is_title) and not container.titles
+            if continues and sibling.link_density <= MAX_LINK_DENSITY:
                 yield sibling
 
     def article(self) -> list[str]:
@@ -195,4 +137,4 @@ class _ScoredPage:
         for element in self.elements:
             if element.parent in kept:
                 kept.add(element)
-        return [block.text for block in self.blocks if block.element in kept]
+        return [one.text for one in self.blocks if one.element in kept and not _is_menu_line(one)]

@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that hold running text themselves, and those that hold such elements.
@@ -32,15 +34,39 @@ _ENDS = {
     "tr": ("td", "th", "tr"),
 }
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A class such as "has-sidebar" or "tag-cookies" describes the page and not the element.
+_DESCRIPTIVE = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S+")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
-@dataclass(eq=False)
 class Element:
-    """A block-level element. ``names`` are its class, id, role and item property."""
+    """A block-level element. ``words`` are those of its class, id, role and item property.
 
-    tag: str
-    names: str
-    parent: "Element | None"
+    Elements of one ``kind`` have the same tag and class.
+
+    ``measure`` fills in what lies below it: ``chars``, ``link_chars``, the number of blocks as
+    ``size``, that of top headings as ``titles``, and the ``first_block``.
+    """
+
+    def __init__(self, tag: str, attributes: dict, parent: "Element | None"):
+        names = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop"))))
+        self.tag, self.parent, self.kind = tag, parent, (tag, attributes.get("class"))
+        self.words = frozenset(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE.sub("", names))))
+        self.article = self if tag == "article" else parent and parent.article
+
+    def ancestry(self) -> Iterator["Element"]:
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
+    @property
+    def prose(self) -> int:
+        return self.chars - self.link_chars
+
+    @property
+    def link_density(self) -> float:
+        return self.link_chars / max(1, self.chars)
 
 
 @dataclass
@@ -62,40 +88,66 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     return builder.elements, builder.blocks
 
 
+def measure(elements: list[Element], blocks: list[Block]) -> None:
+    """Sum up for each element those of the ``blocks`` that lie below it."""
+    for element in elements:
+        element.chars = element.link_chars = element.size = element.titles = 0
+        element.first_block = None
+    for block in blocks:
+        element = block.element
+        element.chars += len(block.text)
+        element.link_chars += block.link_chars
+        element.size += 1
+        element.titles += element.tag == "h1"
+        while element and not element.first_block:
+            element.first_block, element = block, element.parent
+    for element in reversed(elements[1:]):
+        element.parent.chars += element.chars
+        element.parent.link_chars += element.link_chars
+        element.parent.size += element.size
+        element.parent.titles += element.titles
+
+
+class _OpenTag(NamedTuple):
+    tag: str
+    innermost_block: str
+    silent: bool = False
+    linked: bool = False
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.elements, self.blocks = [Element("body", "", None)], []
+        self.elements, self.blocks = [Element("body", {}, None)], []
         self._current = self.elements[0]
-        # The open tags, each with whether it is silent and whether it is within a link.
-        self._open, self._open_count = [("body", False, False)], Counter()
+        self._open, self._open_count = [_OpenTag("body", "body")], Counter()
         self._pieces, self._link_chars = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in ("br", "hr") and not self._open[-1][1]:
+        if tag in ("br", "hr") and not self._open[-1].silent:
             self.end_block()
         if tag in _NOT_NESTED:
             return
         if tag in _BLOCKS:
-            while self._current.tag in ("p", *HEADINGS, *_ENDS.get(tag, ())):
-                self.handle_endtag(self._current.tag)
+            while self._open[-1].innermost_block in ("p", *HEADINGS, *_ENDS.get(tag, ())):
+                self.handle_endtag(self._open[-1].innermost_block)
         elif tag == "a":
             self.handle_endtag("a")
 
-        _, silent, linked = self._open[-1]
-        given = dict(attrs)
-        silent = silent or tag in _SILENT or _is_hidden(given)
-        self._open.append((tag, silent, linked or (tag == "a" and "href" in given)))
+        outer, given = self._open[-1], dict(attrs)
+        silent = outer.silent or tag in _SILENT or _is_hidden(given)
+        linked = outer.linked or (tag == "a" and "href" in given)
+        block = tag if tag in _BLOCKS else outer.innermost_block
+        self._open.append(_OpenTag(tag, block, silent, linked))
         self._open_count[tag] += 1
         if tag in _BLOCKS and not silent:
             self.end_block()
-            names = " ".join(filter(None, map(given.get, ("class", "id", "role", "itemprop"))))
-            self._current = Element(tag, names, self._current)
+            self._current = Element(tag, given, self._current)
             self.elements.append(self._current)
 
     def handle_endtag(self, tag: str) -> None:
         while self._open_count[tag]:
-            innermost, silent, _ = self._open[-1]
+            innermost, _, silent, _ = self._open[-1]
             if innermost in _BLOCKS and not silent:
                 # The end of a misnested inline element does not end the block that it is in.
                 if tag not in _BLOCKS:
@@ -108,7 +160,7 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        _, silent, linked = self._open[-1]
+        *_, silent, linked = self._open[-1]
         if not silent:
             self._pieces.append(data)
             self._link_chars += len(" ".join(data.split())) if linked else 0

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.numbers import total
 from cartilha.operators.joins import Lookup, broadcast_limit, null_safe_join, row_bytes
-from cartilha.session import checkpoint
+from cartilha.session import checkpoint, measured_checkpoint
 
 # Java matches this ten times faster than the same class written as a negation.
 _WORD = r"[a-zA-Z0-9\x80-\x{10FFFF}]+"
@@ -193,8 +193,7 @@ def _in_blocks(benchmark: DataFrame, join: Callable[[DataFrame], DataFrame]) ->
 
     The benchmark's side is measured and broadcast. One above the limit goes block by block.
     """
-    benchmark = checkpoint(benchmark)
-    size = benchmark.agg(total(row_bytes(benchmark.schema))).first()[0]
+    benchmark, size = measured_checkpoint(benchmark, total(row_bytes(benchmark.schema)))
     count = max(1, math.ceil(size / max(1, broadcast_limit(benchmark.sparkSession))))
     number = F.pmod(F.xxhash64(*benchmark.columns), F.lit(count)) if count > 1 else F.lit(0)
     blocks = (F.broadcast(benchmark.where(number == block)) for block in range(count))

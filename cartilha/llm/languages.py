@@ -54,7 +54,9 @@ def learn_languages(
     The model takes half a megabyte per language, whatever the corpus. ``max_languages`` bounds
     it: more labels than that are refused, since the column then hardly holds languages.
     """
-    rows = labelled.select(F.col(label).cast("string").alias("lang"), plain_text(text).alias("text"))
+    rows = labelled.select(
+        F.col(label).cast("string").alias("lang"), plain_text(text).alias("text")
+    )
     rows = rows.where(F.col("lang").isNotNull())
     documents = dict(sorted(rows.groupBy("lang").count().limit(max_languages + 1).collect()))
     if len(documents) > max_languages:

@@ -185,7 +185,9 @@ def _candidates(signed: DataFrame, similarity: Similarity) -> DataFrame:
     colliding = Lookup(neighbourhoods, ["node"]).attach(signed, "inner")
 
     samples = colliding.select("node", F.posexplode("signature").alias("sample", "value"))
-    holders = samples.groupBy("sample", "value").agg(F.min("node").alias("node"), F.count("*").alias("n"))
+    holders = samples.groupBy("sample", "value").agg(
+        F.min("node").alias("node"), F.count("*").alias("n")
+    )
     unshared = holders.where(F.col("n") == 1).groupBy("node").count()
     loners = unshared.where(F.col("count") > similarity.samples - similarity.min_agreement)
     remaining = Lookup(loners.select("node"), ["node"]).attach(colliding, "left_anti")

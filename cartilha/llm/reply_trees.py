@@ -75,7 +75,9 @@ def _paths(nodes: DataFrame) -> DataFrame:
     on. Each such table doubles the known part of all paths, so depth costs only its logarithm.
     """
     above = nodes.select(*_NODE, F.col("parent_id").alias("above"))
-    present = Lookup(nodes.select("tree_id", F.col("message_id").alias("above")), ["tree_id", "above"])
+    present = Lookup(
+        nodes.select("tree_id", F.col("message_id").alias("above")), ["tree_id", "above"]
+    )
     jumps = [Lookup(present.attach(above, "left_semi"), _NODE)]
     # No path is longer than its tree. Jumps that go on beyond that run in a cycle.
     largest = nodes.groupBy("tree_id").count().agg(F.max("count")).first()[0] or 0

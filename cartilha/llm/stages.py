@@ -63,7 +63,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """
     tokenizer = bpe.build_tokenizer(bpe.read_ranks())
     decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer, output="round_trip")
-    return decoded.withColumn("round_trip", F.col("round_trip") == plain_text("text").cast("binary"))
+    return decoded.withColumn(
+        "round_trip", F.col("round_trip") == plain_text("text").cast("binary")
+    )
 
 
 def _keep(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], verdict: Column) -> DataFrame:

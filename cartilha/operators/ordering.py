@@ -37,7 +37,8 @@ def running_totals(
     within = Window.partitionBy(*piece).orderBy(*order)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     throughout = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = ranged.select(
+    # Each range goes to the task of its own number. A hash would pile several into one task.
+    local = ranged.repartitionById(max(1, ranged.rdd.getNumPartitions()), _RANGE).select(
         "*",
         *(F.sum(amount).over(so_far).alias(f"_local_{name}") for name, amount in amounts.items()),
         *(F.sum(amount).over(throughout).alias(f"_own_{name}") for name, amount in amounts.items()),
@@ -66,11 +67,19 @@ def _carries(ranged: DataFrame, amounts: Mapping[str, Column], by: Sequence[str]
     ).where(F.col("_pieces") > 1)
 
 
-def number_rows(
-    df: DataFrame, order: Order, by: Sequence[str] = (), name: str = "position"
-) -> DataFrame:
-    """Number the rows of each group from 1, however many there are."""
-    return running_totals(df, order, {name: F.lit(1)}, by).drop(f"{name}_total")
+def number_rows(df: DataFrame, order: Order, name: str = "position") -> DataFrame:
+    """Number the rows from 1, however many there are, with a single shuffle."""
+    ranged = checkpoint(
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({_RANGE: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+    )
+    ranges = ranged.groupBy(_RANGE).agg(
+        F.count("*").alias("_rows"), F.max("_serial").alias("_last")
+    )
+    shift = F.sum("_rows").over(Window.orderBy(_RANGE)) - F.col("_last")
+    shifted = ranged.join(F.broadcast(ranges.select(_RANGE, shift.alias("_shift"))), _RANGE)
+    return shifted.select(*df.columns, (F.col("_serial") + F.col("_shift")).alias(name))
 
 
 def top_rows(df: DataFrame, order: Order, count: int, name: str = "position") -> DataFrame:

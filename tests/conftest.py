@@ -28,15 +28,17 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    changed = []
+    earlier = {}
 
     def change(key, value):
-        changed.append(key)
+        earlier.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
 
     yield change
-    for key in changed:
+    for key, value in earlier.items():
         spark.conf.unset(key)
+        if value is not None:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture

@@ -8,11 +8,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cartilha.operators.correlation import spearman
-from cartilha.operators.ordering import extreme_percentile_rows, running_totals
+from cartilha.operators.ordering import extreme_percentile_rows, number_rows, running_totals
 from cartilha.operators.quantiles import approximate_edges, medians, quantile_edges
 from cartilha.operators.reshape import canonical_layout, repeat_rows
 from cartilha.session import small_frame
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -28,6 +28,21 @@ def test_running_totals_equal_a_plain_window(spark, by):
     assert_same_rows(running_totals(rows, [F.desc("id")], {"sum": F.col("x")}, by), expected)
 
 
+def test_every_range_keeps_a_task_of_its_own(spark):
+    totals = running_totals(spark.range(8_000), ["id"], {"sum": F.lit(1)})
+    tasks = totals.withColumn("task", F.spark_partition_id()).toPandas().task
+    rows_side = physical_plan(totals).split("BroadcastExchange")[0]
+    assert tasks.nunique() == 8
+    assert "hashpartitioning" not in rows_side
+
+
+@pytest.mark.parametrize("count", [0, 3, 5_000])
+def test_numbering_shuffles_the_rows_only_once(spark, count):
+    numbered = number_rows(spark.range(count), [F.desc("id")])
+    assert "Exchange" not in physical_plan(numbered).split("BroadcastExchange")[0]
+    assert_same_rows(numbered, [(value, count - value) for value in range(count)])
+
+
 @settings(
     max_examples=8,
     deadline=None,

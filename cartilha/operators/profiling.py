@@ -85,14 +85,16 @@ def summarise_numbers(
     )
 
 
-def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def value_counts(
+    df: DataFrame, columns: Sequence[str], frequency: Column | None = None
+) -> DataFrame:
     """Per column and non-null value, as text: its rows, its share and its place by frequency."""
     members = records(
         {"column_name": name, "member": F.col(name).cast("string")} for name in columns
     )
     counts = (
         df.groupBy(*columns)
-        .agg(F.count("*").alias("_rows"))
+        .agg((F.count("*") if frequency is None else F.sum(frequency)).alias("_rows"))
         .select("_rows", F.inline(members))
         .where(F.isnotnull("member"))
         .groupBy("column_name", "member")

@@ -1,6 +1,6 @@
 """How complete the feature table is, and whom the test reached."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.domain import (
@@ -24,13 +24,13 @@ from cartilha.sources.tables import Sources
 SCHOOL_COLUMNS = (*LITERACY.keys, *LITERACY.categorical, SCHOOL_SIZE)
 
 
-def column_profile(pupils: DataFrame, schools: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """Profile each column at the coarsest grain that has it: pupil rows, or one of two tallies."""
+def column_profile(features: Features) -> DataFrame:
+    """Profile each column at the coarsest grain that has it: pupil, school or municipality."""
     return union_all(
         [
-            profile_columns(pupils, [WEIGHT, LABEL]),
-            profile_columns(schools, SCHOOL_COLUMNS, tally_size()),
-            profile_columns(municipalities, CONTEXT_FEATURES, tally_size()),
+            profile_columns(features.pupils, [WEIGHT, LABEL]),
+            profile_columns(features.tallies, SCHOOL_COLUMNS, tally_size()),
+            profile_columns(features.tallies, CONTEXT_FEATURES, tally_size()),
         ]
     )
 
@@ -47,15 +47,14 @@ def state_coverage(pupils: DataFrame) -> DataFrame:
     )
 
 
-def class_and_network(pupils: DataFrame) -> DataFrame:
-    return value_counts(pupils, [LABEL, "rede"])
+def class_and_network(pupils: DataFrame, frequency: Column | None = None) -> DataFrame:
+    return value_counts(pupils, [LABEL, "rede"], frequency)
 
 
 @job
 def feature_column_profile(spark: SparkSession, source: str) -> DataFrame:
     """Profile each column of the feature table: type, nulls and exact number of distinct values."""
-    features = Features.from_sources(Sources(spark, source))
-    return column_profile(features.pupils, features.tallies, features.tallies)
+    return column_profile(Features.from_sources(Sources(spark, source)))
 
 
 @job

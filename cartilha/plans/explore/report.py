@@ -6,9 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.domain import CONTEXT_FEATURES, LABEL
-from cartilha.operators.reshape import class_counts, tally, union_all
-from cartilha.plans.assemble.features import stored_features
+from cartilha.domain import CONTEXT_FEATURES, LABEL, LITERACY, WEIGHT
+from cartilha.functions.numbers import total
+from cartilha.functions.records import named
+from cartilha.operators.reshape import union_all
+from cartilha.plans.assemble.features import PEER_GROUP, stored_features
 from cartilha.plans.explore import profile, rates, target_gaps
 from cartilha.registry import job
 from cartilha.session import checkpoint, run_together
@@ -38,18 +40,17 @@ def exploratory_report(
     Each ``section`` is named after the job that gives the same figures in full.
     """
     sources, workspace = Sources(spark, source), Workspace(spark, output_dir)
-    pupils = stored_features(sources, workspace)
+    groups = checkpoint(_condensed(stored_features(sources, workspace)))
     # Context is constant within a municipality and year, so any of its values will do.
     context = (F.min(name).alias(name) for name in CONTEXT_FEATURES)
-    units = checkpoint(rates.municipal_years(pupils, *class_counts(LABEL), *context))
-    schools = checkpoint(tally(pupils, profile.SCHOOL_COLUMNS, LABEL))
+    units = checkpoint(rates.municipal_years(groups, *context))
     gaps = target_gaps.municipal_gaps(sources)
 
     studies = {
-        "feature_column_profile": lambda: profile.column_profile(pupils, schools, units),
-        "class_and_network_counts": lambda: profile.class_and_network(pupils),
-        "weighted_literacy_rates": lambda: rates.literacy_rates(pupils),
-        "state_coverage_by_year": lambda: profile.state_coverage(schools),
+        "feature_column_profile": lambda: _null_shares(groups),
+        "class_and_network_counts": lambda: profile.class_and_network(groups, F.col("pupils")),
+        "weighted_literacy_rates": lambda: rates.literacy_rates(groups),
+        "state_coverage_by_year": lambda: profile.state_coverage(groups),
         "context_rank_correlations": lambda: rates.rank_correlations(units),
         "rate_by_development_quintile": lambda: rates.development_quintiles(units),
         "rate_by_urbanization_band": lambda: rates.urbanization_bands(units),
@@ -60,6 +61,24 @@ def exploratory_report(
     return workspace.write_table("exploratory_report", union_all(sections).hint("rebalance"))
 
 
+def _condensed(pupils: DataFrame) -> DataFrame:
+    """The only pass over the pupils: one row per peer group and label, with their summed weight."""
+    return pupils.groupBy(*PEER_GROUP, LABEL).agg(
+        F.count("*").alias("pupils"),
+        F.count(WEIGHT).alias("weighted_pupils"),
+        F.sum(WEIGHT).alias(WEIGHT),
+        *(F.min(name).alias(name) for name in LITERACY.numeric),
+    )
+
+
+def _null_shares(groups: DataFrame) -> DataFrame:
+    shared = (*PEER_GROUP, LABEL, *LITERACY.numeric)
+    gaps = {name: total("pupils", where=F.isnull(name)) for name in shared}
+    gaps[WEIGHT] = total(F.col("pupils") - F.col("weighted_pupils"))
+    shares = {name: 100 * count / F.sum("pupils") for name, count in gaps.items()}
+    return groups.agg(*named(shares)).unpivot([], None, "column_name", "null_pct")
+
+
 def _section(name: str, study: Callable[[], DataFrame]) -> DataFrame:
     naming, value = FIGURES[name]
     item = F.concat_ws(":", *naming) if naming else F.lit("all")

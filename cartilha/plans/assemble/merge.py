@@ -24,13 +24,13 @@ LOAD_CUTOFFS = (datetime(2024, 12, 1, tzinfo=UTC), datetime(2025, 3, 1, tzinfo=U
 class IncrementalFeatures:
     """A feature table that grows by loads, in any order, and always equals a full build.
 
-    A load adds its own rows, and rewrites only the files that hold a school whose size it changes.
+    It lies in buckets by year and school, and a load reads and rewrites only those of its schools.
     """
 
     def __init__(self, workspace: Workspace, context: MunicipalContext):
         self._context = context
         path = workspace.path("incremental_feature_table")
-        self.table = MergeableTable(workspace.spark, path, FEATURE_TABLE)
+        self.table = MergeableTable(workspace.spark, path, FEATURE_TABLE, SCHOOL_YEAR)
 
     def merge(self, load: DataFrame) -> None:
         """Add the measured pupils of a load of raw records.
@@ -38,13 +38,16 @@ class IncrementalFeatures:
         Records whose id is already stored are passed over, so a load can safely be applied
         again. Copies of a record have one time of receipt, and so always arrive together.
         """
-        stored, pupils = self.table.read(), measured(load)
+        pupils = measured(load)
+        stored = self.table.read(self.table.buckets_of(pupils))
         known = pupils.select(PUPIL).distinct().join(stored.select(PUPIL).distinct(), PUPIL, "semi")
         arrived = Lookup(known, [PUPIL]).attach(pupils, "left_anti")
         counts = checkpoint(arrived.groupBy(*UNIT, SCHOOL).count())
         if counts.isEmpty():
             return
 
+        buckets = self.table.buckets_of(counts)
+        stored = self.table.read(buckets)
         grown = counts.select(*SCHOOL_YEAR).distinct()
         stored_sizes = stored.select(*SCHOOL_YEAR, F.col(SCHOOL_SIZE).alias("count")).distinct()
         parts = stored_sizes.join(grown, list(SCHOOL_YEAR)).unionByName(counts.drop(MUNICIPALITY))
@@ -56,12 +59,9 @@ class IncrementalFeatures:
             ],
         )
         added = Lookup(sizes.attach(described), [*UNIT, SCHOOL], F.col("count")).attach(arrived)
-
-        def add_and_resize(touched: DataFrame) -> DataFrame:
-            rows = sizes.attach(touched).unionByName(added, allowMissingColumns=True)
-            return rows.withColumn(SCHOOL_SIZE, F.coalesce("_new_size", SCHOOL_SIZE))
-
-        self.table.merge(sizes.table.select(*SCHOOL_YEAR), add_and_resize)
+        rows = sizes.attach(stored).unionByName(added, allowMissingColumns=True)
+        resized = rows.withColumn(SCHOOL_SIZE, F.coalesce("_new_size", SCHOOL_SIZE))
+        self.table.replace(buckets, resized)
 
 
 def split_into_loads(pupils: DataFrame, cutoffs: Sequence[datetime]) -> list[DataFrame]:

@@ -3,6 +3,7 @@
 import json
 import posixpath
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from typing import Any
 
@@ -68,15 +69,22 @@ class Journal:
 
     def latest(self) -> Any:
         """The newest document, or None."""
-        numbers = self._numbers()
-        return read_document(self.spark, self._path(max(numbers))) if numbers else None
+        newest = self._length()
+        return read_document(self.spark, self._path(newest)) if newest else None
 
     def append(self, content: Any) -> None:
-        write_document(self.spark, self._path(max(self._numbers(), default=0) + 1), content)
+        write_document(self.spark, self._path(self._length() + 1), content)
 
-    def _numbers(self) -> list[int]:
-        stems = (name.removesuffix(".json") for name in list_names(self.spark, self.folder))
-        return [int(stem) for stem in stems if stem.isdigit()]
+    def _length(self) -> int:
+        """Numbers have no gaps, so the last one is found by bisection and nothing is listed."""
+
+        def is_free(number: int) -> bool:
+            return not exists(self.spark, self._path(number))
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free) - 1
 
     def _path(self, number: int) -> str:
         return f"{self.folder}/{number:010d}.json"

@@ -1,61 +1,71 @@
-"""A Parquet table that takes merges by rewriting only the files they touch."""
+"""A Parquet table that takes merges by rewriting only the buckets they touch."""
 
-import posixpath
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartilha.session import checkpoint
-from cartilha.sources.files import Journal
+from cartilha.session import checkpoint, shuffle_partitions
+from cartilha.sources.files import Journal, list_names
+
+BUCKETS_SETTING = "spark.cartilha.mergeBuckets"
 
 
 class MergeableTable:
-    """A journal lists the files that make up the table.
+    """Rows lie in buckets by the hash of their ``keys``, and a journal names each bucket's folder.
 
-    A merge writes new files first and the journal entry last. One that is interrupted is
-    therefore never seen, and readers keep a consistent table while one is under way.
-    Superseded files stay until the owner's retention rules remove them.
+    The number of buckets is fixed by the first merge, and bounds all that the journal and the
+    caller hold. A merge writes new folders first and the journal entry last. One that is
+    interrupted is therefore never seen, and readers keep a consistent table while one is under
+    way. Superseded folders stay until the owner's retention rules remove them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.keys = list(keys)
         self._journal = Journal(spark, f"{path}/journal")
+        wanted = int(spark.conf.get(BUCKETS_SETTING, str(shuffle_partitions(spark))))
+        self._bucket_count = (self._journal.latest() or {}).get("buckets", wanted)
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets in which the keys of ``rows`` belong."""
+        return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
 
-    def read(self) -> DataFrame:
-        return self._read(self._files())
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The whole table, or some of its buckets."""
+        folders = self._folders()
+        wanted = folders.keys() if buckets is None else folders.keys() & set(buckets)
+        paths = [f"{self.path}/data/{folders[bucket]}/_bucket={bucket}" for bucket in wanted]
+        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
 
-    def merge(self, keys: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the files that hold any of the distinct ``keys`` by ``rewrite(their rows)``."""
-        files = self._files()
-        located = self._read(files).select(*keys.columns, "_metadata.file_name").distinct()
-        holders = located.join(keys, keys.columns, "left_semi").select("file_name").distinct()
-        names = {row.file_name for row in holders.collect()} if files else set()
-        touched = {file for file in files if posixpath.basename(file) in names}
+    def replace(self, buckets: Collection[int], rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the ``buckets``, to which they have to belong."""
+        version = uuid.uuid4().hex
+        folder = f"{self.path}/data/{version}"
+        placed = rows.select(*self.schema.names, self._bucket().alias("_bucket"))
+        # Rebalancing splits a bucket that a frequent key has made large.
+        placed.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(folder)
 
-        folder = f"data/{uuid.uuid4().hex}"
-        rows = rewrite(self._read(touched)).select(*self.schema.names)
-        rows.write.parquet(f"{self.path}/{folder}")
-        parts = map(posixpath.basename, self._read([folder]).inputFiles())
-        self._journal.append(sorted((files - touched) | {f"{folder}/{part}" for part in parts}))
+        names = (name.partition("=")[2] for name in list_names(self.spark, folder))
+        folders, replaced = self._folders(), set(buckets)
+        kept = {bucket: folders[bucket] for bucket in folders.keys() - replaced}
+        written = {int(name): version for name in names if name}
+        self._journal.append({"buckets": self._bucket_count, "folders": kept | written})
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
+    def upsert(self, changes: DataFrame) -> None:
         """Store one row per key, in place of the row that key had. Repeating it is harmless."""
         changes = checkpoint(changes)
+        if buckets := self.buckets_of(changes):
+            kept = self.read(buckets).join(changes, self.keys, "left_anti")
+            self.replace(buckets, kept.unionByName(changes))
 
-        def replace_rows(stored: DataFrame) -> DataFrame:
-            kept = stored.join(changes, list(keys), "left_anti")
-            return kept.unionByName(changes).hint("rebalance")
-
-        if not changes.isEmpty():
-            self.merge(changes.select(*keys), replace_rows)
-
-    def _files(self) -> set[str]:
-        return set(self._journal.latest() or ())
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self._bucket_count))
 
-    def _read(self, files: Collection[str]) -> DataFrame:
-        paths = sorted(f"{self.path}/{file}" for file in files)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def _folders(self) -> dict[int, str]:
+        entry = self._journal.latest() or {"folders": {}}
+        return {int(bucket): folder for bucket, folder in entry["folders"].items()}

@@ -2,6 +2,5 @@
 
 Each run takes in what has arrived since the last run on the same ``output_dir`` and then ends, so
 it can be scheduled as often as results are wanted. Records come up to twenty months late and
-still count, so no job sets a watermark. State is kept per municipality, day or weight, never
-per pupil.
+still count, so no job sets a watermark. State is kept per municipality or day, never per pupil.
 """

@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from cartilha.domain import LABEL, MUNICIPALITY, SCORE, WEIGHT
 from cartilha.functions.numbers import flag
 from cartilha.functions.periods import utc_day
-from cartilha.functions.records import records
 from cartilha.operators.metrics import CUTOFF
 from cartilha.operators.quantiles import median
 from cartilha.operators.risk import finish_risk, risk_sums
 from cartilha.plans.act.risk import OBSERVED_RATE, PUBLISHED_NAMES, RISK, is_supported
 from cartilha.registry import job
+from cartilha.sources.mergeable import MergeableTable
 from cartilha.sources.tables import Sources
 from cartilha.sources.workspace import Workspace
-from cartilha.streaming.sinks import upsert_stream
+from cartilha.streaming.sinks import catch_up, read_batches, upsert_stream, write_batch
 
 
 @job
@@ -25,29 +25,37 @@ def stream_municipal_risk(
 
     Missing weights take the median of all weights so far, which every new score can move. So
     the stored table holds sums that do not depend on it, per municipality, and beside them the
-    frequency of each weight. One aggregate feeds both, which keeps them in step.
+    frequency of each weight in each batch. The stream itself keeps no state: a batch adds its sums
+    to the stored rows, each of which notes the last batch it took, so a repeat adds nothing.
     """
-    entries = records(
-        [
-            {"kind": "municipality", "key": F.col(MUNICIPALITY)},
-            {"kind": "weight", "key": F.col(WEIGHT).cast("string")},
-        ]
+    workspace, arriving = Workspace(spark, output_dir), Sources(spark, source).stream(
+        "scored_pupils"
     )
-    running = (
-        Sources(spark, source)
-        .stream("scored_pupils")
-        .select(LABEL, SCORE, WEIGHT, F.inline(entries))
-        .where(F.isnotnull("key"))
-        .groupBy("kind", "key")
-        .agg(*risk_sums(LABEL, SCORE, WEIGHT))
-    )
-    stored = upsert_stream(running, Workspace(spark, output_dir), "risk_sums", ["kind", "key"])
 
-    def of_kind(kind: str, key: str, key_type: str) -> DataFrame:
-        return stored.where(F.col("kind") == kind).withColumn(key, F.col("key").cast(key_type))
+    def sums_of(scores: DataFrame, number: int) -> DataFrame:
+        sums = scores.groupBy(MUNICIPALITY).agg(*risk_sums(LABEL, SCORE, WEIGHT))
+        return sums.withColumn("last_batch", F.lit(number).cast("bigint"))
+
+    def weights_of(scores: DataFrame) -> DataFrame:
+        return scores.groupBy(WEIGHT).count()
+
+    schema = sums_of(arriving, 0).schema
+    table = MergeableTable(spark, workspace.path("risk_sums"), schema, [MUNICIPALITY])
+
+    def take_in(batch: DataFrame, number: int) -> None:
+        write_batch(workspace, "weight_counts", number, weights_of(batch))
+        added = sums_of(batch, number)
+        stored = table.read(table.buckets_of(added))
+        already_in = stored.where(F.col("last_batch") >= number)
+        parts = added.join(already_in, MUNICIPALITY, "left_anti").unionByName(stored)
+        totals = (F.sum(name).alias(name) for name in schema.names[1:-1])
+        table.upsert(
+            parts.groupBy(MUNICIPALITY).agg(*totals, F.max("last_batch").alias("last_batch"))
+        )
 
-    fill = median(of_kind("weight", WEIGHT, "double"), WEIGHT, frequency=F.col("rows"))
-    risk = finish_risk(of_kind("municipality", MUNICIPALITY, "string"), MUNICIPALITY, fill)
+    catch_up(arriving.select(MUNICIPALITY, LABEL, SCORE, WEIGHT), workspace, "risk_sums", take_in)
+    weights = read_batches(workspace, "weight_counts", weights_of(arriving).schema)
+    risk = finish_risk(table.read(), MUNICIPALITY, median(weights, WEIGHT, F.col("count")))
     return risk.withColumnsRenamed(PUBLISHED_NAMES).select(
         MUNICIPALITY, "alunos", is_supported().alias("supported"), OBSERVED_RATE, RISK
     )

@@ -34,8 +34,8 @@ def upsert_stream(
 
     Batches carry the new totals of the keys they change, not increments, so a repeat is harmless.
     """
-    table = MergeableTable(workspace.spark, workspace.path(name), aggregate.schema)
-    catch_up(aggregate, workspace, name, lambda changed, _: table.upsert(changed, keys))
+    table = MergeableTable(workspace.spark, workspace.path(name), aggregate.schema, keys)
+    catch_up(aggregate, workspace, name, lambda changed, _: table.upsert(changed))
     return table.read()
 
 
@@ -53,9 +53,17 @@ def append_stream(
     """
 
     def append(batch: DataFrame, number: int) -> None:
-        workspace.write_table(f"{name}/batch={number}", transform(batch).select(*schema.names))
+        write_batch(workspace, name, number, transform(batch).select(*schema.names))
 
     catch_up(stream, workspace, name, append)
+    return read_batches(workspace, name, schema)
+
+
+def write_batch(workspace: Workspace, name: str, number: int, rows: DataFrame) -> None:
+    workspace.write_table(f"{name}/batch={number}", rows)
+
+
+def read_batches(workspace: Workspace, name: str, schema: StructType) -> DataFrame:
     spark, path = workspace.spark, workspace.path(name)
     written = [path] if files.exists(spark, path) else []
     return spark.read.schema(schema).parquet(*written).select(*schema.names)

@@ -1,14 +1,18 @@
 """NumPy on batches of rows, for the dense arithmetic that Spark has no function for."""
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Kernels prepare tables for each call, so they get several of Spark's batches at a time.
+_BLOCK_BYTES = 32 * 1024 * 1024
+
 
 def ship_with_tasks(kernel: Callable) -> None:
     """Let a function travel with the tasks that call it.
@@ -24,16 +28,31 @@ def as_matrix(arrays: pa.Array) -> np.ndarray:
     return arrays.flatten().to_numpy().reshape(len(arrays), -1)
 
 
+def _blocks(batches: Iterator[pa.Array]) -> Iterator[np.ndarray]:
+    held = []
+    for batch in batches:
+        held.append(as_matrix(batch))
+        if sum(matrix.nbytes for matrix in held) >= _BLOCK_BYTES:
+            yield np.concatenate(held)
+            held = []
+    if held:
+        yield np.concatenate(held)
+
+
 def map_matrix(
-    vectors: Column | str, kernel: Callable[[np.ndarray, list], np.ndarray], shared: Broadcast
+    vectors: Column | str, kernel: Callable[[np.ndarray, Any], np.ndarray], model: Any
 ) -> Column:
-    """Apply ``kernel(matrix, shared.value)``, which gives a row of doubles for each input row."""
+    """Apply ``kernel(matrix, model)``, which gives a row of doubles for each input row.
+
+    The model goes to every executor, so its size must not depend on the data.
+    """
     ship_with_tasks(kernel)
 
     @F.arrow_udf("array<double>")
-    def apply_kernel(batch: pa.Array) -> pa.Array:
-        result = kernel(as_matrix(batch), shared.value)
-        offsets = np.arange(len(batch) + 1, dtype=np.int32) * result.shape[1]
-        return pa.ListArray.from_arrays(offsets, result.ravel())
+    def apply_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for block in _blocks(batches):
+            result = kernel(block, model)
+            offsets = np.arange(len(block) + 1, dtype=np.int32) * result.shape[1]
+            yield pa.ListArray.from_arrays(offsets, result.ravel())
 
     return apply_kernel(vectors)

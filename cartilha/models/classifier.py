@@ -1,15 +1,16 @@
 """A fitted model together with its preprocessing."""
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.models.encoding import Encoding
-from cartilha.models.learners import Learner
-from cartilha.models.stages import PROBABILITY, Encode
+from cartilha.models.learners import Learner, fit_together
+from cartilha.models.stages import PROBABILITY, BoostedScore, Encode
 from cartilha.models.training_set import TrainingSet
+from cartilha.models.trees import Ensemble
 from cartilha.sources import files
 from cartilha.spec import FeatureSpec
 
@@ -26,11 +27,15 @@ class Classifier:
     @classmethod
     def fit(cls, rows: DataFrame, spec: FeatureSpec, learner: Learner) -> "Classifier":
         """Learn preprocessing and model from ``rows`` alone: feature rows, or a tally of them."""
-        return cls.fit_prepared(TrainingSet.prepare(rows, spec, learner.scaled), learner)
+        return cls.fit_all([(TrainingSet.prepare(rows, spec, learner.scaled), learner)])[0]
 
     @classmethod
-    def fit_prepared(cls, training: TrainingSet, learner: Learner) -> "Classifier":
-        return cls(PipelineModel([Encode(**asdict(training.encoding)), *learner.fit(training)]))
+    def fit_all(cls, fits: Sequence[tuple[TrainingSet, Learner]]) -> list["Classifier"]:
+        """One classifier for each training set and learner, all fitted at the same time."""
+        return [
+            cls(PipelineModel([Encode(**asdict(training.encoding)), *stages]))
+            for (training, _), stages in zip(fits, fit_together(fits), strict=True)
+        ]
 
     @classmethod
     def load(cls, path: str) -> "Classifier":
@@ -60,9 +65,11 @@ class Classifier:
         return [*encoding.medians, *encoding.categories]
 
     @property
-    def boosted_trees(self) -> GBTClassificationModel | None:
-        stages = self.model.stages
-        return next((stage for stage in stages if isinstance(stage, GBTClassificationModel)), None)
+    def ensemble(self) -> Ensemble:
+        """The trees of a boosted model, for explanations."""
+        if not isinstance(self.model.stages[-1], BoostedScore):
+            raise TypeError("Only boosted trees can be explained")
+        return self.model.stages[-1].ensemble
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the probability of the positive class. Score a tally to do equal rows only once."""

@@ -1,5 +1,6 @@
 """Imputation, scaling and indicator columns, learned from training rows and applied to any."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -7,12 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.codes import decode
+from cartilha.operators.ordering import number_rows
 from cartilha.operators.quantiles import medians
 from cartilha.operators.reshape import melt
 
-# More indicator columns than this mean that an id was declared as a category.
-MAX_INDICATORS = 2_000
-
 
 @dataclass(frozen=True)
 class Encoding:
@@ -35,12 +34,18 @@ class Encoding:
         categorical: Sequence[str] = (),
         scaled: bool = False,
         frequency: Column | None = None,
+        max_indicators: int | None = None,
     ) -> "Encoding":
-        """Learn from ``df``, each row of which stands for ``frequency`` training rows."""
+        """Learn from ``df``, each row of which stands for ``frequency`` training rows.
+
+        Every category gets its indicator. To guard against an id that was declared a category by
+        mistake, ``max_indicators`` refuses a greater number.
+        """
         frequency = F.lit(1) if frequency is None else frequency
         middles = medians(df, numeric, frequency)
         scaling = _learn_scaling(df, middles, frequency) if scaled and middles else {}
-        return cls(middles, scaling, _learn_categories(df, categorical) if categorical else {})
+        categories = _learn_categories(df, categorical, max_indicators) if categorical else {}
+        return cls(middles, scaling, categories)
 
     @property
     def indicator_names(self) -> list[str]:
@@ -72,8 +77,13 @@ class Encoding:
         """Which of all the indicators a categorical feature sets. Null for an unseen value."""
         places = self.indicator_places()[feature]
         null_place = places.pop(None, None)
-        value = F.col(feature)
-        return F.when(value.isNull(), null_place).otherwise(decode(value, places)).cast("int")
+        # One literal for the whole list keeps the plan small, however many values there are.
+        values, value = F.from_json(
+            F.lit(json.dumps(list(places))), "array<string>"
+        ), F.col(feature)
+        offset = F.nullifzero(F.array_position(values, value.cast("string"))) - 1
+        first = min(places.values(), default=0)
+        return F.when(value.isNull(), null_place).otherwise(first + offset).cast("int")
 
     def encode(self, df: DataFrame, output: str) -> DataFrame:
         """Add the design vector, an array of doubles, as ``output``."""
@@ -104,10 +114,31 @@ def _learn_scaling(
     }
 
 
-def _learn_categories(df: DataFrame, features: Sequence[str]) -> dict[str, list[str | None]]:
-    values = df.unpivot([], list(features), "feature", "value").distinct()
-    seen = values.limit(MAX_INDICATORS + 1).collect()
-    if len(seen) > MAX_INDICATORS:
-        raise ValueError(f"{', '.join(features)} have over {MAX_INDICATORS} values between them")
-    seen.sort(key=lambda row: (row.value is None, row.value or ""))
+def _categories(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    return df.unpivot([], list(features), "feature", "value").distinct()
+
+
+def _learn_categories(
+    df: DataFrame, features: Sequence[str], limit: int | None
+) -> dict[str, list[str | None]]:
+    """They are as many as the entries of one design vector, and so fit wherever a row does."""
+    values = _categories(df, features)
+    if limit is not None and values.count() > limit:
+        raise ValueError(f"{', '.join(features)} have over {limit} values between them")
+    seen = sorted(values.collect(), key=lambda row: (row.value is None, row.value or ""))
     return {name: [row.value for row in seen if row.feature == name] for name in features}
+
+
+def indicator_table(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each ``feature`` and ``value`` with the ``index`` and ``name`` of its indicator.
+
+    The order is that of the design vector, but the table stays on the cluster and can be any size.
+    """
+    place = decode(F.col("feature"), {name: at for at, name in enumerate(features)})
+    numbered = number_rows(_categories(df, features), [place, F.asc_nulls_last("value")])
+    return numbered.select(
+        "feature",
+        "value",
+        (F.col("position") - 1).cast("int").alias("index"),
+        F.concat_ws("_", "feature", F.coalesce("value", F.lit("None"))).alias("name"),
+    )

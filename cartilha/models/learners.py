@@ -1,16 +1,20 @@
-"""The candidate classifiers. Each states its settings and has MLlib fit a training set."""
+"""The candidate classifiers. Each states its settings and has Spark fit a training set."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar
 
 import numpy as np
 from pyspark.ml import Estimator, Transformer
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartilha.models.boosting import boost
+from cartilha.models.histograms import Settings
 from cartilha.models.stages import (
     DESIGN,
     PROBABILITY,
@@ -23,12 +27,15 @@ from cartilha.models.training_set import TrainingSet
 from cartilha.operators.reshape import (
     POSITIVES,
     canonical_layout,
-    copy_run,
-    repeat_rows,
+    cut_into_runs,
+    expand_runs,
     split_classes,
     tally_size,
 )
-from cartilha.session import small_frame
+from cartilha.session import run_together, small_frame
+
+PARALLEL_FITS_SETTING = "spark.cartilha.parallelFits"
+DEFAULT_PARALLEL_FITS = 12
 
 
 class Learner(ABC):
@@ -39,11 +46,6 @@ class Learner(ABC):
     @abstractmethod
     def fit(self, training: TrainingSet) -> list[Transformer]: ...
 
-    @property
-    def effort(self) -> int:
-        """A rough number of passes over the data, so that long fits can be started first."""
-        return 1
-
 
 @dataclass(frozen=True)
 class MajorityClass(Learner):
@@ -140,10 +142,6 @@ class RandomForest(Learner):
     row_share: float = 0.5
     seed: int = 42
 
-    @property
-    def effort(self) -> int:
-        return self.trees * self.max_depth
-
     def fit(self, training: TrainingSet) -> list[Transformer]:
         forest = RandomForestClassifier(
             numTrees=self.trees,
@@ -162,9 +160,9 @@ class RandomForest(Learner):
 class BoostedTrees(Learner):
     """Gradient-boosted trees on log-loss, fitted on the tally with its counts as weights.
 
-    MLlib grows trees level by level, so ``max_leaves`` of 31, 63 or 127 mean a depth of 5, 6 or 7.
-    It draws ``column_share`` anew at each split and has no penalty on leaf values. A ``row_share``
-    below 1 needs single rows, and so costs more than using all of them.
+    Trees grow level by level, so ``max_leaves`` of 31, 63 or 127 mean a depth of 5, 6 or 7. Each
+    tree draws ``column_share`` of the columns and ``row_share`` of the single rows behind the
+    tally. ``l2_penalty`` shrinks the leaf values.
     """
 
     trees: int = 400
@@ -173,6 +171,7 @@ class BoostedTrees(Learner):
     min_leaf_rows: int = 20
     row_share: float = 1.0
     column_share: float = 0.7
+    l2_penalty: float = 5.0
     seed: int = 42
 
     @property
@@ -180,26 +179,11 @@ class BoostedTrees(Learner):
         return (self.max_leaves - 1).bit_length()
 
     @property
-    def effort(self) -> int:
-        return self.trees * self.depth
+    def settings(self) -> Settings:
+        return Settings(*(getattr(self, name) for name in Settings._fields))
 
     def fit(self, training: TrainingSet) -> list[Transformer]:
-        booster = GBTClassifier(
-            maxIter=self.trees,
-            stepSize=self.learning_rate,
-            maxDepth=self.depth,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.column_share)),
-            seed=self.seed,
-        )
-        # Drawing from the tally would drop a group's whole class at once, and add much noise.
-        # And a leaf minimum of half the rows or more cannot be given as a share of the weight.
-        if self.row_share < 1 or training.rows < 2 * self.min_leaf_rows:
-            return SparkClassifier(booster.setMinInstancesPerNode(self.min_leaf_rows)).fit(training)
-
-        # Half a row of slack lets a leaf of exactly the minimum pass a floating-point comparison.
-        booster.setMinWeightFractionPerNode((self.min_leaf_rows - 0.5) / training.rows)
-        return _fit_on_tally(booster, training)
+        return _boost([(training, self)])[0]
 
 
 @dataclass(frozen=True)
@@ -214,10 +198,33 @@ class SparkClassifier(Learner):
 
     def fit(self, training: TrainingSet) -> list[Transformer]:
         training.require_both_classes()
-        rows = repeat_rows(split_classes(training.designs), "rows")
-        # Equal rows take the same path through a model; side by side they stay in the CPU cache.
-        neighbours = [DESIGN, copy_run()]
-        return _fit_mllib(self.estimator, canonical_layout(rows, training.rows, neighbours))
+        # The runs are placed before they are spelled out, so single rows are never shuffled.
+        runs = cut_into_runs(split_classes(training.designs), "rows")
+        placed = canonical_layout(runs, training.rows, runs.columns)
+        return _fit_mllib(self.estimator, expand_runs(placed, "rows"))
+
+
+def fit_together(fits: Sequence[tuple[TrainingSet, Learner]]) -> list[list[Transformer]]:
+    """Run several fits side by side. The boosted ones share their passes over the rows."""
+    boosted = [at for at, (_, learner) in enumerate(fits) if isinstance(learner, BoostedTrees)]
+    groups = ([boosted] if boosted else []) + [[at] for at in range(len(fits)) if at not in boosted]
+
+    def fit_group(group: list[int]) -> dict[int, list[Transformer]]:
+        members = [fits[at] for at in group]
+        fitted = _boost(members) if group is boosted else [one.fit(rows) for rows, one in members]
+        return dict(zip(group, fitted, strict=True))
+
+    spark = fits[0][0].designs.sparkSession
+    width = int(spark.conf.get(PARALLEL_FITS_SETTING, str(DEFAULT_PARALLEL_FITS)))
+    parts = run_together(spark, (partial(fit_group, group) for group in groups), width)
+    found = {at: stages for part in parts for at, stages in part.items()}
+    return [found[at] for at in range(len(fits))]
+
+
+def _boost(fits: Sequence[tuple[TrainingSet, BoostedTrees]]) -> list[list[Transformer]]:
+    for training, _ in fits:
+        training.require_both_classes()
+    return [[model] for model in boost([(training, one.settings) for training, one in fits])]
 
 
 def _fit_on_tally(estimator: Estimator, training: TrainingSet) -> list[Transformer]:

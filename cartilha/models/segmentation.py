@@ -4,24 +4,20 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.codes import decode
 from cartilha.models.encoding import Encoding
+from cartilha.models.kmeans import best_centres
 from cartilha.operators.reshape import canonical_layout
-from cartilha.operators.silhouette import silhouettes
+from cartilha.operators.silhouette import distance, silhouettes
 from cartilha.session import checkpoint, run_together
 
 POINT = "_point"
 SEGMENT = "segment"
 
-# A start ends once no centre moves further than this many standard deviations.
-_CENTRE_TOLERANCE = 0.002
-_MAX_ITERATIONS = 300
-
 
 @dataclass(frozen=True)
 class Segmentation:
@@ -50,19 +46,12 @@ def segmentations(
     spark = points.sparkSession
     units, distinct = points.agg(F.count("*"), F.count_distinct(POINT)).first()
     counts = [k for k in counts if k < distinct]
-    vectors = canonical_layout(points, units, [key]).withColumn(
-        "features", array_to_vector(F.col(POINT))
-    )
-
-    runs = [
-        KMeans(k=k, seed=seed + start, tol=_CENTRE_TOLERANCE, maxIter=_MAX_ITERATIONS)
-        for k in counts
-        for start in range(starts)
-    ]
-    models = run_together(spark, (partial(run.fit, vectors) for run in runs))
-    best = [min(models[at : at + starts], key=_flaws) for at in range(0, len(models), starts)]
+    if not counts:
+        return []
+    laid_out = canonical_layout(points, units, [key])
+    best = best_centres(laid_out.select(POINT), counts, starts, seed)
     return run_together(
-        spark, (partial(_describe, model, vectors, key, outcome, seed) for model in best)
+        spark, (partial(_describe, centres, laid_out, key, outcome, seed) for centres in best)
     )
 
 
@@ -71,33 +60,25 @@ def clearest(options: Sequence[Segmentation]) -> Segmentation | None:
     return max(options, key=lambda option: (option.silhouette, -option.k), default=None)
 
 
-def _flaws(model: KMeansModel) -> tuple[int, float]:
-    """Empty segments, and then the squared error."""
-    summary = model.summary
-    return model.getK() - sum(size > 0 for size in summary.clusterSizes), summary.trainingCost
-
-
 def _describe(
-    model: KMeansModel, vectors: DataFrame, key: str, outcome: str, seed: int
+    centres: np.ndarray, points: DataFrame, key: str, outcome: str, seed: int
 ) -> Segmentation:
-    assigned = model.transform(vectors).drop("features")
-    dimensions = range(len(model.clusterCenters()[0]))
-    clusters = assigned.groupBy("prediction").agg(
+    point = F.col(POINT)
+    options = F.transform(
+        F.lit(centres.tolist()), lambda one, at: F.struct(distance(point, one), at.alias("at"))
+    )
+    assigned = checkpoint(points.withColumn("_nearest", F.array_min(options)["at"]))
+    clusters = assigned.groupBy("_nearest").agg(
         F.avg(outcome).alias("outcome"),
         F.min(key).alias("least_key"),
-        F.array(*(F.avg(F.col(POINT)[axis]) for axis in dimensions)).alias("mean"),
+        F.array(*(F.avg(point[axis]) for axis in range(centres.shape[1]))).alias("mean"),
     )
     ordered = sorted(clusters.collect(), key=lambda row: (row.outcome, row.least_key))
-    segment = decode(F.col("prediction"), {row.prediction: at for at, row in enumerate(ordered)})
+    segment = decode(F.col("_nearest"), {row[0]: at for at, row in enumerate(ordered)})
     mean = F.get(F.lit([row.mean for row in ordered]), segment)
-    members = assigned.withColumns({SEGMENT: segment, "distance": _distance(F.col(POINT), mean)})
+    members = assigned.withColumns({SEGMENT: segment, "distance": distance(point, mean)})
 
     figures = silhouettes(members, key, POINT, SEGMENT, seed).agg(
         F.count("*"), F.sum(F.col("distance") ** 2), F.avg("silhouette")
     )
-    return Segmentation(model.getK(), members.drop("prediction", POINT), *figures.first())
-
-
-def _distance(one: Column, other: Column) -> Column:
-    squares = F.zip_with(one, other, lambda a, b: (a - b) * (a - b))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b))
+    return Segmentation(len(centres), members.drop("_nearest", POINT), *figures.first())

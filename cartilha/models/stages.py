@@ -1,5 +1,6 @@
 """The steps of a fitted ``PipelineModel`` that MLlib does not supply. All can be saved with it."""
 
+import numpy as np
 from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params
@@ -7,6 +8,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartilha.functions.matrices import map_matrix
+from cartilha.models import trees
 from cartilha.models.encoding import Encoding
 
 DESIGN = "_design"
@@ -62,3 +65,16 @@ class LogisticScore(Stage):
         terms = F.zip_with(DESIGN, F.lit(self.learned["coefficients"]), lambda x, slope: x * slope)
         log_odds = F.aggregate(terms, F.lit(self.learned["intercept"]), lambda a, b: a + b)
         return dataset.withColumn(PROBABILITY, 1 / (1 + F.exp(-log_odds)))
+
+
+class BoostedScore(Stage):
+    """The logistic function of a sum of trees."""
+
+    @property
+    def ensemble(self) -> trees.Ensemble:
+        tables = {name: np.array(value) for name, value in self.learned.items()}
+        return trees.Ensemble(**tables | {"intercept": self.learned["intercept"]})
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        log_odds = map_matrix(DESIGN, trees.log_odds, self.ensemble)[0]
+        return dataset.withColumn(PROBABILITY, 1 / (1 + F.exp(-log_odds)))

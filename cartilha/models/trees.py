@@ -1,17 +1,11 @@
-"""A fitted boosted model seen as a list of leaves, each with the conditions that lead to it."""
+"""A fitted ensemble of boosted trees: its scores, and its leaves with the conditions on the way."""
 
 import math
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import Row, SparkSession
-
-from cartilha.models.classifier import Classifier
-from cartilha.session import fresh_folder
-
-# MLlib's boosted trees add up to half the log-odds.
-_LOG_ODDS_PER_MARGIN = 2.0
+import numpy as np
 
 
 class Condition(NamedTuple):
@@ -29,45 +23,56 @@ class Leaf(NamedTuple):
     conditions: dict[int, Condition]
 
 
-def read_leaves(spark: SparkSession, classifier: Classifier) -> list[list[Leaf]]:
-    """The leaves of each tree. Their number follows from the settings, not from the data."""
-    model = classifier.boosted_trees
-    if model is None:
-        raise TypeError("Only boosted trees can be explained")
-    # MLlib shows the nodes and their training counts only in its saved form.
-    path = fresh_folder(spark, "trees")
-    model.save(path)
-    nodes = spark.read.parquet(f"{path}/data").selectExpr(
-        "treeID AS tree",
-        "nodeData.id",
-        "nodeData.prediction",
-        "nodeData.impurityStats[0] AS rows",
-        "nodeData.leftChild AS left",
-        "nodeData.rightChild AS right",
-        "nodeData.split.featureIndex AS column",
-        "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
-    )
-    trees: dict[int, dict[int, Row]] = defaultdict(dict)
-    for node in nodes.collect():
-        trees[node.tree][node.id] = node
-    return [
-        list(_descend(trees[index], trees[index][0], {}, _LOG_ODDS_PER_MARGIN * weight))
-        for index, weight in enumerate(model.treeWeights)
-    ]
-
-
-def _descend(
-    nodes: dict[int, Row], node: Row, conditions: dict[int, Condition], weight: float
-) -> Iterator[Leaf]:
-    if node.left < 0:
-        yield Leaf(weight * node.prediction, conditions)
-        return
-    low, high, share = conditions.get(node.column, Condition())
-    left, right = nodes[node.left], nodes[node.right]
-    intervals = [(low, min(high, node.threshold)), (max(low, node.threshold), high)]
-    for child, interval in zip((left, right), intervals, strict=True):
-        narrowed = Condition(*interval, share * child.rows / (left.rows + right.rows))
-        yield from _descend(nodes, child, conditions | {node.column: narrowed}, weight)
+class Ensemble(NamedTuple):
+    """Trees of one depth, with a row each in every table. Their size follows from the settings.
+
+    ``columns`` and ``thresholds`` are in heap order from 1: rows up to the threshold of node ``i``
+    go on to ``2 i`` and the others to ``2 i + 1``. A node with column -1 sends all rows left. The
+    leaves are the nodes of the next level, with their log-odds and their training rows.
+    """
+
+    intercept: float
+    columns: np.ndarray
+    thresholds: np.ndarray
+    leaf_values: np.ndarray
+    leaf_rows: np.ndarray
+
+    def leaves(self) -> list[list[Leaf]]:
+        """The leaves of each tree that rows can reach."""
+        return [list(self._descend(tree, 1, {})) for tree in range(len(self.columns))]
+
+    def _leaves_below(self, node: int) -> slice:
+        width = self.columns.shape[1]
+        span = width >> node.bit_length() - 1
+        return slice(node * span - width, (node + 1) * span - width)
+
+    def _descend(self, tree: int, node: int, conditions: dict[int, Condition]) -> Iterator[Leaf]:
+        if node >= self.columns.shape[1] or self.columns[tree, node] < 0:
+            yield Leaf(float(self.leaf_values[tree, self._leaves_below(node).start]), conditions)
+            return
+        column, threshold = int(self.columns[tree, node]), float(self.thresholds[tree, node])
+        low, high, share = conditions.get(column, Condition())
+        children = (2 * node, 2 * node + 1)
+        rows = [float(self.leaf_rows[tree, self._leaves_below(child)].sum()) for child in children]
+        intervals = [(low, min(high, threshold)), (max(low, threshold), high)]
+        for child, interval, reaching in zip(children, intervals, rows, strict=True):
+            narrowed = Condition(*interval, share * reaching / sum(rows))
+            yield from self._descend(tree, child, conditions | {column: narrowed})
+
+
+def log_odds(designs: np.ndarray, ensemble: Ensemble) -> np.ndarray:
+    """One column with the ensemble's output for each design vector."""
+    width = ensemble.columns.shape[1]
+    limits = np.where(ensemble.columns < 0, np.inf, ensemble.thresholds)
+    each_row, total = np.arange(len(designs)), np.full(len(designs), ensemble.intercept)
+    for columns, thresholds, values in zip(
+        ensemble.columns, limits, ensemble.leaf_values, strict=True
+    ):
+        nodes = np.ones(len(designs), np.intp)
+        for _ in range(width.bit_length() - 1):
+            nodes = 2 * nodes + (designs[each_row, columns[nodes]] > thresholds[nodes])
+        total += values[nodes - width]
+    return total[:, None]
 
 
 def split_thresholds(leaves: list[Leaf]) -> dict[int, list[float]]:

@@ -76,17 +76,20 @@ def repeat_rows(df: DataFrame, count: str) -> DataFrame:
 
     Large counts are cut into runs and shuffled first, so that no task makes all copies of a row.
     """
+    runs = cut_into_runs(df, count)
+    return expand_runs(spread(runs, runs.columns), count)
+
+
+def cut_into_runs(df: DataFrame, count: str) -> DataFrame:
+    """One row for each bounded run of a row's ``count`` copies, to be placed before expanding."""
     last = F.col(count) - 1
-    runs = df.where(last >= 0).withColumn(
-        "_first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_RUN)))
-    )
-    copies = F.sequence("_first", F.least(F.col("_first") + (_COPIES_PER_RUN - 1), last))
-    return spread(runs, runs.columns).withColumn("copy", F.explode(copies)).drop("_first", count)
+    firsts = F.sequence(F.lit(0), last, F.lit(_COPIES_PER_RUN))
+    return df.where(last >= 0).withColumn("_first", F.explode(firsts))
 
 
-def copy_run() -> Column:
-    """For repeated rows: a number shared by a bounded run of consecutive copies."""
-    return F.floor(F.col("copy") / _COPIES_PER_RUN)
+def expand_runs(runs: DataFrame, count: str) -> DataFrame:
+    copies = F.sequence("_first", F.least(F.col("_first") + _COPIES_PER_RUN, count) - 1)
+    return runs.withColumn("copy", F.explode(copies)).drop("_first", count)
 
 
 def canonical_layout(df: DataFrame, rows: int, together: Sequence[Column | str]) -> DataFrame:

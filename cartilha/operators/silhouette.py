@@ -1,42 +1,73 @@
 """The Euclidean silhouette. MLlib's evaluator squares distances, and ranks groupings otherwise."""
 
+import math
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.codes import decode
 from cartilha.functions.hashing import uniform
-from cartilha.functions.matrices import map_matrix
+from cartilha.functions.matrices import as_matrix, map_matrix
 from cartilha.operators.reshape import spread
 
-PANEL_POINTS = 3_000
-MAX_GROUPS = 64
-
 _BLOCK_POINTS = 16
 _RELATIVE_NOISE = 1e-14
 
 
+def panel_size(error: float) -> int:
+    """The panel at which ``error`` is two standard errors of a silhouette, in the worst case.
+
+    Each of its two mean distances has a relative standard error of at most one over the root of
+    the panel's size, however the points are distributed; see ``silhouettes``.
+    """
+    return math.ceil(2 * (2 / error) ** 2)
+
+
+def distance(one: Column, other: Column) -> Column:
+    squares = F.zip_with(one, other, lambda a, b: (a - b) * (a - b))
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b))
+
+
 def silhouettes(
-    df: DataFrame, key: str, point: str, group: str, seed: int, panel_points: int = PANEL_POINTS
+    df: DataFrame,
+    key: str,
+    point: str,
+    group: str,
+    seed: int,
+    panel_points: int = panel_size(0.02),
+    max_groups: int = 64,
 ) -> DataFrame:
     """Add the ``silhouette`` of every point: 0 alone in its group, null with a single group.
 
-    No pairs are formed. Every point is measured against a panel of each group, which is the whole
-    group up to ``panel_points``, and an even draw of about that many beyond. A mean distance then
-    has a standard error below 1%, and the work grows in step with the points.
+    No pairs are formed. With ``c`` a group's mean, the distance from ``x`` to its member ``y`` is
+    ``|y - c|`` plus a rest. The mean of the former is exact, so every member counts, however far
+    out. The rest is averaged over a panel: the whole group up to ``panel_points``, and an even
+    draw of about that many beyond. It never exceeds ``|x - c|``, which in turn never exceeds the
+    mean distance. ``max_groups`` bounds what all panels take together.
     """
-    sizes = dict(sorted(df.groupBy(group).count().limit(MAX_GROUPS + 1).collect()))
-    if len(sizes) > MAX_GROUPS:
-        raise ValueError(f"{group} has more than {MAX_GROUPS} groups")
-    if len(sizes) < 2:
+    dimensions = df.select(F.max(F.array_size(point))).first()[0] or 0
+    mean = F.array(*(F.avg(F.col(point)[axis]) for axis in range(dimensions)))
+    groups = sorted(df.groupBy(group).agg(F.count("*"), mean).limit(max_groups + 1).collect())
+    if len(groups) > max_groups:
+        raise ValueError(f"{group} has more than max_groups={max_groups} groups")
+    if len(groups) < 2:
         return df.withColumn("silhouette", F.lit(None).cast("double"))
 
-    size = decode(F.col(group), sizes)
-    drawn = df.where(uniform(seed, key) * size < panel_points).select(group, point).collect()
-    panels = [np.array(sorted(row[1] for row in drawn if row[0] == name)) for name in sizes]
-    distances = map_matrix(point, _mean_distances, df.sparkSession.sparkContext.broadcast(panels))
+    names, sizes, means = map(list, zip(*groups, strict=True))
+    own = decode(F.col(group), {name: index for index, name in enumerate(names)})
+    size = decode(own, dict(enumerate(sizes)))
+    radius = F.avg(distance(F.col(point), F.get(F.lit(means), own)))
+    radii = dict(df.groupBy(group).agg(radius).collect())
+    drawn = df.where(uniform(seed, key) * size < panel_points).select(own, key, point).toArrow()
+    owners, _, members = (column.combine_chunks() for column in drawn.sort_by(key).columns)
+    panels = [as_matrix(members)[owners.to_numpy() == index] for index in range(len(names))]
+    corrections = [
+        radii[name] - np.linalg.norm(panel - centre, axis=1).mean() if len(panel) < whole else 0.0
+        for (name, whole, centre), panel in zip(groups, panels, strict=True)
+    ]
+    distances = map_matrix(point, _mean_distances, (panels, corrections))
 
-    own = decode(F.col(group), {name: index for index, name in enumerate(sizes)})
     inside = F.try_divide(F.get("_distances", own) * size, size - 1)
     outside = F.array_min(F.filter("_distances", lambda _, index: index != own))
     score = F.zeroifnull(F.try_divide(outside - inside, F.greatest(inside, outside)))
@@ -44,7 +75,8 @@ def silhouettes(
     return measured.select(*df.columns, score.alias("silhouette"))
 
 
-def _mean_distances(points: np.ndarray, panels: list[np.ndarray]) -> np.ndarray:
+def _mean_distances(points: np.ndarray, model: tuple[list[np.ndarray], list[float]]) -> np.ndarray:
+    panels, corrections = model
     means = np.empty((len(points), len(panels)))
     for index, panel in enumerate(panels):
         panel_squares = np.square(panel).sum(axis=1)
@@ -57,4 +89,4 @@ def _mean_distances(points: np.ndarray, panels: list[np.ndarray]) -> np.ndarray:
             # Between equal points, this expansion leaves floating-point error in place of 0.
             squares[squares < _RELATIVE_NOISE * block_squares] = 0
             means[start : start + _BLOCK_POINTS, index] = np.sqrt(squares).mean(axis=1)
-    return means
+    return means + corrections

@@ -44,14 +44,14 @@ def with_names(municipalities: DataFrame, directory: DataFrame) -> DataFrame:
     return municipalities.join(directory, MUNICIPALITY, "left")
 
 
-def _highest_risk_first() -> list[Column]:
+def highest_risk_first() -> list[Column]:
     # Rounding keeps the order in which weights were summed from deciding a tie.
     return [F.round(RISK, 9).desc_nulls_last(), F.col(MUNICIPALITY)]
 
 
 def ranking(risk: DataFrame, directory: DataFrame) -> DataFrame:
     named = with_names(risk.where(is_supported()).drop("risco_corrigido"), directory)
-    return number_rows(named, _highest_risk_first()).select("position", *named.columns)
+    return number_rows(named, highest_risk_first()).select("position", *named.columns)
 
 
 def publish_ranking(risk: DataFrame, directory: DataFrame, workspace: Workspace) -> DataFrame:
@@ -93,7 +93,7 @@ def top_risk_municipalities(spark: SparkSession, source: str, count: int = 20) -
     sources = Sources(spark, source)
     supported = risk_of(sources["scored_pupils"]).where(is_supported())
     named = with_names(supported, sources["municipalities"])
-    return top_rows(named, _highest_risk_first(), count).select(
+    return top_rows(named, highest_risk_first(), count).select(
         "position",
         MUNICIPALITY,
         place_label(F.col("nome"), F.col("sigla_uf")).alias("label"),

@@ -14,7 +14,7 @@ from cartilha.models.segmentation import (
     standardise,
 )
 from cartilha.operators.profiling import crosstab_shares
-from cartilha.operators.silhouette import silhouettes
+from cartilha.operators.silhouette import panel_size, silhouettes
 from cartilha.plans.act.risk import with_names
 from cartilha.plans.assemble.context import UNIT, MunicipalContext
 from cartilha.plans.assemble.features import in_year, measured
@@ -39,6 +39,8 @@ DIMENSIONS = (*ATTRIBUTES, OUTCOME)
 FAMILY = "cluster_ord"
 FAMILY_COUNTS = range(3, 7)
 STARTS = 10
+# How far the silhouette of a region too large to measure exactly may be off.
+REGION_ERROR = 0.03
 SEGMENTS_ARTIFACT = "segments"
 
 
@@ -133,7 +135,7 @@ def segment_region_mix(spark: SparkSession, source: str) -> DataFrame:
 def region_silhouette(spark: SparkSession, source: str) -> DataFrame:
     """Measure how well regions separate the profiles: the yardstick that families should beat."""
     points = standardise(municipal_profile(spark, source), DIMENSIONS).where(F.isnotnull("regiao"))
-    scored = silhouettes(points, MUNICIPALITY, POINT, "regiao", SEED)
+    scored = silhouettes(points, MUNICIPALITY, POINT, "regiao", SEED, panel_size(REGION_ERROR))
     scored = checkpoint(scored.select("regiao", "silhouette"))
     figures = [F.count("*").alias("municipalities"), F.avg("silhouette").alias("silhouette")]
     country = scored.agg(F.lit("all").alias("regiao"), *figures)

@@ -27,7 +27,8 @@ def export_analysis_tables(
     }
 
     def export(name: str) -> tuple[str, int, int]:
-        stored = workspace.write_table(f"exports/{name}", tables[name])
+        workspace.write_table(f"exports/{name}", tables[name])
+        stored = spark.read.parquet(workspace.path(f"exports/{name}"))
         return name, stored.count(), len(stored.columns)
 
     manifest = run_together(spark, (partial(export, name) for name in tables))

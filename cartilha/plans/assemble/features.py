@@ -152,21 +152,23 @@ class FeatureBuilder:
 
 
 def store_features(sources: Sources, workspace: Workspace) -> DataFrame:
-    """Create or replace the stored table, and prove that no join lost or multiplied a pupil."""
+    """Release a new version of the table, once it is proved that no pupil was lost or doubled."""
     table = FeatureBuilder(sources).table()
-    stored = workspace.write_table(FEATURES_ARTIFACT, table, partition_by=[YEAR])
-    written, present = stored.count(), measured(sources["pupils"]).count()
-    if written != present:
-        raise RuntimeError(f"The feature table has {written} rows for {present} measured pupils")
-    log.info("Wrote %d feature rows to %s", written, workspace.path(FEATURES_ARTIFACT))
+    with workspace.release(FEATURES_ARTIFACT, sources.location) as draft:
+        stored = draft.write_table(FEATURES_ARTIFACT, table, partition_by=[YEAR])
+        written, present = stored.count(), measured(sources["pupils"]).count()
+        if written != present:
+            raise RuntimeError(f"The table has {written} rows for {present} measured pupils")
+    log.info("Wrote %d feature rows to %s", written, draft.path(FEATURES_ARTIFACT))
     return stored
 
 
 def stored_features(sources: Sources, workspace: Workspace) -> DataFrame:
-    """The workspace's feature table, which is built first if there is none."""
-    if not workspace.has_table(FEATURES_ARTIFACT):
+    """The workspace's feature table for these sources, which is built first if there is none."""
+    if not workspace.released(FEATURES_ARTIFACT, sources.location):
         store_features(sources, workspace)
-    return workspace.read_table(FEATURES_ARTIFACT, FEATURE_TABLE)
+    release = workspace.released(FEATURES_ARTIFACT, sources.location)
+    return release.read_table(FEATURES_ARTIFACT, FEATURE_TABLE)
 
 
 @job

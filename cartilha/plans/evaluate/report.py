@@ -1,6 +1,6 @@
 """The whole evaluation of a score file as one job."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +16,20 @@ from cartilha.session import run_together
 from cartilha.sources.workspace import Workspace
 
 
-def evaluate_scores(scores: DataFrame, workspace: Workspace) -> DataFrame:
+def _filled_deciles(scores: DataFrame) -> DataFrame:
+    return section("calibration", calibration(scores), "bin", ["mean_prob", "observed_rate"])
+
+
+def evaluate_scores(
+    scores: DataFrame,
+    workspace: Workspace,
+    last_sections: Callable[[DataFrame], DataFrame] = _filled_deciles,
+) -> DataFrame:
     """Write both curves and the report for any table of labelled, weighted scores."""
 
     def write_figures() -> DataFrame:
-        return workspace.write_table("evaluation_report", _figures(scores))
+        figures = union_all([*_first_sections(scores), last_sections(scores)])
+        return workspace.write_table("evaluation_report", figures.hint("rebalance"))
 
     def write_curves() -> None:
         thresholds = curves.threshold_table(scores, LABEL, SCORE)
@@ -31,7 +40,7 @@ def evaluate_scores(scores: DataFrame, workspace: Workspace) -> DataFrame:
     return report
 
 
-def _figures(scores: DataFrame) -> DataFrame:
+def _first_sections(scores: DataFrame) -> list[DataFrame]:
     confusion = curves.confusion_matrix(scores, LABEL, SCORE).select(
         F.lit("confusion").alias("section"),
         F.format_string("actual_%s", "actual").alias("item"),
@@ -39,16 +48,15 @@ def _figures(scores: DataFrame) -> DataFrame:
         F.col("share").alias("value"),
     )
     screening_metrics = ["recall_at_risk", "precision_at_risk", "flagged_share"]
-    sections = [
-        _section("panel", panel(scores), "weighting", METRICS),
+    return [
+        section("panel", panel(scores), "weighting", METRICS),
         confusion,
-        _section("screening", screening(scores), "threshold", screening_metrics),
-        _section("calibration", calibration(scores), "bin", ["mean_prob", "observed_rate"]),
+        section("screening", screening(scores), "threshold", screening_metrics),
     ]
-    return union_all(sections).hint("rebalance")
 
 
-def _section(name: str, table: DataFrame, item: str, metrics: Sequence[str]) -> DataFrame:
+def section(name: str, table: DataFrame, item: str, metrics: Sequence[str]) -> DataFrame:
+    """A table as rows of a report: one per ``item`` and metric."""
     labelled = table.withColumns({"section": F.lit(name), "item": F.col(item).cast("string")})
     return labelled.unpivot(["section", "item"], list(metrics), "metric", "value")
 

@@ -4,21 +4,20 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartilha.domain import TEST_YEAR
 from cartilha.models.learners import Learner
 from cartilha.plans.act.report import publish_decisions
 from cartilha.plans.act.risk import MAP_ARTIFACT, RANKING_ARTIFACT
 from cartilha.plans.act.segments import SEGMENTS_ARTIFACT
 from cartilha.plans.act.targets import SHORTFALLS_ARTIFACT
-from cartilha.plans.assemble.features import FEATURES_ARTIFACT, Features, store_features
-from cartilha.plans.assemble.published import latest_targets
-from cartilha.plans.train.scores import (
-    CHOSEN_MODEL,
-    MODEL_ARTIFACT,
-    PREDICTIONS_ARTIFACT,
-    fit_recorded,
-    predict,
+from cartilha.plans.assemble.features import (
+    FEATURES_ARTIFACT,
+    Features,
+    store_features,
+    stored_features,
 )
+from cartilha.plans.assemble.published import latest_targets
+from cartilha.plans.train.release import PREDICTIONS_ARTIFACT, ModelRelease
+from cartilha.plans.train.scores import CHOSEN_MODEL
 from cartilha.registry import job
 from cartilha.session import small_frame
 from cartilha.sources import schemas
@@ -36,12 +35,7 @@ STAGES = {
     "train": (PREDICTIONS_ARTIFACT,),
     "act": (RANKING_ARTIFACT, SHORTFALLS_ARTIFACT, MAP_ARTIFACT, SEGMENTS_ARTIFACT),
 }
-PARQUET_SCHEMAS = {
-    FEATURES_ARTIFACT: schemas.FEATURE_TABLE,
-    TARGETS_ARTIFACT: schemas.LATEST_TARGETS,
-    PREDICTIONS_ARTIFACT: schemas.PREDICTIONS,
-    MAP_ARTIFACT: schemas.MAP_LAYER,
-}
+PARQUET_SCHEMAS = {TARGETS_ARTIFACT: schemas.LATEST_TARGETS, MAP_ARTIFACT: schemas.MAP_LAYER}
 
 
 class FullRun:
@@ -96,16 +90,17 @@ class FullRun:
 
     def _train(self) -> None:
         features = Features.from_table(self._read(FEATURES_ARTIFACT))
-        classifier = fit_recorded(features, self.learner, reuse=True)
-        classifier.save(self.workspace.path(MODEL_ARTIFACT))
-        predictions = predict(classifier, features.in_year(TEST_YEAR))
-        self.workspace.write_table(PREDICTIONS_ARTIFACT, predictions)
+        ModelRelease.train(self.sources, self.workspace, features, self.learner)
 
     def _act(self) -> None:
         inputs = map(self._read, (PREDICTIONS_ARTIFACT, FEATURES_ARTIFACT, TARGETS_ARTIFACT))
         publish_decisions(*inputs, self.sources, self.workspace)
 
     def _read(self, artifact: str) -> DataFrame:
+        if artifact == FEATURES_ARTIFACT:
+            return stored_features(self.sources, self.workspace)
+        if artifact == PREDICTIONS_ARTIFACT:
+            return ModelRelease.current(self.sources, self.workspace).predictions()
         if artifact in PARQUET_SCHEMAS:
             return self.workspace.read_table(artifact, PARQUET_SCHEMAS[artifact])
         return self.workspace.read_csv(artifact)

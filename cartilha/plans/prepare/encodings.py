@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cartilha.domain import LABEL, LITERACY, PUPIL, TEST_YEAR, TRAIN_YEAR, YEAR
 from cartilha.functions.numbers import total
-from cartilha.models.encoding import Encoding
+from cartilha.models.encoding import Encoding, indicator_table
+from cartilha.operators.joins import Lookup
 from cartilha.operators.reshape import melt, tally_size
 from cartilha.plans.assemble.features import FeatureBuilder, Features, in_year, measured_pupils
 from cartilha.registry import job
@@ -107,14 +108,14 @@ def one_hot_encoding(spark: SparkSession, source: str, output_dir: str | None =
     """Number the indicator columns of network, region and state, and write their names in order."""
     pupils = measured_pupils(spark, source)
     seen = in_year(pupils, TRAIN_YEAR).select(*LITERACY.categorical).distinct()
-    encoding = Encoding.learn(seen, categorical=LITERACY.categorical)
-    Workspace(spark, output_dir).write_json("indicator_names", {"names": encoding.names})
-    return in_year(pupils, TRAIN_YEAR, TEST_YEAR).select(
-        PUPIL,
-        YEAR,
-        *(encoding.indicator_index(name).alias(f"{name}_index") for name in LITERACY.categorical),
-        F.lit(len(encoding.names)).alias("width"),
-    )
+    numbered = indicator_table(seen, LITERACY.categorical)
+    indicators = Workspace(spark, output_dir).write_table("indicator_names", numbered)
+
+    encoded = in_year(pupils, TRAIN_YEAR, TEST_YEAR).select(PUPIL, YEAR, *LITERACY.categorical)
+    for name in LITERACY.categorical:
+        own = indicators.where(F.col("feature") == name).select("value", "index")
+        encoded = Lookup(own.toDF(name, f"{name}_index"), [name]).attach(encoded).drop(name)
+    return encoded.withColumn("width", F.lit(indicators.count()))
 
 
 @job

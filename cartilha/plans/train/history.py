@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cartilha.domain import LABEL, LITERACY, MUNICIPALITY, TEST_YEAR
 from cartilha.models.learners import Learner
 from cartilha.models.selection import Candidate, cross_validate
-from cartilha.models.store import FitStore
 from cartilha.operators.folds import FOLD
 from cartilha.operators.joins import Lookup
 from cartilha.operators.reshape import tally
@@ -29,6 +28,17 @@ class CoverageError(ValueError):
     """So few pupils have a history that the experiment would compare a model with itself."""
 
 
+def covering_history(sources: Sources, pupils: DataFrame) -> DataFrame:
+    """Last year's results by municipality, provided that enough of the pupils have them."""
+    history = checkpoint(published_history(sources).drop("rede"))
+    verdict = history_coverage(pupils, history).first()
+    if not verdict.passed:
+        raise CoverageError(
+            f"History coverage is too low: {verdict.covered_rows} of {verdict.pupil_rows} pupils"
+        )
+    return history
+
+
 @job
 def history_gain_experiment(
     spark: SparkSession, source: str, output_dir: str | None = None, learner: Learner = CHOSEN_MODEL
@@ -36,18 +46,13 @@ def history_gain_experiment(
     """Measure on paired folds how much last year's municipal results improve the model."""
     sources = Sources(spark, source)
     pupils = in_year(stored_features(sources, Workspace(spark, output_dir)), TEST_YEAR)
-    history = checkpoint(published_history(sources).drop("rede"))
-    verdict = history_coverage(pupils, history).first()
-    if not verdict.passed:
-        raise CoverageError(
-            f"History coverage is too low: {verdict.covered_rows} of {verdict.pupil_rows} pupils"
-        )
+    history = covering_history(sources, pupils)
 
     folds = balanced_municipalities(pupils).select(MUNICIPALITY, FOLD)
     additions = Lookup(folds.join(history, MUNICIPALITY, "left"), [MUNICIPALITY])
     tallies = additions.attach(tally(pupils, [MUNICIPALITY, *LITERACY.features], LABEL))
     arms = [Candidate(learner, LITERACY), Candidate(learner, WITH_HISTORY)]
-    without, enriched = cross_validate(tallies, arms, FOLDS, FitStore(spark))
+    without, enriched = cross_validate(tallies, arms, FOLDS)
 
     columns = (without, enriched, enriched.minus(without))
     figures = {str(fold): [column.values[fold] for column in columns] for fold in range(FOLDS)}

@@ -17,8 +17,6 @@ from cartilha.domain import (
 from cartilha.functions.numbers import flag
 from cartilha.models.classifier import Classifier
 from cartilha.models.learners import BoostedTrees, Learner, Logistic, RandomForest
-from cartilha.models.store import FitStore
-from cartilha.models.training_set import TrainingSet
 from cartilha.operators.metrics import METRICS, Mass, metric_panel, plain_and_weighted
 from cartilha.operators.reshape import melt
 from cartilha.plans.assemble.features import Features, measured_pupils
@@ -27,8 +25,9 @@ from cartilha.registry import job
 from cartilha.sources.tables import Sources
 from cartilha.sources.workspace import Workspace
 
-MODEL_ARTIFACT = "model"
-PREDICTIONS_ARTIFACT = "predictions"
+# These stand alone, and leave the published model and its predictions as they are.
+SCORES_ARTIFACT = "boosted_tree_scores"
+RESCORING_MODEL_ARTIFACT = "rescoring_model"
 
 CHOSEN_MODEL = BoostedTrees()
 FOREST = RandomForest()
@@ -39,13 +38,6 @@ def fit(features: Features, learner: Learner) -> Classifier:
     return Classifier.fit(features.in_year(TRAIN_YEAR).tallies, LITERACY, learner)
 
 
-def fit_recorded(features: Features, learner: Learner, reuse: bool = False) -> Classifier:
-    """Like ``fit``, and record the model. With ``reuse``, an identical earlier fit will do."""
-    tallies = features.in_year(TRAIN_YEAR).tallies
-    training = TrainingSet.prepare(tallies, LITERACY, learner.scaled)
-    return FitStore(tallies.sparkSession, reuse).classifier(training, learner)
-
-
 def scored_records(classifier: Classifier, features: Features) -> DataFrame:
     """Each pupil's whole record with the probability of being literate."""
     return features.hand_down(features.per_group(lambda groups: classifier.score(groups, SCORE)))
@@ -128,8 +120,8 @@ def boosted_tree_scores(
 ) -> DataFrame:
     """Fit the chosen boosted model and write the prediction table for next year's pupils."""
     features = Features.from_sources(Sources(spark, source))
-    predictions = predict(fit_recorded(features, learner), features.in_year(TEST_YEAR))
-    return Workspace(spark, output_dir).write_table(PREDICTIONS_ARTIFACT, predictions)
+    predictions = predict(fit(features, learner), features.in_year(TEST_YEAR))
+    return Workspace(spark, output_dir).write_table(SCORES_ARTIFACT, predictions)
 
 
 @job
@@ -141,7 +133,7 @@ def saved_model_rescoring(
 ) -> DataFrame:
     """Save a fitted model, load it from its files alone, and score all pupils with both."""
     features = Features.from_sources(Sources(spark, source))
-    path = Workspace(spark, output_dir).path(MODEL_ARTIFACT)
+    path = Workspace(spark, output_dir).path(RESCORING_MODEL_ARTIFACT)
     fitted = fit(features, learner)
     fitted.save(path)
     loaded = Classifier.load(path)
@@ -157,4 +149,4 @@ def out_of_time_evaluation(
 ) -> DataFrame:
     """Put the metrics of the training year and the next side by side, to show overfitting."""
     features = Features.from_sources(Sources(spark, source))
-    return evaluate_splits(predict(fit_recorded(features, learner), features.in_year(*SPLITS)))
+    return evaluate_splits(predict(fit(features, learner), features.in_year(*SPLITS)))

@@ -1,7 +1,9 @@
 """The output folder in which jobs publish their results and find those of earlier jobs."""
 
 import json
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,10 +23,15 @@ CSV_FORMAT = {
 }
 
 
+class SourceMismatch(ValueError):
+    """An output folder holds a release that was made from other input tables."""
+
+
 class Workspace:
     """Named artifacts under one root. Writing a name again replaces that artifact only.
 
-    Without a root, a new folder in shared storage is taken.
+    What later jobs build on is published as a release instead. Without a root, a new folder in
+    shared storage is taken.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -34,6 +41,29 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    @contextmanager
+    def release(self, name: str, source: str) -> Iterator["Workspace"]:
+        """A new folder that becomes the current version of ``name`` when the block ends well.
+
+        Until then, and for good if the block fails, readers get the version before.
+        """
+        version = uuid.uuid4().hex
+        yield Workspace(self.spark, self.path(f"{name}/{version}"))
+        self._releases(name).append({"version": version, "source": source})
+
+    def released(self, name: str, source: str) -> "Workspace | None":
+        """The current version of ``name``, if any. One made from another source is refused."""
+        entry = self._releases(name).latest()
+        if entry and entry["source"] != source:
+            raise SourceMismatch(
+                f"{self.path(name)} was made from {entry['source']}, not from {source};"
+                " publish it anew or choose another output folder"
+            )
+        return entry and Workspace(self.spark, self.path(f"{name}/{entry['version']}"))
+
+    def _releases(self, name: str) -> files.Journal:
+        return files.Journal(self.spark, self.path(f"{name}/releases"))
+
     def has_table(self, name: str) -> bool:
         """Whether the table was written to its end."""
         return files.exists(self.spark, f"{self.path(name)}/_SUCCESS")

@@ -14,11 +14,11 @@ def feature_table(source):
     return stated("build_feature_table", source).to_pandas()
 
 
-def design(features, scaled):
+def design(features, scaled, extra=()):
     """The design matrix of all rows, learned from those of 2023, with named columns."""
     training = features.ano == 2023
     columns = {}
-    for name in LITERACY.numeric:
+    for name in (*LITERACY.numeric, *extra):
         values = features[name].astype(float)
         if values[training].notna().any():
             values = values.fillna(values[training].median())
@@ -42,16 +42,18 @@ def logistic_probabilities(matrix, labels, training):
     for _ in range(40):
         p = 1 / (1 + np.exp(-x @ beta))
         beta -= np.linalg.solve(x.T * (p * (1 - p)) @ x + penalty, x.T @ (p - y) + penalty @ beta)
-    return 1 / (1 + np.exp(-matrix @ beta))
+    # A matrix product may round equal rows differently, which would split their tie.
+    distinct, place = np.unique(matrix, axis=0, return_inverse=True)
+    return 1 / (1 + np.exp(-distinct @ beta))[place.ravel()]
 
 
-def logistic_scores(source):
-    """The feature rows of 2024 with the optimal logistic model's ``prob_alfabetizado``."""
+def logistic_scores(source, year=2024):
+    """The feature rows of a year with the optimal logistic model's ``prob_alfabetizado``."""
     features = feature_table(source)
     scores = logistic_probabilities(
         design(features, scaled=True), features.alfabetizado, (features.ano == 2023).to_numpy()
     )
-    return features.assign(prob_alfabetizado=scores)[features.ano == 2024]
+    return features.assign(prob_alfabetizado=scores)[features.ano == year]
 
 
 def roc_auc(labels, scores):
@@ -84,10 +86,10 @@ def standardised_profiles(source):
     return profiles, (filled - filled.mean()) / filled.std(ddof=0)
 
 
-def silhouettes(points, groups):
+def silhouettes(points, groups, among=slice(None)):
     points, groups = np.asarray(points), np.asarray(groups)
     scores = []
-    for point, group in zip(points, groups, strict=True):
+    for point, group in zip(points[among], groups[among], strict=True):
         distances = np.linalg.norm(points - point, axis=1)
         mates = (groups == group).sum() - 1
         a = distances[groups == group].sum() / max(mates, 1)

@@ -1,5 +1,6 @@
 """Helpers to write small tables and to compare results."""
 
+import csv
 import math
 import uuid
 from datetime import datetime
@@ -7,6 +8,7 @@ from functools import cache
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -30,6 +32,21 @@ def write_tables(folder, tables, files=1):
     return str(folder)
 
 
+def as_delivered(predictions, folder, **other_tables):
+    """Store predictions as a score file, so that the SQL statements can judge them."""
+    rows = predictions.replace({np.nan: None}).rename(columns={"id_aluno": "id_escore"})
+    return write_tables(folder, {"scored_pupils": rows.to_dict("records"), **other_tables})
+
+
+def read_report(folder):
+    """A CSV report as a reader without Spark sees it."""
+    rows = []
+    for part in sorted(folder.glob("part-*.csv")):
+        with part.open(newline="", encoding="utf-8") as lines:
+            rows.extend(csv.DictReader(lines))
+    return rows
+
+
 @cache
 def stated(name, source):
     """The result of a job's SQL statement, as an Arrow table."""

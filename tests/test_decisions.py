@@ -1,11 +1,9 @@
 """Segments against brute force, and the files that decision makers receive."""
 
-import csv
-
 import numpy as np
 import pytest
 
-from cartilha.operators.silhouette import silhouettes
+from cartilha.operators.silhouette import panel_size, silhouettes
 from cartilha.plans.act import segments
 from cartilha.plans.act.report import municipal_action_report
 from cartilha.plans.act.risk import municipal_risk_ranking
@@ -13,20 +11,11 @@ from cartilha.plans.act.targets import target_shortfall_list
 from cartilha.session import small_frame
 from tests import brute_force
 from tests.made_up import PLACES, awkward_tables
-from tests.support import assert_same_rows, stated, write_tables
+from tests.support import assert_same_rows, read_report, stated, write_tables
 
 POINTS = "k bigint, point array<double>, g string"
 
 
-def read_report(folder):
-    """A CSV report as a reader without Spark sees it."""
-    rows = []
-    for part in sorted(folder.glob("part-*.csv")):
-        with part.open(newline="", encoding="utf-8") as lines:
-            rows.extend(csv.DictReader(lines))
-    return rows
-
-
 @pytest.mark.parametrize(
     ("values", "groups", "expected"),
     [
@@ -53,6 +42,21 @@ def test_silhouette_from_panels_is_close_to_the_exact_one(spark):
     assert estimate == pytest.approx(brute_force.silhouettes(points, groups).mean(), abs=0.02)
 
 
+def test_far_outliers_leave_the_silhouette_within_its_error(spark):
+    rng = np.random.default_rng(6)
+    groups = rng.choice(2, 20_000, p=[0.8, 0.2])
+    points = rng.normal(size=(20_000, 3)) + groups[:, None]
+    points[:20] *= 5_000
+    rows = zip(range(20_000), points.tolist(), map(str, groups), strict=True)
+    table = small_frame(spark, rows, POINTS).checkpoint()
+    exact = brute_force.silhouettes(points, groups, among=slice(0, None, 20))
+
+    for seed, panel in enumerate([panel_size(0.03)] * 3 + [1_000]):
+        scored = silhouettes(table, "k", "point", "g", seed, panel).where("k % 20 = 0").toPandas()
+        errors = scored.sort_values("k").silhouette - exact
+        assert errors.groupby(scored.g).mean().abs().max() < 0.02
+
+
 @pytest.mark.parametrize("source", ["sample_source", "awkward_source"])
 def test_region_silhouette_equals_brute_force(request, spark, source):
     source = request.getfixturevalue(source)

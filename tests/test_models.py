@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartilha.domain import LITERACY
 from cartilha.models.classifier import Classifier
-from cartilha.models.encoding import MAX_INDICATORS, Encoding
+from cartilha.models.encoding import Encoding
 from cartilha.models.learners import (
     BoostedTrees,
     Logistic,
@@ -17,18 +17,27 @@ from cartilha.models.learners import (
     RandomForest,
     SparkClassifier,
 )
-from cartilha.models.selection import FoldScores, best_index, draw_settings
+from cartilha.models.selection import (
+    Candidate,
+    FoldScores,
+    best_index,
+    cross_validate,
+    draw_settings,
+)
 from cartilha.models.store import FitStore
-from cartilha.models.training_set import TrainingSet
-from cartilha.models.trees import read_leaves
 from cartilha.operators.reshape import NEGATIVES, POSITIVES, tally
-from cartilha.plans.prepare.encodings import design_matrix, median_imputation, standard_scaling
+from cartilha.plans.prepare.encodings import (
+    design_matrix,
+    median_imputation,
+    one_hot_encoding,
+    standard_scaling,
+)
 from cartilha.plans.train.selection import SEARCH_SPACE, TRIALS
 from cartilha.session import small_frame
 from cartilha.sources.workspace import Workspace
 from cartilha.spec import FeatureSpec
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, stated, write_tables
 
 SPEC = FeatureSpec("id", label="y", weight="w", categorical=("kind",), numeric=("x",))
 LEARNERS = [
@@ -76,10 +85,24 @@ def test_encoding_fills_scales_and_ignores_unseen_categories(spark):
     )
 
 
-def test_an_id_is_refused_as_a_category(spark):
-    ids = spark.range(MAX_INDICATORS + 1).select(F.col("id").cast("string"))
+def test_thousands_of_categories_are_encoded_unless_a_guard_is_asked_for(spark):
+    ids = spark.range(2_100).select(F.format_string("%04d", "id").alias("id"))
+    encoded = Encoding.learn(ids, categorical=["id"]).encode(ids, "v").toPandas().sort_values("id")
+    assert (np.stack(encoded.v) == np.eye(2_100)).all()
     with pytest.raises(ValueError, match="values between them"):
-        Encoding.learn(ids, categorical=["id"])
+        Encoding.learn(ids, categorical=["id"], max_indicators=2_000)
+
+
+def test_thousands_of_networks_each_get_an_indicator(spark, tmp_path):
+    pupil = {"presenca": "Presente", "id_municipio": "3500001"}
+    pupils = [
+        pupil | {"id_aluno": n, "ano": 2023 + (n >= 2_100), "rede": f"r{n % 2_150}"}
+        for n in range(2_300)
+    ]
+    source = write_tables(tmp_path / "input", {"pupils": pupils})
+    assert_same_rows(one_hot_encoding(spark, source, tmp_path), stated("one_hot_encoding", source))
+    names = spark.read.parquet(str(tmp_path / "indicator_names")).orderBy("index").collect()
+    assert [row.name for row in names[-3:]] == ["rede_r999", "regiao_Sudeste", "sigla_uf_None"]
 
 
 def test_design_matrix_equals_brute_force(spark, awkward_source, tmp_path):
@@ -178,7 +201,7 @@ def test_majority_class_is_negative_on_a_tie(rows):
 def test_leaf_minimum_counts_rows_and_not_tally_rows(spark, minimum, leaves):
     rows = spark.range(100).selectExpr("id", "int(id < 20) AS x", "'a' AS kind", "id < 30 AS y")
     learner = BoostedTrees(trees=2, min_leaf_rows=minimum, column_share=1)
-    trees = read_leaves(spark, Classifier.fit(rows, SPEC, learner))
+    trees = Classifier.fit(rows, SPEC, learner).ensemble.leaves()
     assert len(trees[0]) == leaves
 
 
@@ -189,22 +212,24 @@ def test_row_share_draws_single_rows_and_not_whole_classes(spark):
     assert scored.p.between(0.55, 0.65).all()
 
 
-def test_a_recorded_fit_is_reused_only_for_the_same_rows_and_settings(spark, rows, monkeypatch):
+def test_a_recorded_fit_is_reused_only_for_the_same_folder_rows_and_settings(
+    spark, rows, monkeypatch, tmp_path
+):
     fits = []
     fit = Logistic.fit
     monkeypatch.setattr(Logistic, "fit", lambda *args: fits.append(1) or fit(*args))
 
-    def fitted(df, learner, reuse):
-        before = len(fits)
-        FitStore(spark, reuse).classifier(TrainingSet.prepare(df, SPEC, scaled=False), learner)
+    def fitted(df, learner, folder="run"):
+        before, store = len(fits), FitStore(Workspace(spark, tmp_path / folder))
+        cross_validate(df.withColumn("fold", F.col("id") % 3), [Candidate(learner, SPEC)], 1, store)
         return len(fits) > before
 
     learner = Logistic(penalty=3.0)
-    assert fitted(rows, learner, reuse=True)
-    assert not fitted(rows.repartition(3), learner, reuse=True)
-    assert fitted(rows, learner, reuse=False)
-    assert fitted(rows, replace(learner, penalty=4.0), reuse=True)
-    assert fitted(rows.withColumn("y", F.col("y") != (F.col("id") == 5)), learner, reuse=True)
+    assert fitted(rows, learner)
+    assert not fitted(rows.repartition(3), learner)
+    assert fitted(rows, learner, folder="another run")
+    assert fitted(rows, replace(learner, penalty=4.0))
+    assert fitted(rows.withColumn("y", F.col("y") != (F.col("id") == 5)), learner)
 
 
 def test_fold_scores_skip_folds_that_could_not_be_judged():

@@ -1,5 +1,7 @@
 """Merges, streams and the full run, stopped at the worst moment and started again."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,12 +11,12 @@ from cartilha.plans.assemble.merge import LOAD_CUTOFFS, IncrementalFeatures, spl
 from cartilha.plans.full_run import FullRun, full_run_with_restart
 from cartilha.registry import jobs
 from cartilha.sources.files import Journal
-from cartilha.sources.mergeable import MergeableTable
+from cartilha.sources.mergeable import BUCKETS_SETTING, MergeableTable
 from cartilha.sources.tables import BATCH_FILES_SETTING, Sources
 from cartilha.sources.workspace import Workspace
 from cartilha.streaming.pupils import stream_pupil_scoring
 from tests import brute_force
-from tests.made_up import awkward_tables
+from tests.made_up import GIANT, awkward_tables
 from tests.support import assert_same_rows, deliver, stated, write_tables
 
 
@@ -59,14 +61,32 @@ def test_loads_can_come_in_any_order_twice_or_be_interrupted(spark, awkward_sour
     assert_same_rows(features.table.read(), stated("build_feature_table", awkward_source))
 
 
-def test_upsert_rewrites_only_the_files_it_touches(spark, tmp_path):
-    rows = spark.range(0, 100, 1, 5).selectExpr("id", "'old' AS state")
-    table = MergeableTable(spark, str(tmp_path), rows.schema)
-    table.merge(rows.select("id"), lambda _: rows)
+def buckets_of(files):
+    return {Path(file).parent.name for file in files}
+
+
+def test_a_load_of_one_school_rewrites_only_its_bucket(spark, awkward_source, tmp_path):
+    sources = Sources(spark, awkward_source)
+    features = IncrementalFeatures(Workspace(spark, tmp_path), MunicipalContext.read(sources))
+    late = f"ano = 2024 AND id_escola <=> '{GIANT}-1' AND id_aluno % 2 = 0"
+    features.merge(sources["pupils"].where(f"NOT ({late})"))
+    before = set(features.table.read().inputFiles())
+
+    features.merge(sources["pupils"].where(late))
+    assert len(buckets_of(before)) == 8
+    assert len(buckets_of(before ^ set(features.table.read().inputFiles()))) == 1
+    assert_same_rows(features.table.read(), stated("build_feature_table", awkward_source))
+
+
+def test_upsert_rewrites_only_the_bucket_it_touches(spark, configure, tmp_path):
+    rows = spark.range(100).selectExpr("id", "'old' AS state")
+    MergeableTable(spark, str(tmp_path), rows.schema, ["id"]).upsert(rows)
+    configure(BUCKETS_SETTING, "3")
+    table = MergeableTable(spark, str(tmp_path), rows.schema, ["id"])
     before = set(table.read().inputFiles())
 
-    table.upsert(spark.range(7, 8).selectExpr("id", "'new' AS state"), ["id"])
-    assert len(before & set(table.read().inputFiles())) == 4
+    table.upsert(spark.range(7, 8).selectExpr("id", "'new' AS state"))
+    assert len(buckets_of(before & set(table.read().inputFiles()))) == 7
     assert_same_rows(table.read(), [(n, "new" if n == 7 else "old") for n in range(100)])
 
 
@@ -119,7 +139,7 @@ def test_full_run_keeps_finished_stages_and_redoes_the_rest(spark, awkward_sourc
     with pytest.raises(RuntimeError, match="needs build and train"):
         run.run("act")
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr("cartilha.plans.full_run.predict", stop)
+        patch.setattr("cartilha.plans.train.release.predict", stop)
         run.resume()
     assert run.finished() == ["build"]
 

@@ -12,11 +12,12 @@ from cartilha.plans.assemble.exports import export_analysis_tables
 from cartilha.plans.assemble.features import FeatureBuilder, build_feature_table, stored_features
 from cartilha.plans.evaluate.report import score_evaluation_report
 from cartilha.plans.explore.rates import municipal_rate_change
+from cartilha.plans.prepare.splits import typed_temporal_split
 from cartilha.registry import jobs
 from cartilha.session import run_together, shared_folder
 from cartilha.sources.files import Journal
 from cartilha.sources.tables import SchemaError, Sources
-from cartilha.sources.workspace import Workspace, publish_to_catalog
+from cartilha.sources.workspace import SourceMismatch, Workspace, publish_to_catalog
 from cartilha.streaming.scores import stream_daily_score_monitor
 from tests.support import assert_same_rows, physical_plan, stated
 
@@ -65,11 +66,38 @@ def test_one_year_of_the_stored_features_reads_one_partition(spark, small_source
     assert "PartitionFilters: [isnotnull(ano" in physical_plan(stored.where("ano = 2024"))
 
 
-def test_build_notices_multiplied_pupils(spark, small_source, monkeypatch):
-    table = FeatureBuilder.table
+def test_a_build_that_multiplies_pupils_leaves_the_earlier_table(
+    spark, small_source, tmp_path, monkeypatch
+):
+    pupils, table = build_feature_table(spark, small_source, tmp_path).count(), FeatureBuilder.table
     monkeypatch.setattr(FeatureBuilder, "table", lambda self: table(self).union(table(self)))
     with pytest.raises(RuntimeError, match="measured pupils"):
-        build_feature_table(spark, small_source)
+        build_feature_table(spark, small_source, tmp_path)
+    assert typed_temporal_split(spark, small_source, tmp_path).count() == pupils
+
+
+def test_a_table_from_another_source_is_refused_until_rebuilt(
+    spark, small_source, awkward_source, tmp_path
+):
+    sources, workspace = Sources(spark, awkward_source), Workspace(spark, tmp_path)
+    build_feature_table(spark, small_source, tmp_path)
+    with pytest.raises(SourceMismatch, match="was made from"):
+        stored_features(sources, workspace)
+    build_feature_table(spark, awkward_source, tmp_path)
+    expected = stated("build_feature_table", awkward_source)
+    assert_same_rows(stored_features(sources, workspace), expected)
+
+
+def test_the_manifest_exposes_a_column_that_was_lost(spark, small_source, monkeypatch):
+    write = Workspace.write_table
+
+    def write_without_year(workspace, name, df):
+        write(workspace, name, df.drop("ano"))
+        return df
+
+    monkeypatch.setattr(Workspace, "write_table", write_without_year)
+    manifest = export_analysis_tables(spark, small_source)
+    assert manifest.where("name = 'feature_table'").first().column_count == 39
 
 
 def test_exports_are_replaced_and_keep_their_rows(spark, small_source, awkward_source, tmp_path):

@@ -28,15 +28,15 @@ class CoverageError(ValueError):
     """So few pupils have a history that the experiment would compare a model with itself."""
 
 
-def covering_history(sources: Sources, pupils: DataFrame) -> DataFrame:
-    """Last year's results by municipality, provided that enough of the pupils have them."""
+def covering_history(sources: Sources, pupils: DataFrame) -> tuple[DataFrame, float]:
+    """Last year's results and the share of the pupils who have them, provided that it suffices."""
     history = checkpoint(published_history(sources).drop("rede"))
     verdict = history_coverage(pupils, history).first()
     if not verdict.passed:
         raise CoverageError(
             f"History coverage is too low: {verdict.covered_rows} of {verdict.pupil_rows} pupils"
         )
-    return history
+    return history, verdict.coverage
 
 
 @job
@@ -46,7 +46,7 @@ def history_gain_experiment(
     """Measure on paired folds how much last year's municipal results improve the model."""
     sources = Sources(spark, source)
     pupils = in_year(stored_features(sources, Workspace(spark, output_dir)), TEST_YEAR)
-    history = covering_history(sources, pupils)
+    history, coverage = covering_history(sources, pupils)
 
     folds = balanced_municipalities(pupils).select(MUNICIPALITY, FOLD)
     additions = Lookup(folds.join(history, MUNICIPALITY, "left"), [MUNICIPALITY])
@@ -60,6 +60,6 @@ def history_gain_experiment(
     figures["std"] = [column.std for column in columns]
     return small_frame(
         spark,
-        [(name, *values, verdict.coverage) for name, values in figures.items()],
+        [(name, *values, coverage) for name, values in figures.items()],
         "fold string, auc_without double, auc_with double, gain double, coverage double",
     )

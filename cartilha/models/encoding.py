@@ -87,13 +87,18 @@ class Encoding:
 
     def encode(self, df: DataFrame, output: str) -> DataFrame:
         """Add the design vector, an array of doubles, as ``output``."""
-        set_places = F.array(*map(self.indicator_index, self.categories)).cast("array<int>")
-        indicators = F.transform(
-            F.array_repeat(F.lit(0.0), len(self.indicator_names)),
-            lambda zero, place: F.when(F.array_contains("_set_places", place), 1.0).otherwise(zero),
-        )
-        design = F.concat(F.array(*map(self.number, self.medians)), indicators)
-        return df.withColumn("_set_places", set_places).select(*df.columns, design.alias(output))
+        blocks = [F.array(*map(self.number, self.medians))]
+        for name, places in self.indicator_places().items():
+            before = self.indicator_index(name) - min(places.values(), default=0)
+            one_set = F.concat(
+                _zeros(before), F.array(F.lit(1.0)), _zeros(len(places) - 1 - before)
+            )
+            blocks.append(F.coalesce(one_set, _zeros(len(places))))
+        return df.select(*df.columns, F.concat(*blocks).cast("array<double>").alias(output))
+
+
+def _zeros(count: Column | int) -> Column:
+    return F.array_repeat(F.lit(0.0), count)
 
 
 def _learn_scaling(

@@ -1,7 +1,7 @@
 """Gradient boosting on log-loss in about one pass over the rows per tree, for many fits at once.
 
 Every split comes from a histogram of all training rows, summed across the cluster, and only the
-chosen splits return to the driver. Two things keep the passes few:
+chosen splits leave the executors. Two things keep the passes few:
 
 - All fits of a search share every pass.
 - Trees grow staggered. A pass adds one level to each of several consecutive trees and finishes
@@ -26,6 +26,7 @@ from cartilha.models.histograms import (
     Request,
     Settings,
     Shard,
+    add_sums,
     best_splits,
     current_margins,
     gradient_sums,
@@ -43,10 +44,11 @@ DEFAULT_SHARD_ROWS = 50_000
 _BINS = 32
 # Between two stores of the margins, each pass applies the trees finished since.
 _PASSES_PER_CHECKPOINT = 16
+_SHARDS_PER_MERGE = 128
 
 
 class _Fit:
-    """The driver's record of one ensemble as it grows."""
+    """The record of one ensemble as it grows."""
 
     def __init__(self, training: TrainingSet, cuts: Cuts, settings: Settings):
         self.cuts, self.settings = cuts, settings
@@ -140,9 +142,10 @@ def _candidate_cuts(training: TrainingSet) -> Cuts:
 
 
 def _blocks(training: TrainingSet, fits: dict[int, _Fit], shards: int, lanes: int) -> RDD:
-    """One partition per shard and lane, holding the shard and its margins in the lane's fits."""
+    """One block per shard and lane: the shard, and its margins in each of the lane's fits."""
     cuts, intercept = next((fit.cuts, fit.intercept) for fit in fits.values())
-    dealt = [list(fits)[lane::lanes] for lane in range(min(lanes, len(fits)))]
+    longest_first = sorted(fits, key=lambda at: -fits[at].settings.trees)
+    dealt = [longest_first[lane::lanes] for lane in range(min(lanes, len(fits)))]
 
     def load(number: int, rows: Iterator) -> Iterator:
         table = np.array([(*classes, *design) for *classes, design in rows])
@@ -154,7 +157,10 @@ def _blocks(training: TrainingSet, fits: dict[int, _Fit], shards: int, lanes: in
 
     rows = training.designs.select(POSITIVES, NEGATIVES, DESIGN).repartition(shards, DESIGN)
     loaded = rows.sortWithinPartitions(DESIGN).rdd.mapPartitionsWithIndex(load)
-    return loaded.partitionBy(shards * len(dealt), int).values()
+    # Neighbouring shards share a task, which adds up their histograms before any is shuffled.
+    blocks = shards * len(dealt)
+    tasks = min(blocks, loaded.context.defaultParallelism)
+    return loaded.partitionBy(tasks, lambda block: block * tasks // blocks).values()
 
 
 def _stored(blocks: RDD) -> RDD:
@@ -167,13 +173,22 @@ def _splits(blocks: RDD, requests: dict[int, Request], shards: int) -> RDD:
     def sum_gradients(block: tuple[Shard, dict]) -> Iterator:
         shard, margins = block
         for at in margins.keys() & requests.keys():
-            yield at, gradient_sums(shard, margins[at], requests[at])
+            yield (at, shard.number), gradient_sums(shard, margins[at], requests[at])
 
-    sums = blocks.flatMap(sum_gradients)
-    if shards > 1:
-        reducers = min(len(requests), blocks.getNumPartitions())
-        sums = sums.reduceByKey(lambda one, other: list(map(np.add, one, other)), reducers)
-    return sums.map(lambda entry: (entry[0], best_splits(entry[1], requests[entry[0]])))
+    def towards_merge(entry: tuple) -> tuple:
+        (at, number), sums = entry
+        return (at, number // _SHARDS_PER_MERGE), sums
+
+    def choose(entry: tuple) -> tuple:
+        (at, _), sums = entry
+        return at, best_splits(sums, requests[at])
+
+    entries = blocks.flatMap(sum_gradients)
+    while shards > 1:
+        shards = math.ceil(shards / _SHARDS_PER_MERGE)
+        tasks = min(len(requests) * shards, blocks.getNumPartitions())
+        entries = entries.map(towards_merge).reduceByKey(add_sums, tasks)
+    return entries.map(choose)
 
 
 def _with_current_margins(blocks: RDD, requests: dict[int, Request]) -> RDD:
@@ -182,4 +197,5 @@ def _with_current_margins(blocks: RDD, requests: dict[int, Request]) -> RDD:
         unfinished = margins.keys() & requests.keys()
         return shard, {at: current_margins(shard, margins[at], requests[at]) for at in unfinished}
 
-    return blocks.map(update)
+    # The union drops Python's hold on the earlier generations, whose checkpoints can then go.
+    return blocks.context.union([blocks]).map(update)

@@ -56,12 +56,11 @@ class Shard(NamedTuple):
         passed = [
             cuts.thresholds[cuts.columns == at].searchsorted(x) for at, x in enumerate(designs.T)
         ]
-        first_cuts = (starts + np.transpose(passed)).astype(
-            np.min_scalar_type(-len(cuts.columns) - 1)
-        )
+        narrowest = np.min_scalar_type(-len(cuts.columns) - 1)
+        first_cuts = (starts + np.transpose(passed)).astype(narrowest, order="C")
         cells = np.sort(np.where(first_cuts > starts, first_cuts - 1, NO_CUT), axis=1)
         cells = cells[:, (cells != NO_CUT).any(axis=0)]
-        return cls(number, np.ascontiguousarray(first_cuts), np.ascontiguousarray(cells), classes)
+        return cls(number, first_cuts, np.ascontiguousarray(cells), classes)
 
 
 class Request(NamedTuple):
@@ -89,9 +88,8 @@ def _leaves(shard: Shard, request: Request) -> np.ndarray:
     nodes = np.ones((count, 1), np.intp)
     for _ in range(request.settings.depth):
         at = tree_start + nodes
-        nodes = 2 * nodes + (
-            shard.first_cuts.take(row_start + split_columns.take(at)) > cuts.take(at)
-        )
+        goes_right = shard.first_cuts.take(row_start + split_columns.take(at)) > cuts.take(at)
+        nodes = 2 * nodes + goes_right
     return np.broadcast_to(nodes - width, (count, rows))
 
 
@@ -112,10 +110,8 @@ def gradient_sums(shard: Shard, margins: np.ndarray, request: Request) -> list[n
     The cell ``NO_CUT`` comes first.
     """
     leaves, settings = _leaves(shard, request), request.settings
-    probability = (1 + np.tanh(_with_finished_trees(margins, leaves, request) / 2)) / 2
-    expected, variance = np.round(
-        [probability / _STEP, probability * (1 - probability) / _STEP]
-    ) * _STEP
+    p = (1 + np.tanh(_with_finished_trees(margins, leaves, request) / 2)) / 2
+    expected, variance = np.round(np.array([p, p * (1 - p)]) / _STEP) * _STEP
     width, sums = len(request.cuts.columns) + 1, []
     growing_leaves = leaves[len(request.leaf_values) :]
     for (number, level, open_nodes), reached in zip(request.growing, growing_leaves, strict=True):
@@ -125,7 +121,7 @@ def gradient_sums(shard: Shard, margins: np.ndarray, request: Request) -> list[n
             classes = draw.binomial(classes, settings.row_share)
         rows = classes[0] + classes[1]
         amounts = np.array([classes[0] - rows * expected, rows * variance, rows])
-        nodes = reached >> settings.depth - level
+        nodes = reached >> (settings.depth - level)
         sums.append(np.array([np.bincount(nodes, amount, 2**level) for amount in amounts]))
 
         slots = np.full(2**level, -1)
@@ -138,6 +134,10 @@ def gradient_sums(shard: Shard, margins: np.ndarray, request: Request) -> list[n
     return sums
 
 
+def add_sums(one: list[np.ndarray], other: list[np.ndarray]) -> list[np.ndarray]:
+    return list(map(np.add, one, other))
+
+
 def best_splits(sums: list[np.ndarray], request: Request) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each growing tree, the cut of each node of its level, and the sums of their children."""
     cuts, settings = request.cuts, request.settings

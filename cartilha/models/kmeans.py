@@ -1,6 +1,6 @@
 """Many k-means runs at once: every pass over the points advances all of them.
 
-The points stay cached as NumPy blocks, and only sums per centre reach the driver.
+The points stay cached as NumPy blocks, and only sums per centre leave the executors.
 """
 
 from collections.abc import Iterator, Sequence

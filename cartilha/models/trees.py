@@ -43,7 +43,7 @@ class Ensemble(NamedTuple):
 
     def _leaves_below(self, node: int) -> slice:
         width = self.columns.shape[1]
-        span = width >> node.bit_length() - 1
+        span = width >> (node.bit_length() - 1)
         return slice(node * span - width, (node + 1) * span - width)
 
     def _descend(self, tree: int, node: int, conditions: dict[int, Condition]) -> Iterator[Leaf]:

@@ -42,7 +42,7 @@ def logistic_probabilities(matrix, labels, training):
     for _ in range(40):
         p = 1 / (1 + np.exp(-x @ beta))
         beta -= np.linalg.solve(x.T * (p * (1 - p)) @ x + penalty, x.T @ (p - y) + penalty @ beta)
-    # A matrix product may round equal rows differently, which would split their tie.
+    # A matrix product may treat equal rows differently, which would split their tie.
     distinct, place = np.unique(matrix, axis=0, return_inverse=True)
     return 1 / (1 + np.exp(-distinct @ beta))[place.ravel()]
 

@@ -54,7 +54,8 @@ class Lookup:
 
         # The partition id keeps even exact copies as spread as they came. Unlike a random salt,
         # it ignores row order, so a task that is run again sends every row to the same place.
-        one_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), slices)
+        plain = [field.name for field in rows.schema if isinstance(field.dataType, T.AtomicType)]
+        one_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *plain), slices)
         every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
         left, right = salted(rows, one_slice), salted(self.table, every_slice)
         return null_safe_join(left, right, [*self.keys, "_salt"], how, "merge").drop("_salt")

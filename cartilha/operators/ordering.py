@@ -5,12 +5,13 @@ is summed on its own, and the subtotals of the ranges before it are added afterw
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha.functions.records import named, records
-from cartilha.session import checkpoint
+from cartilha.session import checkpoint, small_frame
 
 Order = Sequence[Column | str]
 
@@ -74,11 +75,11 @@ def number_rows(df: DataFrame, order: Order, name: str = "position") -> DataFram
         .sortWithinPartitions(*order)
         .withColumns({_RANGE: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    ranges = ranged.groupBy(_RANGE).agg(
-        F.count("*").alias("_rows"), F.max("_serial").alias("_last")
-    )
-    shift = F.sum("_rows").over(Window.orderBy(_RANGE)) - F.col("_last")
-    shifted = ranged.join(F.broadcast(ranges.select(_RANGE, shift.alias("_shift"))), _RANGE)
+    ranges = sorted(ranged.groupBy(_RANGE).agg(F.count("*"), F.max("_serial")).collect())
+    ends = accumulate(rows for _, rows, _ in ranges)
+    shifts = [(number, end - last) for (number, _, last), end in zip(ranges, ends, strict=True)]
+    per_range = small_frame(df.sparkSession, shifts, f"{_RANGE} int, _shift bigint")
+    shifted = ranged.join(F.broadcast(per_range), _RANGE)
     return shifted.select(*df.columns, (F.col("_serial") + F.col("_shift")).alias(name))
 
 

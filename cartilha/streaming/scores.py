@@ -11,6 +11,7 @@ from cartilha.operators.quantiles import median
 from cartilha.operators.risk import finish_risk, risk_sums
 from cartilha.plans.act.risk import OBSERVED_RATE, PUBLISHED_NAMES, RISK, is_supported
 from cartilha.registry import job
+from cartilha.session import checkpoint
 from cartilha.sources.mergeable import MergeableTable
 from cartilha.sources.tables import Sources
 from cartilha.sources.workspace import Workspace
@@ -28,9 +29,8 @@ def stream_municipal_risk(
     frequency of each weight in each batch. The stream itself keeps no state: a batch adds its sums
     to the stored rows, each of which notes the last batch it took, so a repeat adds nothing.
     """
-    workspace, arriving = Workspace(spark, output_dir), Sources(spark, source).stream(
-        "scored_pupils"
-    )
+    workspace = Workspace(spark, output_dir)
+    arriving = Sources(spark, source).stream("scored_pupils")
 
     def sums_of(scores: DataFrame, number: int) -> DataFrame:
         sums = scores.groupBy(MUNICIPALITY).agg(*risk_sums(LABEL, SCORE, WEIGHT))
@@ -44,14 +44,13 @@ def stream_municipal_risk(
 
     def take_in(batch: DataFrame, number: int) -> None:
         write_batch(workspace, "weight_counts", number, weights_of(batch))
-        added = sums_of(batch, number)
+        added = checkpoint(sums_of(batch, number))
         stored = table.read(table.buckets_of(added))
         already_in = stored.where(F.col("last_batch") >= number)
         parts = added.join(already_in, MUNICIPALITY, "left_anti").unionByName(stored)
         totals = (F.sum(name).alias(name) for name in schema.names[1:-1])
-        table.upsert(
-            parts.groupBy(MUNICIPALITY).agg(*totals, F.max("last_batch").alias("last_batch"))
-        )
+        newest = F.max("last_batch").alias("last_batch")
+        table.upsert(parts.groupBy(MUNICIPALITY).agg(*totals, newest))
 
     catch_up(arriving.select(MUNICIPALITY, LABEL, SCORE, WEIGHT), workspace, "risk_sums", take_in)
     weights = read_batches(workspace, "weight_counts", weights_of(arriving).schema)

@@ -31,15 +31,24 @@ _REMARK_BLOCKS = 5
 
 def find_furniture(elements: list[Element]) -> set[Element]:
     """Those of a page's measured elements that are furniture, and everything in them."""
-    spared, remarks, furniture = _around_the_article(elements), _remarks(elements), set()
+    spared, remarks = _around_the_article(elements), _remarks(elements)
+    furniture, ended = set(), set()
     for element in elements[1:]:
-        if element.parent in furniture or (
-            element not in spared and (element in remarks or _looks_like_furniture(element))
-        ):
+        if element.tag in HEADINGS and _is_announced(element):
+            ended.add(element.parent)
+        is_suspect = element.parent in ended or element in remarks or _looks_like_furniture(element)
+        if element.parent in furniture or (is_suspect and element not in spared):
             furniture.add(element)
     return furniture
 
 
+def _is_announced(element: Element) -> bool:
+    """Whether it opens with a heading after which only comments or teasers follow."""
+    first = element.first_block
+    is_subheading = first and first.element.tag in HEADINGS and not element.titles
+    return bool(is_subheading and _HEADING.fullmatch(first.text))
+
+
 def _looks_like_furniture(element: Element) -> bool:
     marks = (element.words & _WORDS) | ({element.tag} & _TAGS)
     if element.titles:
@@ -47,14 +56,12 @@ def _looks_like_furniture(element: Element) -> bool:
         return bool(marks - {"header"} if holds_own_title else marks)
     if element.tag in HEADINGS or not element.size:
         return False
-    first = element.first_block
-    is_announced = first.element.tag in HEADINGS and _HEADING.fullmatch(first.text)
     is_link_list = (
         element.link_density > MAX_LINK_DENSITY
         and element.tag not in PARAGRAPHS | {"td", "th"}
         and (element.tag in ("ol", "ul") or element.prose < _LABEL_CHARS)
     )
-    return bool(marks or is_announced or is_link_list)
+    return bool(marks or is_link_list or _is_announced(element))
 
 
 def _around_the_article(elements: list[Element]) -> set[Element]:
@@ -72,10 +79,11 @@ def _around_the_article(elements: list[Element]) -> set[Element]:
 
 def _remarks(elements: list[Element]) -> set[Element]:
     """Comments and teasers that no name gives away: alike siblings that each open with a byline."""
+    parents = {element.parent for element in elements}
 
     def opens_with_byline(element: Element) -> bool:
         is_small = 2 <= element.size <= _REMARK_BLOCKS and not element.titles
-        if not (is_small and element.tag in ("article", "div", "li")):
+        if not (is_small and element.tag in ("article", "div", "li") and element in parents):
             return False
         first = element.first_block
         is_set_apart = first.element.tag not in PARAGRAPHS or (

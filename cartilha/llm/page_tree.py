@@ -136,8 +136,9 @@ class _TreeBuilder(HTMLParser):
 
         outer, given = self._open[-1], dict(attrs)
         silent = outer.silent or tag in _SILENT or _is_hidden(given)
-        linked = outer.linked or (tag == "a" and "href" in given)
         block = tag if tag in _BLOCKS else outer.innermost_block
+        is_own_anchor = block in HEADINGS and (given.get("href") or "").startswith("#")
+        linked = outer.linked or (tag == "a" and "href" in given and not is_own_anchor)
         self._open.append(_OpenTag(tag, block, silent, linked))
         self._open_count[tag] += 1
         if tag in _BLOCKS and not silent:

@@ -1,3 +1,3 @@
 """Literacy risk analytics on Spark: from pupil test records to municipal decisions."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

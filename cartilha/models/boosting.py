@@ -106,12 +106,10 @@ def boost(wanted: Sequence[tuple[TrainingSet, Settings]]) -> list[BoostedScore]:
     shards = math.ceil(max(one.distinct_designs for one in trainings) / shard_rows)
     # With fewer shards than cores, the fits of a shard are dealt out to several tasks.
     lanes = max(1, spark.sparkContext.defaultParallelism // (shards * len(trainings)))
-    parts = [
-        _blocks(
-            one, {at: fits[at] for at, pair in enumerate(wanted) if pair[0] is one}, shards, lanes
-        )
-        for one in trainings
-    ]
+    parts = []
+    for training in trainings:
+        own = {at: fits[at] for at, (one, _) in enumerate(wanted) if one is training}
+        parts.append(_blocks(training, own, shards, lanes))
     blocks = _stored(spark.sparkContext.union(parts))
 
     for passes in count(1):

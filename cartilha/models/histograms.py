@@ -142,6 +142,11 @@ def best_splits(sums: list[np.ndarray], request: Request) -> list[tuple[np.ndarr
     """For each growing tree, the cut of each node of its level, and the sums of their children."""
     cuts, settings = request.cuts, request.settings
     column_ends = cuts.column_starts(cuts.columns + 1)
+    columns, owners = np.unique(cuts.columns, return_inverse=True)
+
+    def cuts_drawn_for(tree: int) -> np.ndarray:
+        places = np.random.default_rng([settings.seed, tree]).permutation(len(columns))
+        return np.flatnonzero(places[owners] < max(1, round(settings.column_share * len(columns))))
 
     def worth(side: np.ndarray) -> np.ndarray:
         return side[0] * newton_step(side, settings)
@@ -152,7 +157,7 @@ def best_splits(sums: list[np.ndarray], request: Request) -> list[tuple[np.ndarr
     ):
         chosen, moved = np.full(totals.shape[1], NO_CUT), np.zeros_like(totals)
         if len(open_nodes) and len(cuts.columns):
-            drawn = _drawn_cuts(cuts, settings, number)
+            drawn = cuts_drawn_for(number)
             running = by_cell.cumsum(axis=2)
             right = running.take(column_ends[drawn], axis=2) - running.take(drawn, axis=2)
             whole = totals[:, open_nodes, None]
@@ -170,10 +175,3 @@ def best_splits(sums: list[np.ndarray], request: Request) -> list[tuple[np.ndarr
 def newton_step(sums: np.ndarray, settings: Settings) -> np.ndarray:
     """The change in log-odds that best fits rows with these sums of residual and curvature."""
     return sums[0] / (sums[1] + max(settings.l2_penalty, _MIN_CURVATURE))
-
-
-def _drawn_cuts(cuts: Cuts, settings: Settings, tree: int) -> np.ndarray:
-    """The cuts of the columns that a tree may use."""
-    columns, owner = np.unique(cuts.columns, return_inverse=True)
-    places = np.random.default_rng([settings.seed, tree]).permutation(len(columns))
-    return np.flatnonzero(places[owner] < max(1, round(settings.column_share * len(columns))))

@@ -16,6 +16,8 @@ Kernel = Callable[..., Mapping[str, Any]]
 # Small enough for the working arrays of a kernel to stay in the processor's cache.
 PORTION_BYTES = 256 * 1024
 
+# Spark's own limit lets a batch of texts, and each copy of it in a worker, grow to 64 MB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 1024 * 1024
 _RESULT = "_kernel_result"
 
 
@@ -24,6 +26,13 @@ def plain_text(column: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """Have the session of ``df`` send Python a few megabytes at a time, unless it names a limit."""
+    if df.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        df.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return df
+
+
 def portions(sizes: np.ndarray, limit: int = PORTION_BYTES) -> Iterator[slice]:
     """Cut rows into runs of about ``limit`` in total size. A row is never cut."""
     first_rows = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // limit, prepend=-1))
@@ -71,7 +80,8 @@ def annotate(
     # Otherwise the optimiser copies the call into later filters, and the kernel runs twice.
     call = F.arrow_udf(run, struct).asNondeterministic()
     added = {name: F.col(_RESULT)[name] for name in struct.names}
-    return df.withColumn(_RESULT, call(arguments)).withColumns(added).drop(_RESULT)
+    called = in_small_batches(df).withColumn(_RESULT, call(arguments))
+    return called.withColumns(added).drop(_RESULT)
 
 
 def annotate_text(

@@ -9,6 +9,7 @@ import base64
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _BYTE_TO_CHARACTER = {byte: 0x100 + byte for byte in range(256)}
 _CHARACTER_TO_BYTE = {character: byte for byte, character in _BYTE_TO_CHARACTER.items()}
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
+_ENCODED = "token_ids array<int>, n_tokens long"
 _MEMO_ENTRIES = 300_000
 _MEMO_KEY_LENGTH = 32
 
@@ -109,24 +111,38 @@ class Encoder(dict):
         return np.frombuffer(b"".join(map(self.__getitem__, pre_tokens)), np.int32)
 
 
+def _encoding_kernel(tokenizer: Tokenizer) -> Kernel:
+    encoder = Encoder(tokenizer)
+
+    def kernel(texts: pa.Array) -> dict:
+        ids = [encoder.encode(one) for one in texts.to_pylist()]
+        sizes = list(map(len, ids))
+        return {"token_ids": nested(sizes, np.concatenate(ids)), "n_tokens": sizes}
+
+    return kernel
+
+
+def _decoding_kernel(tokenizer: Tokenizer, output: str) -> Kernel:
+    tokens = pa.array([*token_bytes(tokenizer), _REPLACEMENT], pa.binary())
+    unknown = len(tokens) - 1
+
+    def kernel(lists: pa.Array) -> dict:
+        flat = lists.flatten().fill_null(unknown).to_numpy()
+        pieces = tokens.take(np.where((flat < 0) | (flat > unknown), unknown, flat))
+        sizes = lists.value_lengths().fill_null(0).to_numpy()
+        joined = pc.binary_join(nested(sizes, pieces), b"")
+        return {output: pc.if_else(lists.is_valid(), joined, None)}
+
+    return kernel
+
+
 def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` for each whole text, without special tokens.
 
     Null and empty texts have no tokens. Each row is encoded on its own, repeated or not, and an
     empty table stays empty. Other columns pass through, unless they have the names of the new ones.
     """
-
-    def make_kernel() -> Kernel:
-        encoder = Encoder(tokenizer)
-
-        def kernel(texts: pa.Array) -> dict:
-            ids = [encoder.encode(one) for one in texts.to_pylist()]
-            sizes = list(map(len, ids))
-            return {"token_ids": nested(sizes, np.concatenate(ids)), "n_tokens": sizes}
-
-        return kernel
-
-    return annotate_text(docs, text, make_kernel, "token_ids array<int>, n_tokens long")
+    return annotate_text(docs, text, partial(_encoding_kernel, tokenizer), _ENCODED)
 
 
 def decode(
@@ -137,18 +153,22 @@ def decode(
     A null list gives null, and a null or unknown id gives U+FFFD. Rows and other columns are
     treated as in ``encode``.
     """
+    make_kernel = partial(_decoding_kernel, tokenizer, output)
+    return annotate(encoded, [F.col(ids)], F.array_size(ids), make_kernel, f"`{output}` binary")
+
+
+def encode_and_decode(
+    docs: DataFrame, tokenizer: Tokenizer, text: str = "text", output: str = "decoded"
+) -> DataFrame:
+    """``encode`` followed by ``decode``, with one Python worker per task in place of two."""
 
     def make_kernel() -> Kernel:
-        tokens = pa.array([*token_bytes(tokenizer), _REPLACEMENT], pa.binary())
-        unknown = len(tokens) - 1
+        encoding, decoding = _encoding_kernel(tokenizer), _decoding_kernel(tokenizer, output)
 
-        def kernel(lists: pa.Array) -> dict:
-            flat = lists.flatten().fill_null(unknown).to_numpy()
-            pieces = tokens.take(np.where((flat < 0) | (flat > unknown), unknown, flat))
-            sizes = lists.value_lengths().fill_null(0).to_numpy()
-            joined = pc.binary_join(nested(sizes, pieces), b"")
-            return {output: pc.if_else(lists.is_valid(), joined, None)}
+        def kernel(texts: pa.Array) -> dict:
+            encoded = encoding(texts)
+            return encoded | decoding(encoded["token_ids"])
 
         return kernel
 
-    return annotate(encoded, [F.col(ids)], F.array_size(ids), make_kernel, f"`{output}` binary")
+    return annotate_text(docs, text, make_kernel, f"{_ENCODED}, `{output}` binary")

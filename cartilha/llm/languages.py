@@ -18,7 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.llm.batches import annotate_text, nested, offsets, plain_text, portions
+from cartilha.llm.batches import (
+    annotate_text,
+    in_small_batches,
+    nested,
+    offsets,
+    plain_text,
+    portions,
+)
 
 UNDETERMINED = "und"
 
@@ -63,7 +70,8 @@ def learn_languages(
         raise ValueError(f"{label} has more than max_languages={max_languages} values")
     languages = tuple(documents)
 
-    tallies = rows.mapInArrow(partial(_count_ngrams, languages), "lang int, slot int, n long")
+    count_ngrams = partial(_count_ngrams, languages)
+    tallies = in_small_batches(rows).mapInArrow(count_ngrams, "lang int, slot int, n long")
     found = tallies.groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((len(languages), _SLOTS))
     counts[found["lang"].to_numpy(), found["slot"].to_numpy()] = found["n"].to_numpy()

@@ -30,7 +30,7 @@ def _digest(values: Column, separator: str = "") -> Column:
 def token_round_trips(spark: SparkSession, source: str) -> DataFrame:
     """Encode every document, decode the ids again, and give digests of both."""
     tokenizer = bpe.build_tokenizer(bpe.read_ranks())
-    return bpe.decode(bpe.encode(_texts(spark, source), tokenizer), tokenizer).select(
+    return bpe.encode_and_decode(_texts(spark, source), tokenizer).select(
         "doc_id",
         "n_tokens",
         _digest(F.col("token_ids").cast("array<string>"), ",").alias("ids_sha256"),

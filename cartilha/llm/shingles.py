@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from cartilha.llm.batches import offsets
+from cartilha.llm.batches import in_small_batches, offsets
 
 # Document frequencies are counted in this many hashed slots. Shingles that share one add about
 # (shingles per document / slots) to each other's share of the corpus, however large that is.
@@ -67,7 +67,8 @@ def learn_tf_idf(texts: DataFrame, width: int, smoothing: float) -> TfIdf:
     Without the smoothing ``s``, a large family of near copies would make its own common text
     count for so little that its members no longer resemble each other.
     """
-    tallies = texts.select("text").mapInArrow(partial(_count_slots, width), "slot int, n long")
+    batches = in_small_batches(texts.select("text"))
+    tallies = batches.mapInArrow(partial(_count_slots, width), "slot int, n long")
     found = tallies.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     counts = np.ones(_FREQUENCY_SLOTS + 1)
     counts[found["slot"].to_numpy()] = found["n"].to_numpy()

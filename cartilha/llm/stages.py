@@ -62,10 +62,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     Every row stays. A null text has no tokens, and columns with these names are replaced.
     """
     tokenizer = bpe.build_tokenizer(bpe.read_ranks())
-    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer, output="round_trip")
-    return decoded.withColumn(
-        "round_trip", F.col("round_trip") == plain_text("text").cast("binary")
-    )
+    decoded = bpe.encode_and_decode(docs, tokenizer, output="round_trip")
+    is_exact = F.col("round_trip") == plain_text("text").cast("binary")
+    return decoded.withColumn("round_trip", is_exact)
 
 
 def _keep(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], verdict: Column) -> DataFrame:

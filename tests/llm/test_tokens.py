@@ -77,6 +77,7 @@ def test_odd_long_and_repeated_rows_make_the_round_trip(spark, tokenizer, yardst
     texts = [*ODD_TEXTS, " ".join(prose(2, 100_000)), "ab" * 3_000, "twice", "twice"]
     docs = documents(spark, texts).withColumns({"n_tokens": F.lit("old"), "note": F.lit("kept")})
     rows = by_id(bpe.decode(bpe.encode(docs, tokenizer), tokenizer))
+    assert by_id(bpe.encode_and_decode(docs, tokenizer)) == rows
     for row, text in zip(rows, texts, strict=True):
         assert row["token_ids"] == yardstick.encode_ordinary(text or "")
         assert row["decoded"] == (text or "").encode()

@@ -76,17 +76,23 @@ class ChatTemplate:
 
 
 def format_conversations(
-    turns: DataFrame, keys: Sequence[str], template: ChatTemplate = ChatTemplate()
+    turns: DataFrame,
+    keys: Sequence[str],
+    template: ChatTemplate = ChatTemplate(),
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """One row per value of ``keys``, from its turns (``position``, ``role``, ``text``).
 
     ``formatted`` is the training text. ``loss_spans`` are the half-open spans, in UTF-8 bytes from
     0, of the texts of the trained roles. A null role or text is empty, and nothing is cut short.
+    The ``carried`` columns are constant within a conversation and stay with it. Only the turns of
+    one conversation ever meet in a task, since they have to become one string.
     """
     role, text = plain_text("role"), plain_text("text")
     header = F.concat(F.lit(template.opening), template.escape(role), F.lit(template.divider))
     parts = turns.select(
         F.struct(*keys).alias("key"),
+        F.struct(*keys, *carried).alias("kept"),
         "position",
         header.alias("header"),
         template.escape(text).alias("body"),
@@ -100,11 +106,11 @@ def format_conversations(
 
     span = F.struct((F.col("end") - F.octet_length("body")).alias("start"), "end")
     piece = F.struct("end", F.concat("header", "body", F.lit(template.closing)).alias("text"))
-    conversations = placed.groupBy("key").agg(
+    conversations = placed.groupBy("key", "kept").agg(
         F.array_join(F.sort_array(F.collect_list(piece))["text"], "").alias("formatted"),
         F.sort_array(F.collect_list(F.when(F.col("trained"), span))).alias("loss_spans"),
     )
-    return conversations.select("key.*", "formatted", "loss_spans")
+    return conversations.select("kept.*", "formatted", "loss_spans")
 
 
 def format_reply_trees(
@@ -114,5 +120,5 @@ def format_reply_trees(
 
     ``best_branches`` describes the input and its odd cases, ``format_conversations`` the output.
     """
-    keys = ("tree_id", "leaf_id", "branch_rank", "branch_score")
-    return format_conversations(best_branches(messages, branches), keys, template)
+    keys, carried = ("tree_id", "leaf_id"), ("branch_rank", "branch_score")
+    return format_conversations(best_branches(messages, branches), keys, template, carried)

@@ -13,9 +13,10 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartilha.functions.numbers import clip, total
 from cartilha.operators.joins import Lookup
 from cartilha.session import checkpoint
 
@@ -25,6 +26,9 @@ Comparison = Callable[[Sequence], Callable[[int, np.ndarray], np.ndarray]]
 _TILE = ("group", "low", "high")
 _ROW = (*_TILE, "slice", "loose", "node", "label", "payload")
 _LINKS_PER_BATCH = 10_000
+_BYTES_PER_COPIED_BYTE = 4
+# As shares of a full slice: the size from which a group is cut, and that of the smallest slices.
+_CROWDED, _FINEST_SLICE = 1 / 8, 1 / 64
 
 
 def link_similar(
@@ -52,19 +56,23 @@ def link_similar(
 def _sliced(members: DataFrame, slice_bytes: int) -> DataFrame:
     """Add each member's ``slice``, and its ``reach``: it meets the slices below that number.
 
-    In a crowded group the loose members fill the first slices, and the others the rest.
+    In a crowded group the loose members fill the first slices, and the others the rest. Every one
+    of the latter gets a copy of the loose members, so the fewer those are, the finer it is cut.
     """
-
-    def slices(condition: Column) -> Column:
-        return F.ceil(F.sum(F.when(condition, F.col("bytes")).otherwise(0)) / slice_bytes)
-
-    is_loose = F.col("loose")
+    is_loose, loose_bytes, other_bytes = F.col("loose"), F.col("loose_bytes"), F.col("other_bytes")
     sizes = members.groupBy("group").agg(
-        slices(is_loose).alias("loose_slices"),
-        slices(~is_loose).alias("other_slices"),
-        F.sum("bytes").alias("bytes"),
+        total("bytes", where=is_loose).alias("loose_bytes"),
+        total("bytes", where=~is_loose).alias("other_bytes"),
+    )
+    finer_bytes = clip(
+        _BYTES_PER_COPIED_BYTE * loose_bytes, slice_bytes * _FINEST_SLICE, slice_bytes
+    )
+    counts = sizes.where(loose_bytes + other_bytes > slice_bytes * _CROWDED).select(
+        "group",
+        F.ceil(loose_bytes / slice_bytes).alias("loose_slices"),
+        F.ceil(other_bytes / finer_bytes).alias("other_slices"),
     )
-    crowded = Lookup(sizes.where(F.col("bytes") > slice_bytes).drop("bytes"), ["group"])
+    crowded = Lookup(counts, ["group"])
     loose, other, spread = F.col("loose_slices"), F.col("other_slices"), F.xxhash64("node")
     number = F.when(is_loose, F.pmod(spread, loose)).otherwise(loose + F.pmod(spread, other))
     reach = F.when(is_loose, loose + other).otherwise(loose)

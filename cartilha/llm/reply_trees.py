@@ -18,10 +18,11 @@ def chain_turns(turns: DataFrame) -> DataFrame:
     """
     order = (F.asc_nulls_last("turn"), F.asc_nulls_last("role"), F.asc_nulls_last("text"))
     number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    return turns.select(
+    # Renamed only after the window, so that Spark still knows how the rows are partitioned.
+    return turns.withColumn("message_id", number).select(
         F.col("conv_id").alias("tree_id"),
-        number.alias("message_id"),
-        F.nullifzero(number - 1).alias("parent_id"),
+        "message_id",
+        F.nullifzero(F.col("message_id") - 1).alias("parent_id"),
         "role",
         "text",
         F.lit(0.0).alias("score"),

@@ -7,6 +7,7 @@ normalisation, the two are the same algorithm. Nothing is trained.
 
 import base64
 import os
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -26,6 +27,20 @@ DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # Contractions, then letters, digits or other signs with one leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Letters and digits added after Unicode 16. tiktoken splits them as other signs, whereas ``regex``
+# would give a text different ids from one of its releases to the next.
+_AFTER_UNICODE_16 = (
+    r"՘֋-֌࢏౜೜₏₝-₟꟎-꟏꟒꟔"
+    r"꟝-꟱꭬-꭭\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EEE"
+    r"\U00011B0A\U00011DB0-\U00011DF1\U0001246F-\U0001247F\U00012550-\U00012686"
+    r"\U00016EA0-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    r"\U00018D09-\U000191D2\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24"
+    r"\U0001DF2B-\U0001DFFF\U0001E6C0-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E"
+    r"\U0002CEA2-\U0002CEAD\U000323B0-\U00033479\U0003D000-\U0003FC3F"
+)
+# The wide range in front passes over most text with one comparison per character.
+_RECENT_CHARACTER = re.compile(rf"[^\x00-՗](?<=[{_AFTER_UNICODE_16}])")
+
 # Byte b is written as U+0100 + b: Latin letters, none of which sentencepiece treats specially.
 _BYTE_TO_CHARACTER = {byte: 0x100 + byte for byte in range(256)}
 _CHARACTER_TO_BYTE = {character: byte for byte, character in _BYTE_TO_CHARACTER.items()}
@@ -106,9 +121,15 @@ class Encoder(dict):
             self[pre_token] = packed
         return packed
 
+    def split(self, text: str) -> list[str]:
+        """The pre-tokens of a text, with the character classes of Unicode 16."""
+        if text.isascii() or not _RECENT_CHARACTER.search(text):
+            return self._pattern.findall(text, concurrent=False)
+        as_signs = _RECENT_CHARACTER.sub("\N{REPLACEMENT CHARACTER}", text)
+        return [text[slice(*match.span())] for match in self._pattern.finditer(as_signs)]
+
     def encode(self, text: str) -> np.ndarray:
-        pre_tokens = self._pattern.findall(text, concurrent=False)
-        return np.frombuffer(b"".join(map(self.__getitem__, pre_tokens)), np.int32)
+        return np.frombuffer(b"".join(map(self.__getitem__, self.split(text))), np.int32)
 
 
 def _encoding_kernel(tokenizer: Tokenizer) -> Kernel:

@@ -46,11 +46,27 @@ def sha256(text):
 
 
 @settings(max_examples=400, deadline=None, derandomize=True)
-@given(text=st.text(st.characters(exclude_categories=["Cs", "Cn"]) | st.sampled_from(" \n's1a.")))
+@given(text=st.text(st.characters(exclude_categories=["Cs"]) | st.sampled_from(" \n's1a.")))
 def test_any_text_is_encoded_as_tiktoken_would(encoder, yardstick, text):
     assert encoder.encode(text).tolist() == yardstick.encode_ordinary(text)
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}+", r"\p{N}+", r"\s+"])
+def test_every_character_has_the_class_that_tiktoken_gives_it(pattern):
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    theirs = tiktoken.Encoding(
+        "own", pat_str=pattern.rstrip("+"), mergeable_ranks=SINGLE_BYTES, special_tokens={}
+    )
+    ours = bpe.Encoder(bpe.build_tokenizer(SINGLE_BYTES, pattern))
+    assert set("".join(ours.split(text))) == set(theirs.decode(theirs.encode_ordinary(text)))
+
+
+def test_recent_letters_are_split_as_signs(encoder, yardstick):
+    text = "\U000323b0's café꟎'re 1\U00011de0'd"
+    assert encoder.split(text)[:2] == ["\U000323b0'", "s"]
+    assert encoder.encode(text).tolist() == yardstick.encode_ordinary(text)
+
+
 def test_another_rank_file_and_a_full_memo_change_nothing(monkeypatch):
     monkeypatch.setattr(bpe, "_MEMO_ENTRIES", 7)
     ranks = bpe.read_ranks(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))

@@ -1,5 +1,6 @@
 """What every job needs from Spark: a session, shared storage, checkpoints and parallel actions."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -27,6 +28,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The path of a Unix socket has about 100 bytes, of which Spark's file name takes over 40.
+_SOCKET_FOLDER_BYTES = 56
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -34,10 +38,25 @@ def build_session(
     """Start a session suited to these jobs. They also run on any session the caller brings."""
     builder = SparkSession.builder.appName("cartilha")
     if master:
-        builder = builder.master(master)
+        builder = builder.master(master).config(map=socket_settings(master))
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def socket_settings(master: str) -> dict[str, str]:
+    """Reach Python workers by Unix sockets, which saves tens of milliseconds on every job.
+
+    Only on a local master is it known whether the workers have a folder with a short enough path.
+    """
+    folder = tempfile.gettempdir()
+    has_room = os.name == "posix" and len(os.fsencode(folder)) <= _SOCKET_FOLDER_BYTES
+    if master.partition("[")[0] != "local" or not has_room:
+        return {}
+    return {
+        "spark.python.unix.domain.socket.enabled": "true",
+        "spark.python.unix.domain.socket.dir": folder,
+    }
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, which also receives Spark's checkpoints.
 

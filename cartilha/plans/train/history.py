@@ -6,12 +6,13 @@ year on they exist, and their worth can be measured within that year.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartilha.domain import LABEL, LITERACY, MUNICIPALITY, TEST_YEAR
+from cartilha.domain import LABEL, LITERACY, MUNICIPALITY, SEED, TEST_YEAR
 from cartilha.models.learners import Learner
 from cartilha.models.selection import Candidate, cross_validate
 from cartilha.operators.folds import FOLD
-from cartilha.operators.joins import Lookup
+from cartilha.operators.joins import Lookup, keep_groups
 from cartilha.operators.reshape import tally
+from cartilha.operators.sampling import draw_groups
 from cartilha.plans.assemble.features import in_year, stored_features
 from cartilha.plans.assemble.published import HISTORY_FEATURES, history_coverage, published_history
 from cartilha.plans.prepare.splits import FOLDS, balanced_municipalities
@@ -41,12 +42,23 @@ def covering_history(sources: Sources, pupils: DataFrame) -> tuple[DataFrame, fl
 
 @job
 def history_gain_experiment(
-    spark: SparkSession, source: str, output_dir: str | None = None, learner: Learner = CHOSEN_MODEL
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    learner: Learner = CHOSEN_MODEL,
+    sample_rows: int | None = None,
 ) -> DataFrame:
-    """Measure on paired folds how much last year's municipal results improve the model."""
+    """Measure on paired folds how much last year's municipal results improve the model.
+
+    All rows are used, unless ``sample_rows`` asks for whole municipalities of about that many.
+    The coverage is always that of all pupils.
+    """
     sources = Sources(spark, source)
     pupils = in_year(stored_features(sources, Workspace(spark, output_dir)), TEST_YEAR)
     history, coverage = covering_history(sources, pupils)
+    if sample_rows is not None:
+        drawn = draw_groups(pupils, MUNICIPALITY, sample_rows, SEED).where("selected")
+        pupils = keep_groups(pupils, drawn, MUNICIPALITY)
 
     folds = balanced_municipalities(pupils).select(MUNICIPALITY, FOLD)
     additions = Lookup(folds.join(history, MUNICIPALITY, "left"), [MUNICIPALITY])

@@ -43,7 +43,7 @@ class IncrementalFeatures:
         known = pupils.select(PUPIL).distinct().join(stored.select(PUPIL).distinct(), PUPIL, "semi")
         arrived = Lookup(known, [PUPIL]).attach(pupils, "left_anti")
         counts = checkpoint(arrived.groupBy(*UNIT, SCHOOL).count())
-        if counts.isEmpty():
+        if not (arrivals := counts.agg(F.sum("count")).first()[0]):
             return
 
         buckets = self.table.buckets_of(counts)
@@ -54,14 +54,12 @@ class IncrementalFeatures:
         sizes, described = run_together(
             load.sparkSession,
             [
-                lambda: group_sizes(parts, SCHOOL_YEAR, "_new_size", F.col("count")),
+                lambda: group_sizes(parts, SCHOOL_YEAR, SCHOOL_SIZE, F.col("count")),
                 lambda: attach_per_key(counts, UNIT, self._context.describe),
             ],
         )
         added = Lookup(sizes.attach(described), [*UNIT, SCHOOL], F.col("count")).attach(arrived)
-        rows = sizes.attach(stored).unionByName(added, allowMissingColumns=True)
-        resized = rows.withColumn(SCHOOL_SIZE, F.coalesce("_new_size", SCHOOL_SIZE))
-        self.table.replace(buckets, resized)
+        self.table.amend(buckets, sizes.table, added.select(*FEATURE_TABLE.names), arrivals)
 
 
 def split_into_loads(pupils: DataFrame, cutoffs: Sequence[datetime]) -> list[DataFrame]:

@@ -10,6 +10,7 @@ from cartilha.plans.assemble.context import MunicipalContext
 from cartilha.plans.assemble.merge import LOAD_CUTOFFS, IncrementalFeatures, split_into_loads
 from cartilha.plans.full_run import FullRun, full_run_with_restart
 from cartilha.registry import jobs
+from cartilha.sources import mergeable
 from cartilha.sources.files import Journal
 from cartilha.sources.mergeable import BUCKETS_SETTING, MergeableTable
 from cartilha.sources.tables import BATCH_FILES_SETTING, Sources
@@ -78,6 +79,29 @@ def test_a_load_of_one_school_rewrites_only_its_bucket(spark, awkward_source, tm
     assert_same_rows(features.table.read(), stated("build_feature_table", awkward_source))
 
 
+def test_large_buckets_are_amended_without_shuffling_their_rows(
+    spark, configure, monkeypatch, tmp_path
+):
+    configure(BUCKETS_SETTING, "2")
+    monkeypatch.setattr(mergeable, "_ROWS_WORTH_A_JOB", 10)
+    rows = spark.range(101).selectExpr("id", "nullif(id % 5, 4) AS key", "'old' AS state")
+    table = MergeableTable(spark, str(tmp_path), rows.schema, ["key"])
+    updates = spark.range(1, 2).selectExpr("id AS key", "'new' AS state")
+    table.amend([0, 1], updates, rows.where("id < 100"), 100)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Journal, "append", stop)
+        table.amend([0, 1], updates, rows.where("id = 100"), 1)
+    assert_same_rows(table.read(), rows.where("id < 100"))
+
+    shuffled, place = [], table._with_bucket
+    monkeypatch.setattr(table, "_with_bucket", lambda df: shuffled.append(df.count()) or place(df))
+    table.amend([0, 1], updates, rows.where("id = 100"), 1)
+    assert shuffled == [1]
+    expected = rows.selectExpr("id", "key", "if(key = 1, 'new', state) AS state")
+    assert_same_rows(table.read(), expected)
+
+
 def test_upsert_rewrites_only_the_bucket_it_touches(spark, configure, tmp_path):
     rows = spark.range(100).selectExpr("id", "'old' AS state")
     MergeableTable(spark, str(tmp_path), rows.schema, ["id"]).upsert(rows)

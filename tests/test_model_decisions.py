@@ -1,5 +1,7 @@
 """From the library's own models to evaluations, rankings and forecasts."""
 
+import threading
+
 import numpy as np
 import pytest
 
@@ -183,6 +185,17 @@ def test_forecast_learns_from_old_results_and_scores_with_new_ones(spark, awkwar
     assert written == list(range(1, len(risks[2025]) + 1))
 
 
+def test_forecast_prepares_both_training_sets_side_by_side(spark, awkward_source, monkeypatch):
+    prepare, both = model_decisions.TrainingSet.prepare, threading.Barrier(2, timeout=30)
+
+    def once_both_have_begun(*given, **named):
+        both.wait()
+        return prepare(*given, **named)
+
+    monkeypatch.setattr(model_decisions.TrainingSet, "prepare", once_both_have_begun)
+    assert model_decisions.next_edition_forecast(spark, awkward_source, learner=FEW_TREES).count()
+
+
 def test_forecast_stops_without_enough_history(spark, tmp_path):
     source = write_tables(tmp_path, awkward_tables() | {"indicator_history": []})
     with pytest.raises(CoverageError):

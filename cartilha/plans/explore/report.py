@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartilha.domain import CONTEXT_FEATURES, LABEL, LITERACY, WEIGHT
 from cartilha.functions.numbers import total
-from cartilha.functions.records import named
+from cartilha.functions.records import named, records
 from cartilha.operators.reshape import union_all
 from cartilha.plans.assemble.features import PEER_GROUP, stored_features
 from cartilha.plans.explore import profile, rates, target_gaps
@@ -62,13 +62,27 @@ def exploratory_report(
 
 
 def _condensed(pupils: DataFrame) -> DataFrame:
-    """The only pass over the pupils: one row per peer group and label, with their summed weight."""
-    return pupils.groupBy(*PEER_GROUP, LABEL).agg(
-        F.count("*").alias("pupils"),
-        F.count(WEIGHT).alias("weighted_pupils"),
-        F.sum(WEIGHT).alias(WEIGHT),
+    """The only pass over the pupils: one row per peer group and label, with their summed weight.
+
+    The labels are summed side by side, so that a task holds each group's features only once.
+    """
+
+    def sums(label: bool | None) -> dict[str, object]:
+        inside = F.col(LABEL).eqNullSafe(label)
+        weight = F.when(inside, F.col(WEIGHT))
+        return {
+            LABEL: label,
+            "pupils": F.count_if(inside),
+            "weighted_pupils": F.count(weight),
+            WEIGHT: F.sum(weight),
+        }
+
+    groups = pupils.groupBy(*PEER_GROUP).agg(
+        records(map(sums, (False, True, None))).alias("_labels"),
         *(F.min(name).alias(name) for name in LITERACY.numeric),
     )
+    by_label = groups.select(*PEER_GROUP, F.inline("_labels"), *LITERACY.numeric)
+    return by_label.where(F.col("pupils") > 0)
 
 
 def _null_shares(groups: DataFrame) -> DataFrame:

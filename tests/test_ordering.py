@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cartilha.operators.correlation import spearman
-from cartilha.operators.ordering import extreme_percentile_rows, number_rows, running_totals
+from cartilha.operators.ordering import Groups, extreme_percentile_rows, number_rows, running_totals
 from cartilha.operators.quantiles import approximate_edges, medians, quantile_edges
 from cartilha.operators.reshape import canonical_layout, repeat_rows
 from cartilha.session import small_frame
@@ -100,3 +100,16 @@ def test_canonical_layout_forgets_the_input_layout(spark):
         for one in (rows.repartition(3), rows.orderBy(F.desc("id")))
     )
     assert_same_rows(first, second)
+
+
+def test_percentiles_of_groups_fetch_only_the_members_that_tie(spark):
+    rows = spark.range(1_000).selectExpr("id DIV 2 AS row_id", "row_id % 40 AS g", "g % 20 AS x")
+    tallies, asked = rows.groupBy("g", "x").count(), []
+
+    def members(tied):
+        asked.extend(row.g for row in tied.collect())
+        return rows.where(F.col("g").isin(asked))
+
+    found = extreme_percentile_rows(tallies, "x", "row_id", Groups(F.col("count"), members))
+    assert_same_rows(found, [(1, 10, 100, 20, 0), (99, 990, 419, 19, 19)])
+    assert sorted(asked) == [0, 19, 20, 39]

@@ -1,12 +1,15 @@
-"""The tables behind evaluation charts: curves, confusion shares, cut-offs and calibration."""
+"""The tables behind evaluation charts: curves, confusion shares, cut-offs and calibration.
+
+Given a ``frequency``, each row of scores stands for so many equal rows.
+"""
 
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.functions.numbers import band_index, flag
+from cartilha.functions.numbers import band_index, count_where, flag
 from cartilha.functions.records import records
 from cartilha.operators.metrics import (
     CUTOFF,
@@ -22,10 +25,12 @@ from cartilha.session import small_frame
 _ROWS = "rows"
 
 
-def threshold_table(df: DataFrame, label: str, score: str) -> DataFrame:
+def threshold_table(
+    df: DataFrame, label: str, score: str, frequency: Column | None = None
+) -> DataFrame:
     """Each distinct score as a ``threshold`` with its row counts: the input of both curves."""
-    scores = df.select(label, F.col(score).alias("threshold"))
-    return score_table(scores, "threshold", {_ROWS: row_mass(label)})
+    scores = df.withColumn("threshold", F.col(score))
+    return score_table(scores, "threshold", {_ROWS: row_mass(label, frequency)})
 
 
 def roc_curve(thresholds: DataFrame) -> DataFrame:
@@ -65,13 +70,15 @@ def precision_recall_curve(thresholds: DataFrame) -> DataFrame:
     return points.unionByName(end, allowMissingColumns=True)
 
 
-def confusion_matrix(df: DataFrame, label: str, score: str, cutoff: float = CUTOFF) -> DataFrame:
+def confusion_matrix(
+    df: DataFrame, label: str, score: str, cutoff: float = CUTOFF, frequency: Column | None = None
+) -> DataFrame:
     """All four cells, each with its ``row_count`` and its ``share`` of the actual class."""
 
     def cell(actual: bool, predicted: bool) -> dict[str, object]:
         in_class = F.col(label).cast("boolean") == actual
-        rows = F.count_if(in_class & ((F.col(score) >= cutoff) == predicted))
-        share = F.zeroifnull(F.try_divide(rows, F.count_if(in_class)))
+        rows = count_where(in_class & ((F.col(score) >= cutoff) == predicted), frequency)
+        share = F.zeroifnull(F.try_divide(rows, count_where(in_class, frequency)))
         return {"actual": actual, "predicted": predicted, "row_count": rows, "share": share}
 
     cells = records(cell(*pair) for pair in product((False, True), repeat=2))
@@ -79,30 +86,42 @@ def confusion_matrix(df: DataFrame, label: str, score: str, cutoff: float = CUTO
 
 
 def screening_table(
-    df: DataFrame, label: str, score: str, thresholds: Sequence[float]
+    df: DataFrame,
+    label: str,
+    score: str,
+    thresholds: Sequence[float],
+    frequency: Column | None = None,
 ) -> DataFrame:
     """What flagging the rows strictly below each threshold would catch of the negative class."""
     at_risk = ~F.col(label).cast("boolean")
 
     def outcome(threshold: float) -> dict[str, object]:
-        flagged = F.count_if(F.col(score) < threshold)
-        caught = F.count_if(at_risk & (F.col(score) < threshold))
+        flagged = count_where(F.col(score) < threshold, frequency)
+        caught = count_where(at_risk & (F.col(score) < threshold), frequency)
         return {
             "threshold": threshold,
             "flagged_rows": flagged,
-            "recall_at_risk": F.try_divide(caught, F.count_if(at_risk)),
+            "recall_at_risk": F.try_divide(caught, count_where(at_risk, frequency)),
             "precision_at_risk": F.zeroifnull(F.try_divide(caught, flagged)),
-            "flagged_share": F.try_divide(flagged, F.count("*")),
+            "flagged_share": F.try_divide(flagged, count_where(F.lit(True), frequency)),
         }
 
     return df.agg(records(map(outcome, thresholds)).alias("_rows")).select(F.inline("_rows"))
 
 
-def calibration_curve(df: DataFrame, label: str, score: str, edges: Sequence[float]) -> DataFrame:
+def calibration_curve(
+    df: DataFrame, label: str, score: str, edges: Sequence[float], frequency: Column | None = None
+) -> DataFrame:
     """Mean score against observed rate in each non-empty, right-closed ``bin`` of the edges."""
+
+    def mean(value: Column) -> Column:
+        if frequency is None:
+            return F.avg(value)
+        return F.try_divide(F.sum(value * frequency), count_where(value.isNotNull(), frequency))
+
     return df.groupBy(band_index(F.col(score), edges[1:-1]).alias("bin")).agg(
         F.get(F.lit(list(edges)).cast("array<double>"), F.col("bin") + 1).alias("upper_edge"),
-        F.count("*").alias("row_count"),
-        F.avg(score).alias("mean_prob"),
-        F.avg(flag(F.col(label))).alias("observed_rate"),
+        count_where(F.lit(True), frequency).alias("row_count"),
+        mean(F.col(score)).alias("mean_prob"),
+        mean(flag(F.col(label))).alias("observed_rate"),
     )

@@ -28,7 +28,7 @@ class Mass(NamedTuple):
     negative: Column
 
 
-def row_mass(label: str, weight: str | None = None) -> Mass:
+def row_mass(label: str, weight: Column | str | None = None) -> Mass:
     """The mass of a labelled row: 1, or its weight. A row without a weight adds nothing."""
     amount = F.lit(1.0) if weight is None else F.coalesce(weight, F.lit(0.0))
     outcome = F.col(label).cast("boolean")
@@ -40,8 +40,9 @@ def tally_mass() -> Mass:
     return Mass(F.col(POSITIVES).cast("double"), F.col(NEGATIVES).cast("double"))
 
 
-def plain_and_weighted(label: str, weight: str) -> dict[str, Mass]:
-    return {"plain": row_mass(label), "weighted": row_mass(label, weight)}
+def plain_and_weighted(label: str, weight: str, frequency: Column | None = None) -> dict[str, Mass]:
+    """A row that stands for ``frequency`` rows has the sum of their weights as its ``weight``."""
+    return {"plain": row_mass(label, frequency), "weighted": row_mass(label, weight)}
 
 
 def mass_sums(weightings: Mapping[str, Mass]) -> list[Column]:

@@ -1,6 +1,6 @@
 """Curves, cut-offs, calibration and typical cases of delivered scores."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.domain import LABEL, MUNICIPALITY, SCHOOL, SCORE
@@ -15,13 +15,13 @@ SCREENING_THRESHOLDS = (0.3, 0.4, 0.5, 0.6, 0.7)
 DECILES = 10
 
 
-def screening(scores: DataFrame) -> DataFrame:
-    return curves.screening_table(scores, LABEL, SCORE, SCREENING_THRESHOLDS)
+def screening(scores: DataFrame, frequency: Column | None = None) -> DataFrame:
+    return curves.screening_table(scores, LABEL, SCORE, SCREENING_THRESHOLDS, frequency)
 
 
-def calibration(scores: DataFrame) -> DataFrame:
-    edges = quantile_edges(scores, SCORE, DECILES)
-    return curves.calibration_curve(scores, LABEL, SCORE, edges).drop("upper_edge")
+def calibration(scores: DataFrame, frequency: Column | None = None) -> DataFrame:
+    edges = quantile_edges(scores, SCORE, DECILES, frequency)
+    return curves.calibration_curve(scores, LABEL, SCORE, edges, frequency).drop("upper_edge")
 
 
 def exemplars(scores: DataFrame, row_id: str, groups: Groups | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """How well delivered scores separate and classify pupils: overall, by state and by municipality."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.domain import LABEL, MUNICIPALITY, SCORE, STATES, WEIGHT
@@ -15,12 +15,12 @@ def delivered_scores(spark: SparkSession, source: str) -> DataFrame:
     return Sources(spark, source)["scored_pupils"]
 
 
-def _weightings() -> dict[str, metrics.Mass]:
-    return metrics.plain_and_weighted(LABEL, WEIGHT)
+def _weightings(frequency: Column | None = None) -> dict[str, metrics.Mass]:
+    return metrics.plain_and_weighted(LABEL, WEIGHT, frequency)
 
 
-def panel(scores: DataFrame) -> DataFrame:
-    return metrics.metric_panel(scores, SCORE, _weightings())
+def panel(scores: DataFrame, frequency: Column | None = None) -> DataFrame:
+    return metrics.metric_panel(scores, SCORE, _weightings(frequency))
 
 
 @job

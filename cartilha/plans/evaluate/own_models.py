@@ -2,11 +2,11 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.domain import LABEL, LITERACY, SCORE, STATES, TEST_YEAR, TRAIN_YEAR, WEIGHT
-from cartilha.functions.numbers import weighted_rate
+from cartilha.functions.numbers import count_where, weighted_rate
 from cartilha.functions.records import records
 from cartilha.models.classifier import Classifier
 from cartilha.models.learners import Learner, Logistic
@@ -17,6 +17,7 @@ from cartilha.plans.evaluate.report import evaluate_scores, section
 from cartilha.plans.train.release import ModelRelease
 from cartilha.plans.train.scores import CHOSEN_MODEL, scored_records
 from cartilha.registry import job
+from cartilha.session import checkpoint
 from cartilha.sources.tables import Sources
 from cartilha.sources.workspace import Workspace
 
@@ -25,11 +26,14 @@ EVALUATION_ARTIFACT = "model_evaluation"
 WITHOUT_TERRITORY = replace(LITERACY, categorical=("rede",))
 
 
-def _all_deciles_and_classes(scores: DataFrame) -> DataFrame:
+def _all_deciles_and_classes(scores: DataFrame, frequency: Column | None) -> DataFrame:
     bins = scores.sparkSession.range(0, DECILES, 1, 1).toDF("bin")
-    deciles = bins.join(calibration(scores), "bin", "left").fillna({"row_count": 0})
+    deciles = bins.join(calibration(scores, frequency), "bin", "left").fillna({"row_count": 0})
     counts = records(
-        {"class": f"actual_{str(label).lower()}", "row_count": F.count_if(F.col(LABEL) == label)}
+        {
+            "class": f"actual_{str(label).lower()}",
+            "row_count": count_where(F.col(LABEL) == label, frequency),
+        }
         for label in (False, True)
     )
     classes = scores.agg(counts.alias("counts")).select(F.inline("counts"))
@@ -37,6 +41,13 @@ def _all_deciles_and_classes(scores: DataFrame) -> DataFrame:
     return binned.unionByName(section("classes", classes, "class", ["row_count"]))
 
 
+def evaluate_predictions(predictions: DataFrame, workspace: Workspace) -> DataFrame:
+    """Write curves and report from one pass over the predictions, in which peers share a score."""
+    sums = F.count("*").alias("_pupils"), F.sum(WEIGHT).alias(WEIGHT)
+    outcomes = checkpoint(predictions.groupBy(SCORE, LABEL).agg(*sums))
+    return evaluate_scores(outcomes, workspace, _all_deciles_and_classes, F.col("_pupils"))
+
+
 @job
 def published_model_evaluation(
     spark: SparkSession, source: str, output_dir: str | None = None, learner: Learner = CHOSEN_MODEL
@@ -44,8 +55,7 @@ def published_model_evaluation(
     """Evaluate the published model's own predictions: panels, curves, cut-offs and calibration."""
     sources, workspace = Sources(spark, source), Workspace(spark, output_dir)
     predictions = ModelRelease.current_or_trained(sources, workspace, learner).predictions()
-    folder = Workspace(spark, workspace.path(EVALUATION_ARTIFACT))
-    return evaluate_scores(predictions, folder, _all_deciles_and_classes)
+    return evaluate_predictions(predictions, Workspace(spark, workspace.path(EVALUATION_ARTIFACT)))
 
 
 @job

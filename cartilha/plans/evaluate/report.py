@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.domain import LABEL, SCORE
@@ -16,23 +16,28 @@ from cartilha.session import run_together
 from cartilha.sources.workspace import Workspace
 
 
-def _filled_deciles(scores: DataFrame) -> DataFrame:
-    return section("calibration", calibration(scores), "bin", ["mean_prob", "observed_rate"])
+def _filled_deciles(scores: DataFrame, frequency: Column | None) -> DataFrame:
+    deciles = calibration(scores, frequency)
+    return section("calibration", deciles, "bin", ["mean_prob", "observed_rate"])
 
 
 def evaluate_scores(
     scores: DataFrame,
     workspace: Workspace,
-    last_sections: Callable[[DataFrame], DataFrame] = _filled_deciles,
+    last_sections: Callable[[DataFrame, Column | None], DataFrame] = _filled_deciles,
+    frequency: Column | None = None,
 ) -> DataFrame:
-    """Write both curves and the report for any table of labelled, weighted scores."""
+    """Write both curves and the report for any table of labelled, weighted scores.
+
+    Given a ``frequency``, each row stands for so many, and has the sum of their weights.
+    """
 
     def write_figures() -> DataFrame:
-        figures = union_all([*_first_sections(scores), last_sections(scores)])
+        figures = union_all([*_first_sections(scores, frequency), last_sections(scores, frequency)])
         return workspace.write_table("evaluation_report", figures.hint("rebalance"))
 
     def write_curves() -> None:
-        thresholds = curves.threshold_table(scores, LABEL, SCORE)
+        thresholds = curves.threshold_table(scores, LABEL, SCORE, frequency)
         workspace.write_table("roc_curve", curves.roc_curve(thresholds))
         workspace.write_table("precision_recall_curve", curves.precision_recall_curve(thresholds))
 
@@ -40,8 +45,8 @@ def evaluate_scores(
     return report
 
 
-def _first_sections(scores: DataFrame) -> list[DataFrame]:
-    confusion = curves.confusion_matrix(scores, LABEL, SCORE).select(
+def _first_sections(scores: DataFrame, frequency: Column | None) -> list[DataFrame]:
+    confusion = curves.confusion_matrix(scores, LABEL, SCORE, frequency=frequency).select(
         F.lit("confusion").alias("section"),
         F.format_string("actual_%s", "actual").alias("item"),
         F.format_string("predicted_%s", "predicted").alias("metric"),
@@ -49,9 +54,9 @@ def _first_sections(scores: DataFrame) -> list[DataFrame]:
     )
     screening_metrics = ["recall_at_risk", "precision_at_risk", "flagged_share"]
     return [
-        section("panel", panel(scores), "weighting", METRICS),
+        section("panel", panel(scores, frequency), "weighting", METRICS),
         confusion,
-        section("screening", screening(scores), "threshold", screening_metrics),
+        section("screening", screening(scores, frequency), "threshold", screening_metrics),
     ]
 
 

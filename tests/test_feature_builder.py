@@ -3,7 +3,7 @@
 from cartilha.operators import joins
 from cartilha.plans.assemble.features import SCHOOL_YEAR, FeatureBuilder
 from cartilha.sources.tables import Sources
-from tests.support import assert_same_rows, stated
+from tests.support import assert_same_rows, physical_plan, stated
 
 
 def test_school_sizes_are_not_joined_only_to_count_the_rows(
@@ -20,3 +20,12 @@ def test_school_sizes_are_not_joined_only_to_count_the_rows(
     table = FeatureBuilder(Sources(spark, awkward_source)).table()
     assert counted == [SCHOOL_YEAR]
     assert_same_rows(table, stated("build_feature_table", awkward_source))
+
+
+def test_readers_of_the_tallies_do_not_repeat_their_joins(spark, awkward_source, configure):
+    sources = Sources(spark, awkward_source)
+    expected = FeatureBuilder(sources).features().tallies
+    configure(joins.BROADCAST_SETTING, "0")
+    tallies = FeatureBuilder(sources).features().tallies
+    assert "Exchange" not in physical_plan(tallies)
+    assert_same_rows(tallies, expected)

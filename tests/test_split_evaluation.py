@@ -8,7 +8,7 @@ from cartilha.plans.assemble.features import Features
 from cartilha.plans.prepare.splits import SPLITS
 from cartilha.plans.train import scores
 from cartilha.sources.tables import Sources
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 
 def test_one_record_per_peer_group_meets_the_scores(spark, awkward_source, monkeypatch):
@@ -30,3 +30,17 @@ def test_one_record_per_peer_group_meets_the_scores(spark, awkward_source, monke
     assert_same_rows(found, expected)
     assert joined == [features.tallies.count()]
     assert joined[0] < features.pupils.count()
+
+
+def test_the_scan_that_counts_the_pupils_also_sums_their_masses(spark, awkward_source, monkeypatch):
+    attach, plans = Lookup.attach, []
+
+    def watched(lookup, rows, *how):
+        if SCORE in lookup.table.columns:
+            plans.append(physical_plan(rows))
+        return attach(lookup, rows, *how)
+
+    monkeypatch.setattr(Lookup, "attach", watched)
+    found = scores.out_of_time_evaluation(spark, awkward_source, BoostedTrees(trees=1))
+    assert found.count() == len(METRICS)
+    assert len(plans) == 1 and "FileScan" not in plans[0]

@@ -2,17 +2,20 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.domain import MUNICIPALITY, PUPIL, SCHOOL, SCHOOL_SIZE
+from cartilha.functions.numbers import total
 from cartilha.operators.joins import Lookup, attach_per_key, group_sizes
+from cartilha.operators.reshape import union_all
 from cartilha.plans.assemble.context import UNIT, MunicipalContext
 from cartilha.plans.assemble.features import SCHOOL_YEAR, measured
 from cartilha.registry import job
-from cartilha.session import checkpoint, run_together
+from cartilha.session import checkpoint, measured_checkpoint, run_together
 from cartilha.sources.mergeable import MergeableTable
 from cartilha.sources.schemas import FEATURE_TABLE
 from cartilha.sources.tables import Sources
@@ -20,6 +23,8 @@ from cartilha.sources.workspace import Workspace
 
 LOAD_CUTOFFS = (datetime(2024, 12, 1, tzinfo=UTC), datetime(2025, 3, 1, tzinfo=UTC))
 
+_LOAD = "_load"
+
 
 class IncrementalFeatures:
     """A feature table that grows by loads, in any order, and always equals a full build.
@@ -32,34 +37,54 @@ class IncrementalFeatures:
         path = workspace.path("incremental_feature_table")
         self.table = MergeableTable(workspace.spark, path, FEATURE_TABLE, SCHOOL_YEAR)
 
-    def merge(self, load: DataFrame) -> None:
-        """Add the measured pupils of a load of raw records.
+    def merge(self, *loads: DataFrame) -> None:
+        """Add the measured pupils of one or more loads of raw records, committing each in turn.
 
         Records whose id is already stored are passed over, so a load can safely be applied
         again. Copies of a record have one time of receipt, and so always arrive together.
+        Loads that are given together share one reading of the context.
         """
-        pupils = measured(load)
-        stored = self.table.read(self.table.buckets_of(pupils))
-        known = pupils.select(PUPIL).distinct().join(stored.select(PUPIL).distinct(), PUPIL, "semi")
-        arrived = Lookup(known, [PUPIL]).attach(pupils, "left_anti")
-        counts = checkpoint(arrived.groupBy(*UNIT, SCHOOL).count())
-        if not (arrivals := counts.agg(F.sum("count")).first()[0]):
-            return
+        pupils = [measured(load) for load in loads]
+        counts = run_together(self.table.spark, (partial(_school_counts, rows) for rows in pupils))
+        numbered = union_all(df.withColumn(_LOAD, F.lit(at)) for at, df in enumerate(counts))
+        described = attach_per_key(numbered, UNIT, self._context.describe)
+        for at in range(len(loads)):
+            self._add(pupils[at], counts[at], described.where(F.col(_LOAD) == at).drop(_LOAD))
 
-        buckets = self.table.buckets_of(counts)
+    def _add(self, pupils: DataFrame, counts: DataFrame, described: DataFrame) -> None:
+        """Merge one load, given its ``counts`` per school, and the same with their context."""
+        buckets = self.table.buckets_of(counts, F.col("count"))
         stored = self.table.read(buckets)
+        ids = pupils.select(PUPIL).distinct().join(stored.select(PUPIL).distinct(), PUPIL, "semi")
+        known = Lookup(ids, [PUPIL])
+        if not known.is_empty:
+            pupils = known.attach(pupils, "left_anti")
+            counts = _school_counts(pupils)
+            buckets = self.table.buckets_of(counts, F.col("count"))
+            stored = self.table.read(buckets)
+        if not buckets:
+            return
+
+        stored_schools, stored_count = measured_checkpoint(
+            stored.groupBy(*SCHOOL_YEAR, SCHOOL_SIZE).count(), total("count")
+        )
         grown = counts.select(*SCHOOL_YEAR).distinct()
-        stored_sizes = stored.select(*SCHOOL_YEAR, F.col(SCHOOL_SIZE).alias("count")).distinct()
+        stored_sizes = stored_schools.select(*SCHOOL_YEAR, F.col(SCHOOL_SIZE).alias("count"))
         parts = stored_sizes.join(grown, list(SCHOOL_YEAR)).unionByName(counts.drop(MUNICIPALITY))
-        sizes, described = run_together(
-            load.sparkSession,
-            [
-                lambda: group_sizes(parts, SCHOOL_YEAR, SCHOOL_SIZE, F.col("count")),
-                lambda: attach_per_key(counts, UNIT, self._context.describe),
-            ],
+        sizes = group_sizes(parts, SCHOOL_YEAR, SCHOOL_SIZE, F.col("count"))
+        added = Lookup(sizes.attach(described), [*UNIT, SCHOOL], F.col("count")).attach(pupils)
+        self.table.amend(
+            buckets,
+            sizes.table,
+            added.select(*FEATURE_TABLE.names),
+            sum(buckets.values()),
+            added_per_bucket=buckets,
+            stored_count=stored_count,
         )
-        added = Lookup(sizes.attach(described), [*UNIT, SCHOOL], F.col("count")).attach(arrived)
-        self.table.amend(buckets, sizes.table, added.select(*FEATURE_TABLE.names), arrivals)
+
+
+def _school_counts(pupils: DataFrame) -> DataFrame:
+    return checkpoint(pupils.groupBy(*UNIT, SCHOOL).count())
 
 
 def split_into_loads(pupils: DataFrame, cutoffs: Sequence[datetime]) -> list[DataFrame]:
@@ -81,6 +106,5 @@ def late_record_feature_merge(
     sources = Sources(spark, source)
     context = MunicipalContext.read(sources).at_rest()
     features = IncrementalFeatures(Workspace(spark, output_dir), context)
-    for load in split_into_loads(sources["pupils"], cutoffs):
-        features.merge(load)
+    features.merge(*split_into_loads(sources["pupils"], cutoffs))
     return features.table.read()

Pool schools before exploratory_report condenses the pupils

Symptom: exploratory_report wrote 158 MB of shuffle and read 173 MB for 0.07 GB of input.
Evidence: 82 MB came from grouping by school: 30 context columns travelled with every school's row (57.9 MB) and again into the municipal totals (20.8 MB), and coverage listed the schools (3.5 MB). No figure of the report tells schools apart.
Fix: Keep only whether a pupil's school is known, in the same single scan of the feature table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1618 -> 1623 s, shuffle 4.54 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 347 -> 347 MB; at 6 GB of input CPU 6520 -> 5954 s, shuffle 26.96 -> 14.76 GB, spill 0.00 -> 0.00 GB, read 7.10 -> 7.10 GB, longest task 19 -> 25 s, peak JVM execution memory of a task 638 -> 491 MB; with hot keys, at 1 GB of input CPU 1774 -> 1708 s, shuffle 4.96 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.46 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 347 -> 347 MB.

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.domain import CONTEXT_FEATURES, LABEL, LITERACY, WEIGHT
+from cartilha.domain import CONTEXT_FEATURES, LABEL, LITERACY, SCHOOL, WEIGHT
 from cartilha.functions.numbers import total
 from cartilha.functions.records import named, records
 from cartilha.operators.reshape import union_all
@@ -40,7 +40,7 @@ def exploratory_report(
     Each ``section`` is named after the job that gives the same figures in full.
     """
     sources, workspace = Sources(spark, source), Workspace(spark, output_dir)
-    groups = checkpoint(_condensed(stored_features(sources, workspace)))
+    groups = checkpoint(_condensed(_schools_pooled(stored_features(sources, workspace))))
     # Context is constant within a municipality and year, so any of its values will do.
     context = (F.min(name).alias(name) for name in CONTEXT_FEATURES)
     units = checkpoint(rates.municipal_years(groups, *context))
@@ -61,6 +61,15 @@ def exploratory_report(
     return workspace.write_table("exploratory_report", union_all(sections).hint("rebalance"))
 
 
+def _schools_pooled(pupils: DataFrame) -> DataFrame:
+    """Give all known schools one id, so that a municipality's context is not shuffled per school.
+
+    No figure of the report tells schools apart. It only asks how often the school or its size is
+    missing, and within a year the size is missing either for all known schools or for none.
+    """
+    return pupils.withColumn(SCHOOL, F.when(F.isnotnull(SCHOOL), "known"))
+
+
 def _condensed(pupils: DataFrame) -> DataFrame:
     """The only pass over the pupils: one row per peer group and label, with their summed weight.
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from cartilha.domain import LABEL, LITERACY, WEIGHT
 from cartilha.plans.assemble.features import PEER_GROUP
 from cartilha.plans.explore import report
-from tests.support import assert_same_rows, physical_plan
+from tests.made_up import GIANT, awkward_tables
+from tests.support import assert_same_rows, physical_plan, stated, write_tables
 
 
 def test_a_group_is_held_once_for_all_its_labels(spark):
@@ -23,3 +24,25 @@ def test_a_group_is_held_once_for_all_its_labels(spark):
     assert_same_rows(condensed, expected)
     keys = re.findall(r"keys=\[(.*?)\]", physical_plan(condensed))
     assert keys and not any(LABEL in key for key in keys)
+
+
+def test_context_is_not_carried_once_per_school(spark, monkeypatch, tmp_path):
+    # Made up for the test: one place, fifty schools and pupils without one, every record twice.
+    pupils = [
+        {
+            "id_aluno": at,
+            "ano": 2024,
+            "id_municipio": GIANT,
+            "id_escola": f"school {at}" if at < 50 else None,
+            "presenca": "Presente",
+            "peso_aluno": at % 3 or None,
+            "alfabetizado": at % 2 == 0,
+        }
+        for at in range(60)
+    ]
+    source = write_tables(tmp_path, awkward_tables() | {"pupils": pupils * 2})
+    condense, given = report._condensed, []
+    monkeypatch.setattr(report, "_condensed", lambda rows: given.append(rows) or condense(rows))
+
+    assert_same_rows(report.exploratory_report(spark, source), stated("exploratory_report", source))
+    assert [condense(rows).count() for rows in given] == [4]

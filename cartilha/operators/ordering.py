Sort the target once for all of exploratory_report's rank correlations

Symptom: The correlations of exploratory_report shuffled 45 MB and broadcast 166 MB for 39,362 municipal rows.
Evidence: spearman sorted the target again for each of 30 features, 1,235,204 rows through three shuffles, and joined the ranks back to every pair twice.
Fix: Sort the target once with a running count per feature, in ranges whose number follows the rows. Sum its ranks per feature value, so only distinct values are sorted and no pair is joined.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1618 -> 1623 s, shuffle 4.54 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 347 -> 347 MB; at 6 GB of input CPU 6520 -> 5954 s, shuffle 26.96 -> 14.76 GB, spill 0.00 -> 0.00 GB, read 7.10 -> 7.10 GB, longest task 19 -> 25 s, peak JVM execution memory of a task 638 -> 491 MB; with hot keys, at 1 GB of input CPU 1774 -> 1708 s, shuffle 4.96 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.46 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 347 -> 347 MB.

@@ -21,14 +21,21 @@ _WHOLE = "_whole"
 
 
 def running_totals(
-    df: DataFrame, order: Order, amounts: Mapping[str, Column], by: Sequence[str] = ()
+    df: DataFrame,
+    order: Order,
+    amounts: Mapping[str, Column],
+    by: Sequence[str] = (),
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add, for each amount, its sum up to and including the row, and the group's ``<name>_total``.
 
     ``order`` has to tell the rows of a group apart. Aggregate tied rows first, which also keeps
-    a very frequent value from filling one range.
+    a very frequent value from filling one range. Spark sizes the ranges by their compressed bytes,
+    so give a number of ``ranges`` for wide rows that compress well.
     """
-    ranged = df.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id())
+    keys = [*by, *order]
+    placed = df.repartitionByRange(ranges, *keys) if ranges else df.repartitionByRange(*keys)
+    ranged = placed.withColumn(_RANGE, F.spark_partition_id())
     if not by:
         ranged, by = ranged.withColumn(_WHOLE, F.lit(True)), [_WHOLE]
     # Range borders are drawn from a sample, so they are fixed before two branches rely on them.
